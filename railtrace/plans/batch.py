@@ -251,3 +251,25 @@ def descriptive_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
         c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     return listing.join(counts, "report").select("report", "path", "rows").orderBy("report")
+
+
+def late_sample_report(spark: SparkSession, data_dir: str, lateness: str = "10 minutes") -> DataFrame:
+    """Per locomotive and day: samples, samples too late for the streaming jobs, largest delay.
+
+    A sample is late when it arrives at or after the end of its device-time
+    minute plus the allowed lateness; delay is arrival minus device time in
+    seconds (negative when the device clock runs ahead).
+    """
+    s = read_samples(spark, data_dir).where(F.col("devicetime").isNotNull())
+    deadline = F.window("devicetime", "1 minute").end + F.expr(f"INTERVAL {lateness}")
+    delay = F.timestamp_diff("MICROSECOND", F.col("devicetime"), F.col("received_at")) / 1e6
+    return (
+        s.select("locoid", F.to_date("devicetime").alias("date"), (F.col("received_at") >= deadline).alias("late"), delay.alias("delay"))
+        .groupBy("locoid", "date")
+        .agg(
+            F.count(F.lit(1)).alias("samples"),
+            F.count_if("late").alias("late_samples"),
+            F.max("delay").alias("max_delay_s"),
+        )
+        .orderBy("locoid", "date")
+    )

@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from railtrace.plans import batch, dashboard
+from railtrace.plans import batch, dashboard, ingest
 from railtrace.plans.reference_sql import reference_names, reference_sql
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
-JOBS = {**{n: getattr(batch, n) for n in dir(batch)}, **{n: getattr(dashboard, n) for n in dir(dashboard)}}
+JOBS = {n: getattr(m, n) for m in (ingest, dashboard, batch) for n in dir(m)}
 
 
 def _dirs():
