@@ -273,3 +273,48 @@ def late_sample_report(spark: SparkSession, data_dir: str, lateness: str = "10 m
         )
         .orderBy("locoid", "date")
     )
+
+
+# --- approximate quantiles ---------------------------------------------------
+
+
+def approx_temp_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-locomotive temperature quartiles with bounded rank error."""
+    from railtrace.operators import approx
+
+    return approx.temp_distribution(feature_table(spark, data_dir))
+
+
+def approx_median_mad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-locomotive median and MAD of the robust-outlier features with bounded rank error."""
+    from railtrace.operators import approx
+
+    return approx.median_mad(feature_table(spark, data_dir))
+
+
+def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics with approximate quartiles and exact whiskers given them."""
+    from railtrace.operators import approx
+
+    return approx.box_stats(feature_table(spark, data_dir))
+
+
+# --- incremental maintenance -------------------------------------------------
+
+UPSERT_CUT = "2025-03-17 00:00:00"
+
+
+def feature_table_upsert(spark: SparkSession, data_dir: str, cut: str = UPSERT_CUT) -> DataFrame:
+    """Store the feature table of samples received before ``cut``, then merge the rest in.
+
+    The merge touches only buckets the later samples reach (and their
+    successors' rates); the merged table equals a full rebuild.
+    """
+    from railtrace.operators import upsert
+
+    samples = read_samples(spark, data_dir)
+    cut_ts = F.lit(cut).cast("timestamp_ntz")
+    path = run_dir(spark, "feature_table_upsert")
+    upsert.write_version(features_from_samples(samples.where(F.col("received_at") < cut_ts)), path, 0, "overwrite")
+    upsert.merge_samples(spark, path, samples, samples.where(F.col("received_at") >= cut_ts))
+    return upsert.current(spark, path)
