@@ -32,7 +32,7 @@ WITH clean0 AS (
         CASE WHEN isnan(odometerK) THEN NULL ELSE odometerK END::DOUBLE AS odometerK,
         CASE WHEN isnan(xu_battery) THEN NULL ELSE xu_battery END::DOUBLE AS xu_battery,
         CASE WHEN isnan(xte_be_loco) THEN NULL ELSE xte_be_loco END::DOUBLE AS xte_be_loco
-    FROM loco_samples
+    FROM {source}
     WHERE devicetime IS NOT NULL
 ),
 clean AS (
