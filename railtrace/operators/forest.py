@@ -42,50 +42,60 @@ def average_path_length(n: np.ndarray | float) -> np.ndarray:
 
 
 def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
-    """Grow one isolation tree on ``x``; returns flat node arrays.
+    """Grow one isolation tree on ``x``, one level at a time; returns flat node arrays.
 
     Arrays: split feature (-1 for a leaf), threshold, left child, right child,
-    node size and node depth.
+    node size and node depth. Each level handles all of its nodes with a few
+    vectorised operations: rows are sorted by node, per-node minima and maxima
+    come from ``reduceat``, and every splitting node draws its feature among
+    its non-constant ones and a uniform threshold between their bounds.
     """
-    feat, thr, left, right, size, depth = [], [], [], [], [], []
-    stack = [(np.arange(x.shape[0]), 0, -1, False)]
-    while stack:
-        idx, d, parent, is_right = stack.pop()
-        node = len(feat)
-        feat.append(-1)
-        thr.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        size.append(len(idx))
-        depth.append(d)
-        if parent >= 0:
-            if is_right:
-                right[parent] = node
-            else:
-                left[parent] = node
-        if d >= max_depth or len(idx) <= 1:
-            continue
-        sub = x[idx]
-        lo = sub.min(axis=0)
-        hi = sub.max(axis=0)
-        candidates = np.flatnonzero(hi > lo)
-        if candidates.size == 0:
-            continue
-        f = int(candidates[rng.integers(candidates.size)])
-        t = float(rng.uniform(lo[f], hi[f]))
-        go_left = sub[:, f] < t
-        feat[node] = f
-        thr[node] = t
-        stack.append((idx[~go_left], d + 1, node, True))
-        stack.append((idx[go_left], d + 1, node, False))
-    return (
-        np.asarray(feat, dtype=np.int64),
-        np.asarray(thr, dtype=float),
-        np.asarray(left, dtype=np.int64),
-        np.asarray(right, dtype=np.int64),
-        np.asarray(size, dtype=float),
-        np.asarray(depth, dtype=float),
-    )
+    m, p = x.shape
+    cap = 2 * m + 1
+    feat = np.full(cap, -1, dtype=np.int64)
+    thr = np.zeros(cap)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    depth = np.zeros(cap)
+    node_of = np.zeros(m, dtype=np.int64)
+    n_nodes = 1
+    level = np.array([0], dtype=np.int64)
+    for d in range(max_depth):
+        counts = np.bincount(node_of, minlength=n_nodes)
+        level = level[counts[level] >= 2]
+        if level.size == 0:
+            break
+        rows = np.flatnonzero(np.isin(node_of, level))
+        rows = rows[np.argsort(node_of[rows], kind="stable")]
+        nodes, starts = np.unique(node_of[rows], return_index=True)
+        xs = x[rows]
+        lo = np.minimum.reduceat(xs, starts, axis=0)
+        hi = np.maximum.reduceat(xs, starts, axis=0)
+        varying = hi > lo
+        k = varying.sum(axis=1)
+        split = k > 0
+        if not split.any():
+            break
+        nodes, lo, hi, varying, k = nodes[split], lo[split], hi[split], varying[split], k[split]
+        pick = np.minimum((rng.random(nodes.size) * k).astype(np.int64), k - 1)
+        f = np.argmax(np.cumsum(varying, axis=1) > pick[:, None], axis=1)
+        a = lo[np.arange(nodes.size), f]
+        b = hi[np.arange(nodes.size), f]
+        t = a + rng.random(nodes.size) * (b - a)
+        lid = n_nodes + 2 * np.arange(nodes.size)
+        rid = lid + 1
+        n_nodes += 2 * nodes.size
+        feat[nodes], thr[nodes], left[nodes], right[nodes] = f, t, lid, rid
+        depth[lid] = depth[rid] = d + 1
+        slot = np.full(cap, -1, dtype=np.int64)
+        slot[nodes] = np.arange(nodes.size)
+        moving = rows[slot[node_of[rows]] >= 0]
+        j = slot[node_of[moving]]
+        go_left = x[moving, f[j]] < t[j]
+        node_of[moving] = np.where(go_left, lid[j], rid[j])
+        level = np.concatenate([lid, rid])
+    size = np.bincount(node_of, minlength=n_nodes).astype(float)
+    return feat[:n_nodes], thr[:n_nodes], left[:n_nodes], right[:n_nodes], size, depth[:n_nodes]
 
 
 def path_lengths(x: np.ndarray, tree) -> np.ndarray:
