@@ -19,9 +19,11 @@ _C1_BYTES = bytes(range(0x80, 0xA0))
 LATIN1_C1 = _C1_BYTES.decode("latin-1")
 CP1252_C1 = _C1_BYTES.decode("cp1252", errors="replace")
 
-# One CSV field after the start of the line or a comma: a double-quoted field
-# (a doubled quote inside stands for one quote) or a run of non-comma characters.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a double-quoted field (a doubled quote inside
+# stands for one quote) or a run of non-comma characters. Lines are matched
+# with a comma put in front, so every match consumes its comma and an empty
+# first field cannot shift the others.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Cells that stand for a missing value.
 NULL_TOKENS = ("", "NA", "NaN")
@@ -56,7 +58,8 @@ def unquote(field: Column) -> Column:
 
 def split_csv(line: Column) -> Column:
     """The fields of one CSV line as ``array<string>``, in order."""
-    return F.transform(F.regexp_extract_all(line, F.lit(CSV_FIELD), F.lit(1)), unquote)
+    framed = F.concat(F.lit(","), line)
+    return F.transform(F.regexp_extract_all(framed, F.lit(CSV_FIELD), F.lit(1)), unquote)
 
 
 def is_null_token(cell: Column) -> Column:
