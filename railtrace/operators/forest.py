@@ -41,25 +41,28 @@ def average_path_length(n: np.ndarray | float) -> np.ndarray:
     return out
 
 
-def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
-    """Grow one isolation tree on ``x``, one level at a time; returns flat node arrays.
-
-    Arrays: split feature (-1 for a leaf), threshold, left child, right child,
-    node size and node depth. Each level handles all of its nodes with a few
-    vectorised operations: rows are sorted by node, per-node minima and maxima
-    come from ``reduceat``, and every splitting node draws its feature among
-    its non-constant ones and a uniform threshold between their bounds.
+def grow_forest(x: np.ndarray, samples: np.ndarray, max_depth: int, rng: np.random.Generator):
+    """Grow one isolation tree per row of ``samples`` (row indices into ``x``), all at once.
+
+    Node ids are global across the trees; tree ``t`` has root ``t``. Each
+    level handles every splitting node of every tree with a few vectorised
+    operations: rows are sorted by node, per-node minima and maxima come from
+    ``reduceat``, and each splitting node draws its feature among its
+    non-constant ones and a uniform threshold between that feature's bounds.
+    Returns flat node arrays: split feature (-1 for a leaf), threshold, left
+    child, right child, node size and node depth.
     """
-    m, p = x.shape
-    cap = 2 * m + 1
+    trees, m = samples.shape
+    xs_all = x[samples.reshape(-1)]
+    cap = trees * (2 * m + 1)
     feat = np.full(cap, -1, dtype=np.int64)
     thr = np.zeros(cap)
     left = np.full(cap, -1, dtype=np.int64)
     right = np.full(cap, -1, dtype=np.int64)
     depth = np.zeros(cap)
-    node_of = np.zeros(m, dtype=np.int64)
-    n_nodes = 1
-    level = np.array([0], dtype=np.int64)
+    node_of = np.repeat(np.arange(trees, dtype=np.int64), m)
+    n_nodes = trees
+    level = np.arange(trees, dtype=np.int64)
     for d in range(max_depth):
         counts = np.bincount(node_of, minlength=n_nodes)
         level = level[counts[level] >= 2]
@@ -68,7 +71,7 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
         rows = np.flatnonzero(np.isin(node_of, level))
         rows = rows[np.argsort(node_of[rows], kind="stable")]
         nodes, starts = np.unique(node_of[rows], return_index=True)
-        xs = x[rows]
+        xs = xs_all[rows]
         lo = np.minimum.reduceat(xs, starts, axis=0)
         hi = np.maximum.reduceat(xs, starts, axis=0)
         varying = hi > lo
@@ -87,32 +90,33 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
         n_nodes += 2 * nodes.size
         feat[nodes], thr[nodes], left[nodes], right[nodes] = f, t, lid, rid
         depth[lid] = depth[rid] = d + 1
-        slot = np.full(cap, -1, dtype=np.int64)
+        slot = np.full(n_nodes, -1, dtype=np.int64)
         slot[nodes] = np.arange(nodes.size)
         moving = rows[slot[node_of[rows]] >= 0]
         j = slot[node_of[moving]]
-        go_left = x[moving, f[j]] < t[j]
+        go_left = xs_all[moving, f[j]] < t[j]
         node_of[moving] = np.where(go_left, lid[j], rid[j])
         level = np.concatenate([lid, rid])
     size = np.bincount(node_of, minlength=n_nodes).astype(float)
     return feat[:n_nodes], thr[:n_nodes], left[:n_nodes], right[:n_nodes], size, depth[:n_nodes]
 
 
-def path_lengths(x: np.ndarray, tree) -> np.ndarray:
-    """Path length of every row of ``x`` through ``tree``, vectorised over rows."""
-    feat, thr, left, right, size, depth = tree
-    node = np.zeros(x.shape[0], dtype=np.int64)
-    rows = np.arange(x.shape[0])
+def mean_path_lengths(x: np.ndarray, forest, trees: int) -> np.ndarray:
+    """Mean path length of every row of ``x`` over all trees, vectorised over trees and rows."""
+    feat, thr, left, right, size, depth = forest
+    n = x.shape[0]
+    node = np.repeat(np.arange(trees, dtype=np.int64), n)
+    rows = np.tile(np.arange(n), trees)
     while True:
         f = feat[node]
-        inner = f >= 0
-        if not inner.any():
+        inner = np.flatnonzero(f >= 0)
+        if inner.size == 0:
             break
-        r = rows[inner]
-        n = node[inner]
-        go_left = x[r, f[inner]] < thr[n]
-        node[r] = np.where(go_left, left[n], right[n])
-    return depth[node] + average_path_length(size[node])
+        nd = node[inner]
+        go_left = x[rows[inner], f[inner]] < thr[nd]
+        node[inner] = np.where(go_left, left[nd], right[nd])
+    lengths = depth[node] + average_path_length(size[node])
+    return lengths.reshape(trees, n).mean(axis=0)
 
 
 def isolation_scores(x: np.ndarray, trees: int, sample_size: int, rng: np.random.Generator) -> np.ndarray:
@@ -122,14 +126,12 @@ def isolation_scores(x: np.ndarray, trees: int, sample_size: int, rng: np.random
         return np.zeros(0)
     m = min(sample_size, n)
     max_depth = int(math.ceil(math.log2(m))) if m > 1 else 0
-    total = np.zeros(n)
-    for _ in range(trees):
-        pick = rng.choice(n, size=m, replace=False)
-        total += path_lengths(x, grow_tree(x[pick], rng, max_depth))
+    samples = np.stack([rng.choice(n, size=m, replace=False) for _ in range(trees)])
+    paths = mean_path_lengths(x, grow_forest(x, samples, max_depth, rng), trees)
     norm = average_path_length(np.array([m], dtype=float))[0]
     if norm <= 0:
         return np.ones(n)
-    return np.power(2.0, -(total / trees) / norm)
+    return np.power(2.0, -paths / norm)
 
 
 def _score_group(key: str, columns: list[str], seed: int, trees: int, sample_size: int, contamination: float):

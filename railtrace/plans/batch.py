@@ -28,8 +28,19 @@ def feature_table(spark: SparkSession, data_dir: str, cfg: FeatureConfig = DEFAU
 
 
 def scored_table(spark: SparkSession, data_dir: str, with_forest: bool = True) -> DataFrame:
-    """The 65-column scored table from ``loco_samples`` (lazy, not stored)."""
-    return scoring.detect_anomalies(feature_table(spark, data_dir), DEFAULT_DETECTION, with_forest)
+    """The 65-column scored table from ``loco_samples``.
+
+    The rule/MAD branch and the forest branch both read the feature table,
+    and Catalyst would prune each branch's copy differently, scanning the raw
+    samples twice. The feature table is therefore written once to the shared
+    folder (which also cuts its lineage), and both branches read that much
+    smaller stored copy.
+    """
+    if not with_forest:
+        return scoring.detect_anomalies(feature_table(spark, data_dir), DEFAULT_DETECTION, False)
+    path = run_dir(spark, "features")
+    write_table(feature_table(spark, data_dir), path)
+    return scoring.detect_anomalies(spark.read.parquet(path), DEFAULT_DETECTION, True)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
