@@ -7,6 +7,8 @@ table are formed on the way, so each job's work grows with the samples.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from railtrace.operators import forest, reports, robust, rules, scoring
 from railtrace.session import run_dir
 from railtrace.sources.telemetry import clean_gps, clean_samples, nan_as_null, read_samples
 
+LOG = logging.getLogger(__name__)
+
 
 def features_from_samples(samples: DataFrame, cfg: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
     """Clean raw samples and roll them up into the feature table."""
@@ -62,7 +66,16 @@ def minute_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = run_dir(spark, "minute_feature_table")
     write_table(feature_table(spark, data_dir), path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    summary = feat.feature_summary(stored)
+    # the totals are stored beside the table (readers skip "_" folders) and logged
+    write_table(summary, f"{path}/_summary")
+    totals = spark.read.parquet(f"{path}/_summary").first()
+    LOG.info(
+        "feature table %s: %s rows, %s locomotives, %s to %s",
+        path, totals["total_rows"], totals["unique_locos"], totals["start_time"], totals["end_time"],
+    )
+    return stored
 
 
 def feature_table_five_minute(spark: SparkSession, data_dir: str) -> DataFrame:
