@@ -215,7 +215,12 @@ def top_anomalies(requests: DataFrame, cells: DataFrame, candidates: DataFrame,
     """Per request its ``n`` highest-scoring buckets at or above its threshold, ranked."""
     sel = selected_cells(requests, cells).select("request_id", "threshold", "locoid", "date")
     rows = sel.join(candidates, ["locoid", "date"]).where(F.col("anomaly_score") >= F.col("threshold"))
-    w = Window.partitionBy("request_id").orderBy(F.desc("anomaly_score"), "locoid", "ts")
+    order = [F.desc("anomaly_score"), F.col("locoid"), F.col("ts")]
+    # two levels: the best n of each request and day, then the best n of each request,
+    # so no window partition holds more than n rows per locomotive or per day
+    per_day = Window.partitionBy("request_id", "date").orderBy(*order)
+    rows = rows.withColumn("_r", F.row_number().over(per_day)).where(F.col("_r") <= n).drop("_r")
+    w = Window.partitionBy("request_id").orderBy(*order)
     return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
         "request_id", F.col("rank").cast("int"), "ts", "locoid", "anomaly_score", "anomaly_types",
         "temp_motor1_1_mean", "current_u_mean", "pressure_tr1_mean",
