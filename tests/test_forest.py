@@ -34,7 +34,7 @@ def test_constant_input_scores_evenly():
     assert np.allclose(s, s[0])
 
 
-def _frame(spark, n_locos=3, n=120, seed=3):
+def _frame(spark, n_locos=3, n=120, seed=3, shift=12.0):
     rng = np.random.default_rng(seed)
     rows = []
     base = pd.Timestamp("2025-03-10 00:00:00")
@@ -42,7 +42,7 @@ def _frame(spark, n_locos=3, n=120, seed=3):
         for i in range(n):
             vals = rng.normal(size=10)
             if i == 17:
-                vals = vals + 12.0  # one planted outlier per locomotive
+                vals = vals + shift  # one planted outlier per locomotive
             rows.append((loco, base + pd.Timedelta(minutes=i), *[float(v) for v in vals]))
     cols = [f"z_{f}" for f in ForestConfig().features]
     return spark.createDataFrame(
@@ -105,3 +105,17 @@ def test_only_eligible_buckets_are_flagged(spark):
     n = eligible.groupBy("locoid").count().toPandas().set_index("locoid")["count"]
     for loco, k in counts.items():
         assert k <= math.ceil(0.01 * (n[loco] - 1)) + 1
+
+
+def test_pooled_fit_and_chunked_scoring(spark):
+    # small trees and chunks, so a 3,000-row locomotive uses a 1,600-row pool and six chunks
+    cfg = ForestConfig(trees=25, sample_size=64)
+    df = _frame(spark, n_locos=2, n=3000, seed=11, shift=25.0)
+    a = forest_scores(df.repartition(3), cfg=cfg, chunk_rows=500).toPandas()
+    b = forest_scores(df.repartition(5, "ts"), cfg=cfg, chunk_rows=500).toPandas()
+    assert len(a) == 6000
+    key = ["locoid", "ts"]
+    pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True))
+    for loco, g in a.groupby("locoid"):
+        assert g.sort_values("score").iloc[-1]["ts"] == pd.Timestamp("2025-03-10 00:17:00")
+        assert g["anomaly_ml"].sum() == math.ceil(0.01 * (len(g) - 1))
