@@ -31,6 +31,7 @@ def write_version(features: DataFrame, path: str, version: int, mode: str = "app
     (
         features.select(*FEATURE_NAMES)
         .withColumns({VERSION: F.lit(version).cast("bigint"), "date": F.to_date("ts")})
+        .hint("rebalance", "date")
         .write.mode(mode)
         .option("compression", "zstd")
         .partitionBy("date")

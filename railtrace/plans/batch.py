@@ -49,6 +49,9 @@ def scored_table(spark: SparkSession, data_dir: str, with_forest: bool = True) -
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write zstd Parquet, replacing what is at ``path``."""
+    if partition_by:
+        # rebalance on the partition columns: few files per partition, skew split by AQE
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)

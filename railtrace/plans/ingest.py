@@ -230,7 +230,7 @@ def flag_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     types = {r["column_name"]: r["storage_type"] for r in decided}
     path = run_dir(spark, "typed_samples")
     typed = typed_samples(samples, types).where(F.col("devicetime").isNotNull())
-    typed.withColumn("date", F.to_date("devicetime")).write.mode("overwrite").option(
+    typed.withColumn("date", F.to_date("devicetime")).hint("rebalance", "date").write.mode("overwrite").option(
         "compression", "zstd"
     ).partitionBy("date").parquet(path)
     return spark.createDataFrame(
@@ -245,7 +245,7 @@ def lake_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = run_dir(spark, "sample_lake")
     samples = read_samples(spark, data_dir).where(F.col("devicetime").isNotNull())
-    samples.withColumn("date", F.to_date("devicetime")).write.mode("overwrite").option(
+    samples.withColumn("date", F.to_date("devicetime")).hint("rebalance", "date").write.mode("overwrite").option(
         "compression", "zstd"
     ).partitionBy("date").parquet(path)
     back = spark.read.schema(samples.schema.add("date", T.DateType())).parquet(path)

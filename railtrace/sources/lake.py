@@ -38,8 +38,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def write_partitions(rows: DataFrame, lake: str) -> None:
     """Write rows into the lake, replacing only the partitions they fall into."""
+    # rebalance on the partition columns: AQE coalesces small partitions into
+    # one file each and splits a skewed one (a very large file) over tasks
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", "date", "source_file")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy("date", "source_file")
