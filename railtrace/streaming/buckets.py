@@ -69,6 +69,7 @@ class BucketStream:
     def _write(self, df: DataFrame, name: str, batch: int) -> None:
         (
             df.withColumn(BATCH, F.lit(batch).cast("bigint"))
+            .hint("rebalance", BATCH)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
