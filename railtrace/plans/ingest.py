@@ -125,11 +125,16 @@ def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_cut(files: DataFrame) -> DataFrame:
-    """One row: the ``delivered_at`` ranked ceil(n/2) of n ascending (a discrete median)."""
-    micros = F.unix_micros(F.col("delivered_at").cast("timestamp"))
+    """One row: the ``delivered_at`` ranked ceil(n/2) of n ascending (a discrete median).
+
+    Times are turned into microseconds since 1970-01-01 and back without any
+    time zone, so the cut is exact for local times.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("delivered_at"))
     disc = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _m)")
     return files.select(micros.alias("_m")).agg(disc.alias("cut_micros")).select(
-        F.timestamp_micros(F.col("cut_micros").cast("bigint")).cast("timestamp_ntz").alias("cut")
+        F.timestamp_add("MICROSECOND", F.col("cut_micros").cast("bigint"), epoch).alias("cut")
     )
 
 
