@@ -138,3 +138,25 @@ def test_resume_rerun_changes_nothing(spark):
     assert jobs.ingest_deliveries(spark, files, lines, lake) == 0
     after = sorted(tuple(r) for r in lk.read_lake(spark, lake, ["source_file", "line_no", "file_id"]).collect())
     assert before == after
+
+
+def test_redelivered_files_keep_only_the_latest_delivery(spark):
+    # sf0.1 delivers some file names more than once
+    d = f"{data_root()}/sf0.1"
+    expect, _ = python_ingest(spark, d)
+    files = read_table(spark, d, "export_files").toPandas()
+    assert files["file_name"].duplicated().any()
+    latest = files.sort_values(["delivered_at", "file_id"]).groupby("file_name").tail(1).set_index("file_name")["file_id"]
+    per_name = {}
+    for source_file, _ in expect:
+        per_name[source_file + ".csv"] = per_name.get(source_file + ".csv", 0) + 1
+    lake = jobs.csv_export_ingest(spark, d)
+    got_keys = {(r.source_file, r.line_no) for r in lake.select("source_file", "line_no").collect()}
+    assert got_keys == set(expect)
+    for result in (jobs.csv_ingest_resume(spark, d), streaming_csv_ingest(spark, d)):
+        rows = {r.file_name: r for r in result.collect()}
+        assert set(rows) == set(latest.index)
+        for name, fid in latest.items():
+            assert rows[name].file_id == fid
+            assert rows[name].rows_written == per_name.get(name, 0)
+            assert rows[name].deliveries == int((files["file_name"] == name).sum())
