@@ -55,6 +55,7 @@ def test_approx_quartiles_within_rank_bound(spark, sf):
         if vals is not None:
             assert _rank_ok(vals, row.median, 0.5)
             assert _rank_ok(np.abs(vals - row.median), row.mad, 0.5)
+    f.unpersist()
 
 
 def test_bucket_stream_restart_neither_loses_nor_repeats(spark, scratch):

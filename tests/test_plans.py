@@ -1,5 +1,6 @@
 """Plan shape: pruned scans, pushed filters, Python only in the forest, date partition pruning."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from railtrace.operators import views
@@ -11,6 +12,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # a table cached by another test would replace the scans these tests look at
+    spark.catalog.clearCache()
+
+
 def test_feature_table_reads_only_needed_columns_once(spark):
     plan = _plan(batch.feature_table(spark, f"{data_root()}/sf0.01"))
     assert plan.count("FileScan parquet") == 1

@@ -31,7 +31,9 @@ def setup(request, spark):
     pdf = scored.toPandas()
     pdf["date"] = pd.to_datetime(pdf["ts"]).dt.date
     raw = read_table(spark, d, "view_requests").toPandas()
-    return scored, reqs, cells, pdf, raw
+    yield scored, reqs, cells, pdf, raw
+    for df in (scored, reqs, cells):
+        df.unpersist()
 
 
 def _select(pdf, req, use_ids=True):

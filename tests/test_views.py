@@ -29,7 +29,8 @@ def data(spark):
     scored = detect_anomalies(features_from_samples(read_samples(spark, f"{data_root()}/sf0.01")), with_forest=False).cache()
     pdf = scored.toPandas()
     pdf["date"] = pd.to_datetime(pdf["ts"]).dt.date
-    return scored, pdf
+    yield scored, pdf
+    scored.unpersist()
 
 
 def _sel(pdf, start, end, ids):
