@@ -56,9 +56,11 @@ def ingest_deliveries(spark: SparkSession, files: DataFrame, lines: DataFrame, l
             decoded = ingest.decode_lines(picked_lines)
             headers = ingest.header_table(decoded)
             # undeclared column names and their storage types: a few rows to the driver
-            types = {r["column_name"]: r["storage_type"] for r in undeclared_storage_types(decoded, headers).collect()}
+            batch_types = {r["column_name"]: r["storage_type"] for r in undeclared_storage_types(decoded, headers).collect()}
+            types = lk.widen_types(spark, lake, batch_types)
             bound = ingest.bind_rows(decoded, headers, chosen)
-            lk.write_partitions(ingest.lake_rows(bound, types), lake)
+            present = {n: t.rstrip("!") for n, t in types.items() if n in batch_types}
+            lk.write_partitions(ingest.lake_rows(bound, present), lake)
             ranked = ingest.rank_deliveries(files).join(chosen.select("file_id"), "file_id", "left_semi")
             lk.append_audit(ingest.ingest_audit(ranked, decoded, bound).withColumn("batch", F.lit(batch)), lake)
         entries = (

@@ -6,7 +6,8 @@ rows alone. An ingest log beside the data (``_ingest_log``, ignored by Parquet
 readers because of its leading underscore) records every delivery seen and
 which delivery of each file name the lake holds. Readers keep only rows of
 that delivery, so partitions left behind by an older delivery of the same file
-never show.
+never show. A column log (``_columns``) keeps the storage type of each
+undeclared column, widened by later batches, and gives readers their schema.
 """
 
 from __future__ import annotations
@@ -78,25 +79,82 @@ def current_deliveries(log: DataFrame) -> DataFrame:
     )
 
 
+COLUMNS_DIR = "_columns"
+# storage types of undeclared columns, narrowest first; a batch can only widen
+WIDENING = ("tinyint", "double", "string")
+
+
+def read_column_types(spark: SparkSession, lake: str) -> dict[str, str]:
+    """Latest storage type of each undeclared column, from the lake's column log (a few rows)."""
+    path = f"{lake}/{COLUMNS_DIR}"
+    if not _exists(spark, path):
+        return {}
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("column_name").orderBy(F.desc("seq"))
+    rows = spark.read.parquet(path).withColumn("_r", F.row_number().over(w)).where("_r = 1").collect()
+    return {r["column_name"]: r["storage_type"] for r in rows}
+
+
+def widen_types(spark: SparkSession, lake: str, batch_types: dict[str, str]) -> dict[str, str]:
+    """Merge a batch's profiled types into the lake's, widening where they differ, and log them.
+
+    A column once stored as a number and now needing text is logged as
+    ``"string!"``: numbers already stored cannot be read as text, so readers
+    leave that column out.
+    """
+    known = read_column_types(spark, lake)
+    merged = dict(known)
+    for name, t in batch_types.items():
+        old = known.get(name)
+        if old is None:
+            merged[name] = t
+        elif old.endswith("!") or t == old:
+            continue
+        elif old in WIDENING[:2] and t == "string":
+            merged[name] = "string!"
+        else:
+            merged[name] = max(old, t, key=WIDENING.index)
+    changed = [(n, t) for n, t in merged.items() if known.get(n) != t]
+    if changed:
+        import time
+
+        seq = time.time_ns()
+        spark.createDataFrame(
+            [(n, t, seq) for n, t in changed], "column_name string, storage_type string, seq bigint"
+        ).write.mode("append").parquet(f"{lake}/{COLUMNS_DIR}")
+    return merged
+
+
+def lake_schema(spark: SparkSession, lake: str) -> T.StructType:
+    """Schema of the lake: declared columns, logged undeclared columns, bookkeeping columns."""
+    from railtrace.schema import DECLARED_COLUMNS
+
+    fields = [T.StructField(n, t) for n, t in DECLARED_COLUMNS]
+    kinds = {"tinyint": T.ByteType(), "double": T.DoubleType(), "string": T.StringType()}
+    for name, t in sorted(read_column_types(spark, lake).items()):
+        if t in kinds:
+            fields.append(T.StructField(name, kinds[t]))
+    fields += [
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("source_file", T.StringType()),
+    ]
+    return T.StructType(fields)
+
+
 def read_lake(spark: SparkSession, lake: str, columns: list[str] | None = None) -> DataFrame:
     """The lake as one table, holding only each file's current delivery.
 
-    Partition values are read with fixed types (``date`` as date,
-    ``source_file`` as string), so file names that look like numbers stay
-    strings.
+    The schema comes from the column log, not from one file's footer, so
+    columns only some files have are read too, a column widened by a later
+    batch reads at its widest type, and partition values keep fixed types
+    (``date`` as date, ``source_file`` as string).
     """
     if not _exists(spark, lake):
         raise FileNotFoundError(lake)
-    inferred = spark.read.parquet(lake).schema
-    fields = []
-    for f in inferred.fields:
-        if f.name == "date":
-            fields.append(T.StructField("date", T.DateType()))
-        elif f.name == "source_file":
-            fields.append(T.StructField("source_file", T.StringType()))
-        else:
-            fields.append(f)
-    df = spark.read.schema(T.StructType(fields)).parquet(lake)
+    df = spark.read.schema(lake_schema(spark, lake)).parquet(lake)
     current = current_deliveries(read_log(spark, lake)).select("file_id")
     df = df.join(current, "file_id", "left_semi")
     return df.select(*columns) if columns else df

@@ -160,3 +160,32 @@ def test_redelivered_files_keep_only_the_latest_delivery(spark):
             assert rows[name].file_id == fid
             assert rows[name].rows_written == per_name.get(name, 0)
             assert rows[name].deliveries == int((files["file_name"] == name).sum())
+
+
+def test_later_batch_widens_an_undeclared_column(spark):
+    import datetime as dt
+
+    from railtrace.session import run_dir
+    from railtrace.sources import lake as lk
+
+    # two small exports made up for this test; the second has a 2 in a 0/1 channel
+    header = b"devicetime,locoid,latitude,longitude,xpantoup,xnote"
+    first = [header, b"2025-03-10 08:00:00,7,48.1,9.2,1,ok", b"2025-03-10 08:00:05,7,48.1,9.2,0,ok"]
+    second = [header, b"2025-03-11 09:00:00,7,48.2,9.3,2,fine"]
+    files = spark.createDataFrame(
+        [(1, "EXP_7_a.csv", 7, dt.datetime(2025, 3, 10, 9), 1, 3, "x"),
+         (2, "EXP_7_b.csv", 7, dt.datetime(2025, 3, 11, 10), 1, 2, "y")],
+        "file_id bigint, file_name string, locoid int, delivered_at timestamp_ntz, byte_size bigint, line_count int, checksum string",
+    )
+    lines = spark.createDataFrame(
+        [(1, i + 1, bytearray(b)) for i, b in enumerate(first)] + [(2, i + 1, bytearray(b)) for i, b in enumerate(second)],
+        "file_id bigint, line_no int, raw binary",
+    )
+    lake = run_dir(spark, "widen_test")
+    jobs.ingest_deliveries(spark, files.where("file_id = 1"), lines, lake)
+    assert dict(lk.read_lake(spark, lake).dtypes)["xpantoup"] == "tinyint"
+    jobs.ingest_deliveries(spark, files, lines, lake)
+    back = lk.read_lake(spark, lake)
+    assert dict(back.dtypes)["xpantoup"] == "double" and dict(back.dtypes)["xnote"] == "string"
+    vals = sorted((r.source_file, r.line_no, r.xpantoup, r.xnote) for r in back.collect())
+    assert vals == [("EXP_7_a", 2, 1.0, "ok"), ("EXP_7_a", 3, 0.0, "ok"), ("EXP_7_b", 2, 2.0, "fine")]
