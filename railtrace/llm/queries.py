@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtrace.llm import decontaminate, divergence, licenses, packing, sharding, simhash, tokens
+from railtrace.llm import decontaminate, divergence, language, licenses, lines, packing, passages, sharding, simhash, tokens
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near duplicates."""
     return simhash.group_near_duplicates(documents(spark, data_dir), shingle=4, radius=4)
+
+
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat or resemble an earlier one."""
+    return lines.drop_repeated_lines(documents(spark, data_dir)).select("document.doc_id", "document.text", "n_removed_lines")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages of 50 words that an earlier document holds."""
+    return passages.remove_repeated_passages(documents(spark, data_dir), window=50)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's language; the letter model is fitted on labelled documents."""
+    return language.identify_languages(spark.read.parquet(f"{data_dir}/pages.parquet"), documents(spark, data_dir))

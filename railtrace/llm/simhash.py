@@ -118,28 +118,33 @@ def spanning_links(values: np.ndarray, radius: int, queries: int = 64) -> tuple[
     return values[roots], values[members]
 
 
-def near_links(distinct: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
-    """Links ``a``, ``b`` between the distinct longs of column ``bits`` that connect all pairs within ``radius``.
+def deal_by_blocks(rows: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
+    """``rows`` dealt out so that all whose ``bits`` differ in at most ``radius`` places meet.
 
-    A block value that many fingerprints share is cut into tiles, and every two
-    tiles meet in a task of their own, so no task holds more than two tiles.
+    Adds ``block`` and ``value`` (a block of bits and what it holds) and the tiles
+    ``low`` and ``high``: a value that many rows share is cut into tiles, and every
+    two tiles meet apart from the others, so no meeting has more than two tiles.
     """
     blocks = radius + 1
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
     keys = [F.shiftrightunsigned("bits", low).bitwiseAND((1 << (high - low)) - 1) for low, high in zip(edges, edges[1:])]
-    keyed = distinct.select("bits", F.posexplode(F.array(*keys)).alias("block", "value"))
+    keyed = rows.select("*", F.posexplode(F.array(*keys)).alias("block", "value"))
     crowded = stored(keyed.groupBy("block", "value").count().where(F.col("count") > tile), "crowded-blocks")
     tiles = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1)).cast("int")
-    spread = keyed.join(crowded, ["block", "value"], "left").withColumn("tiles", tiles).withColumn("own", F.pmod(F.xxhash64("bits"), F.col("tiles")))
+    spread = keyed.join(crowded, ["block", "value"], "left").withColumn("tiles", tiles).withColumn("own", F.pmod(F.xxhash64(*rows.columns), F.col("tiles")))
     met = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    dealt = met.select("bits", "block", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return met.select(*rows.columns, "block", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def near_links(distinct: DataFrame, radius: int) -> DataFrame:
+    """Links ``a``, ``b`` between the distinct longs of column ``bits`` that connect all pairs within ``radius``."""
 
     def link(group: pa.Table) -> pa.Table:
         values = group.column("bits").to_numpy().view(np.uint64)
         a, b = spanning_links(values, radius) if len(values) > 1 else (values[:0], values[:0])
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return dealt.groupBy("block", "value", "low", "high").applyInArrow(link, "a long, b long")
+    return deal_by_blocks(distinct.select("bits"), radius).groupBy("block", "value", "low", "high").applyInArrow(link, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
+from xxhash import xxh64_intdigest
 
 from railtrace.session import run_dir
 
@@ -22,6 +24,21 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
+class WordHashes(dict):
+    """64-bit hashes of words, remembered by a worker until there are ``size`` of them."""
+
+    size = 500_000
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = value = xxh64_intdigest(word)
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > self.size:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
 def text_bytes(column: Column | str) -> Column:
     """A text column as UTF-8 bytes, null as no bytes."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
