@@ -58,7 +58,8 @@ def per_text(start: Callable[[], Callable[[bytes], tuple]], returns: T.StructTyp
         for texts in batches:
             yield pa.array([dict(zip(names, measure(text.as_py()))) for text in texts], type=arrow)
 
-    return F.arrow_udf(run, returns)
+    # Spark may compute a deterministic function again for each filter on its result
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def document_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
