@@ -8,48 +8,89 @@ connect new lines are written, never all pairs of a group.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh64_intdigest
 
 from railtrace.llm.components import connected_components
 from railtrace.llm.simhash import deal_by_blocks
-from railtrace.llm.texts import WordHashes, per_text, plain_words, stored, text_bytes
+from railtrace.llm.texts import PLAIN, Powers, mixed, plain_words, stored, text_bytes
 
 LINE = T.StructType([T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("bits", T.LongType())])
+#: As ``plain_words`` reads texts, with line ends kept.
+_LINES = PLAIN[:10] + b"\n" + PLAIN[11:]
 
 
-def line_marks(min_words: int):
-    """The column function that gives number, key and SimHash bits of each line with enough words."""
-    signed = lambda value: value - (1 << 64) if value >> 63 else value
+def line_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The SimHash of each line, given its number of words and all words' hashes in order.
 
-    def start():
-        hashes = WordHashes()
-
-        def mark(text: bytes) -> tuple:
-            lines = [(number, words) for number, line in enumerate(text.split(b"\n")) if len(words := plain_words(line)) >= min_words]
-            if not lines:
-                return ([],)
-            sizes = np.array([len(words) for _, words in lines])
-            bits = np.unpackbits(hashes.of([word for _, words in lines for word in words]).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            votes = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
-            marks = np.packbits(2 * votes > sizes[:, None], axis=1, bitorder="little").view(np.int64)[:, 0].tolist()
-            return ([{"line": number, "key": signed(xxh64_intdigest(b" ".join(words))), "bits": mark} for (number, words), mark in zip(lines, marks)],)
-
-        return mark
-
-    return per_text(start, T.StructType([T.StructField("lines", T.ArrayType(LINE))]))
+    Eight votes are added at a time, each in a byte of its own, which holds for runs of
+    up to 255 words; the runs of longer lines are then added up.
+    """
+    votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").view(np.uint64)
+    runs = -(-sizes // 255)
+    run = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+    starts = np.repeat(np.cumsum(sizes) - sizes, runs) + 255 * run
+    sums = np.add.reduceat(votes, starts, axis=0).view(np.uint8)
+    totals = np.add.reduceat(sums, np.cumsum(runs) - runs, axis=0, dtype=np.int32)
+    return np.packbits(2 * totals > sizes[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
+
+
+def mark_lines(texts: list[bytes], min_words: int, powers: Powers) -> tuple[np.ndarray, ...]:
+    """Text, number, key and SimHash of each line that has enough words, for many texts at once."""
+    data = np.frombuffer(b" " + b"\n".join(texts).translate(_LINES) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(data > 32))
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    if not len(starts):
+        return tuple(np.empty(0, np.int64) for _ in range(4))
+    line_of = np.searchsorted(np.flatnonzero(data == 10), starts)
+    first = np.flatnonzero(np.diff(line_of, prepend=-1))
+    sizes = np.diff(first, append=len(starts))
+    enough = sizes >= min_words
+    up, down = powers.first(len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * up, dtype=np.uint64)])
+    hashes = mixed((sums[ends] - sums[starts]) * down[starts])
+    places = np.arange(len(hashes)) - np.repeat(first, sizes)
+    keys = mixed(np.add.reduceat(hashes * up[places], first))[enough]
+    bits = line_bits(hashes[np.repeat(enough, sizes)], sizes[enough]) if enough.any() else keys
+    before = np.cumsum([0] + [text.count(b"\n") + 1 for text in texts])
+    numbers = line_of[first][enough]
+    text_of = np.searchsorted(before, numbers, side="right") - 1
+    return text_of, numbers - before[text_of], keys.view(np.int64), bits.view(np.int64)
+
+
+def line_marks(min_words: int, at_once: int = 1 << 20):
+    """The column function that lists the marked lines of each text; about ``at_once`` bytes are read together."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        powers = Powers()
+        for batch in batches:
+            texts = batch.to_pylist()
+            cuts = np.flatnonzero(np.diff(np.cumsum([len(text) for text in texts]) // at_once, prepend=0)).tolist()
+            parts = [(start, mark_lines(texts[start:end], min_words, powers)) for start, end in zip([0, *cuts], [*cuts, len(texts)]) if end > start]
+            text_of = np.concatenate([start + part[0] for start, part in parts])
+            line, key, bits = (pa.array(np.concatenate([part[i] for _, part in parts]), kind) for i, kind in ((1, pa.int32()), (2, pa.int64()), (3, pa.int64())))
+            offsets = np.searchsorted(text_of, np.arange(len(texts) + 1))
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([line, key, bits], LINE.fieldNames()))
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(run, T.ArrayType(LINE)).asNondeterministic()
 
 
 def edit_similarity(a: list, b: list) -> float:
     """1 less the share of words to insert, delete or replace, by a bit-parallel edit distance."""
+    longest = max(len(a), len(b))
+    # what two lines share at their start and end does not change their distance
+    first = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[first:], b[first:]
+    last = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+    a, b = a[: len(a) - last], b[: len(b) - last]
     if not a or not b:
-        return float(a == b)
+        return 1 - max(len(a), len(b)) / max(longest, 1)
     full, places = (1 << len(a)) - 1, {}
     for place, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << place
@@ -61,7 +102,7 @@ def edit_similarity(a: list, b: list) -> float:
         distance += (rise >> len(a) - 1) - (fall >> len(a) - 1)
         rise, fall = (rise << 1 | 1) & full, fall << 1 & full
         up, down = fall | ~(same | down | rise) & full, rise & (same | down)
-    return 1 - distance / max(len(a), len(b))
+    return 1 - distance / longest
 
 
 def connect(blocks: np.ndarray, bits: np.ndarray, radius: int, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
@@ -141,7 +182,7 @@ def fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``text_key`` and the numbers of the ``lines`` to remove, for each text that has any."""
     text = text_bytes("text")
-    marked = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(line_marks(min_words)(text)["lines"]).alias("found"))
+    marked = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(line_marks(min_words)(text)).alias("found"))
     occurrences = stored(marked.select("doc_id", "text_key", "found.*"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line")
     distinct = stored(occurrences.groupBy("key").agg(F.min(place).alias("first"), F.min("bits").alias("bits")), "distinct-lines")

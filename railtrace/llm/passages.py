@@ -17,39 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railtrace.llm.texts import WordHashes, per_text, stored, text_bytes
+from railtrace.llm.texts import Powers, WordHashes, per_text, stored, text_bytes
 
 FACTS = T.StructType(
     [T.StructField("n_words", T.LongType()), T.StructField("words_sha256", T.BinaryType())]
     + [T.StructField("places", T.ArrayType(T.IntegerType())), T.StructField("hashes", T.ArrayType(T.LongType()))]
 )
-#: An odd number and its inverse modulo 2^64.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-
 
 class WindowHashes:
     """Hashes of all windows of a word list: a polynomial in the words' hashes modulo 2^64, from prefix sums."""
 
     def __init__(self) -> None:
-        self.words, self.powers, self.inverses = WordHashes(), np.ones(1, np.uint64), np.ones(1, np.uint64)
-
-    def _grow(self, n: int) -> None:
-        size = max(n, 2 * len(self.powers))
-        for name, base in (("powers", BASE), ("inverses", INVERSE)):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            setattr(self, name, np.cumprod(factors, dtype=np.uint64))
+        self.words, self.powers = WordHashes(), Powers()
 
     def of(self, words: list[bytes], size: int) -> np.ndarray:
         n = len(words)
         if n < size:
             return np.empty(0, np.uint64)
-        if n > len(self.powers):
-            self._grow(n)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.words.of(words) * self.powers[:n], dtype=np.uint64)])
-        mixed = (sums[size:] - sums[:-size]) * self.inverses[: n - size + 1]
-        return mixed ^ (mixed >> np.uint64(29))
+        up, down = self.powers.first(n)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.words.of(words) * up, dtype=np.uint64)])
+        hashes = (sums[size:] - sums[:-size]) * down[: n - size + 1]
+        return hashes ^ (hashes >> np.uint64(29))
 
 
 def smallest_of_runs(hashes: np.ndarray, run: int) -> np.ndarray:

@@ -16,12 +16,12 @@ from xxhash import xxh64_intdigest
 from railtrace.session import run_dir
 
 
-_PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
+PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 
 
 def plain_words(text: bytes) -> list[bytes]:
     """Lower-case runs of ASCII letters, digits and characters beyond ASCII."""
-    return text.translate(_PLAIN).split()
+    return text.translate(PLAIN).split()
 
 
 class WordHashes(dict):
@@ -39,6 +39,33 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+class Powers:
+    """Powers of an odd number modulo 2^64 and of its inverse, for hashes of all stretches of a sequence.
+
+    With prefix sums of each element times its power, the difference of two sums
+    times the inverse power of the start hashes what lies between them.
+    """
+
+    base = 0x9E3779B97F4A7C15
+
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > len(self.up):
+            grown = np.ones((2, max(n, 2 * len(self.up))), np.uint64)
+            grown[:, 1:] = np.array([[self.base], [pow(self.base, -1, 1 << 64)]], np.uint64)
+            self.up, self.down = np.cumprod(grown, axis=1, dtype=np.uint64)
+        return self.up[:n], self.down[:n]
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread what differs in any bit of each hash over all its bits."""
+    hashes = (hashes ^ (hashes >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    hashes = (hashes ^ (hashes >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return hashes ^ (hashes >> np.uint64(33))
+
+
 def text_bytes(column: Column | str) -> Column:
     """A text column as UTF-8 bytes, null as no bytes."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
