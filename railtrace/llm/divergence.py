@@ -141,7 +141,7 @@ def judge_documents(
     comparable = (F.col("m.n_words") >= min_words) & (F.col("n_docs") >= min_reference_docs)
     distance = lambda name: F.when(comparable, jensen_shannon(F.col(f"m.{name}"), references[name]))
     judged = joined.select("document", "m", distance("characters").alias("character_distance"), distance("common_words").alias("word_distance"))
-    chance = 1 / F.sqrt(F.col("m.n_words"))
+    chance = 1 / F.sqrt(F.greatest(F.col("m.n_words"), F.lit(1)))
     far = (F.col("character_distance") > max_character_distance + chance) | (F.col("word_distance") > max_word_distance + 2 * chance)
     failed = base_failed(F.col("m"))
     return judged.select(
