@@ -22,25 +22,10 @@ def round_half_away(c: Column | str, decimals: int) -> Column:
     return F.round(col, decimals)
 
 
-def share(condition: Column) -> Column:
-    """Fraction of rows where ``condition`` holds; NULL counts as false."""
-    return F.avg(F.when(condition, F.lit(1.0)).otherwise(F.lit(0.0)))
-
-
-def null_share_pct(c: str) -> Column:
-    """Percent of rows where ``c`` is NULL, NULL on no rows."""
-    return F.avg(F.when(F.col(c).isNull(), F.lit(100.0)).otherwise(F.lit(0.0)))
-
-
 def guarded_ratio(num: str, den: str, min_den: float) -> Column:
     """``num / den`` where ``den > min_den``, else NULL."""
     return F.when(F.col(den) > F.lit(min_den), F.col(num) / F.col(den))
 
 
-def pct(numerator: Column, denominator: Column) -> Column:
-    """``100 * numerator / denominator``; NULL when the denominator is 0 or NULL."""
-    return F.try_divide(numerator.cast("double") * F.lit(100.0), denominator.cast("double"))
-
-
 def calendar_date(c: str = "ts") -> Column:
     return F.to_date(F.col(c))

@@ -23,7 +23,7 @@ CP1252_C1 = _C1_BYTES.decode("cp1252", errors="replace")
 # stands for one quote) or a run of non-comma characters. Lines are matched
 # with a comma put in front, so every match consumes its comma and an empty
 # first field cannot shift the others.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*"|[^,]*)'
 
 # Cells that stand for a missing value.
 NULL_TOKENS = ("", "NA", "NaN")
@@ -35,6 +35,11 @@ DEVICE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+def is_decimal(cell: Column) -> Column:
+    """Whether a cell is a plain number; casts would also accept suffixes such as in ``12f``."""
+    return F.trim(cell).rlike(DECIMAL_NUMBER)
+
+
 def decode_cp1252(raw: Column) -> Column:
     """Decode Windows-1252 bytes; undefined bytes become U+FFFD."""
     return F.translate(F.decode(raw, "ISO-8859-1"), LATIN1_C1, CP1252_C1)

@@ -81,10 +81,8 @@ def _cell(pos: Column) -> Column:
 def _parse(name: str, dtype: T.DataType, cell: Column) -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return F.when(cell.rlike(text.DEVICE_TIME), try_cast(cell, "timestamp_ntz"))
-    if isinstance(dtype, T.FloatType):
-        v = try_cast(cell, "float")
-        return F.when(F.isnan(v), F.lit(None).cast("float")).otherwise(v)
-    return try_cast(cell, dtype.simpleString())
+    value = try_cast(cell, dtype.simpleString())
+    return F.when(text.is_decimal(cell), value) if isinstance(dtype, T.NumericType) else value
 
 
 def bind_rows(decoded: DataFrame, headers: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -132,7 +130,7 @@ def undeclared_cells(decoded: DataFrame, headers: DataFrame) -> DataFrame:
 def profile_flags(cells: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per file and undeclared column: non-NULL cells and whether all read as 0 or 1."""
     present = F.col("cell").isNotNull() & ~text.is_null_token(F.col("cell"))
-    num = try_cast(F.col("cell"), "double")
+    num = F.when(text.is_decimal(F.col("cell")), try_cast(F.col("cell"), "double"))
     flag_ok = ~present | F.coalesce(num.isin(0.0, 1.0), F.lit(False))
     return (
         cells.join(deliveries.select("file_id", "file_name"), "file_id")
@@ -161,9 +159,19 @@ def storage_types(cells: DataFrame) -> DataFrame:
     )
 
 
+#: Lower-case names that the lake's own columns take.
+RESERVED_NAMES = {*DECLARED_NAMES, "source_file", "line_no", "file_id", "date"}
+
+
+def stored_name(column: str) -> str:
+    """The lake's name for an undeclared column; ``Latitude`` or ``date`` must not clash with its own columns."""
+    return f"{column}_undeclared" if column.lower() in RESERVED_NAMES else column
+
+
 def typed_undeclared(name: str, storage_type: str) -> Column:
     """Expression for undeclared column ``name`` of a bound row, cast to its storage type."""
-    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
+    written = name.removesuffix("_undeclared")
+    pos = F.array_position(F.col("header"), F.lit(written if stored_name(written) == name else name)).cast("int")
     cell = _cell(pos)
     present = cell.isNotNull() & ~text.is_null_token(cell)
     value = F.when(present, F.trim(cell))

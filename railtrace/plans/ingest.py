@@ -56,7 +56,7 @@ def ingest_deliveries(spark: SparkSession, files: DataFrame, lines: DataFrame, l
             decoded = ingest.decode_lines(picked_lines)
             headers = ingest.header_table(decoded)
             # undeclared column names and their storage types: a few rows to the driver
-            batch_types = {r["column_name"]: r["storage_type"] for r in undeclared_storage_types(decoded, headers).collect()}
+            batch_types = {ingest.stored_name(r["column_name"]): r["storage_type"] for r in undeclared_storage_types(decoded, headers).collect()}
             types = lk.widen_types(spark, lake, batch_types)
             bound = ingest.bind_rows(decoded, headers, chosen)
             present = {n: t.rstrip("!") for n, t in types.items() if n in batch_types}
