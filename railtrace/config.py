@@ -82,6 +82,10 @@ class ScoreConfig:
     ml_weight: int = 1
     cutoff: int = 2
 
+    @property
+    def highest(self) -> int:
+        return self.rule_weight + self.mad_weight + self.ml_weight
+
 
 @dataclass(frozen=True)
 class DetectionConfig:

@@ -18,6 +18,7 @@ partitioning and reruns cannot change a score.
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from railtrace.config import ForestConfig
 
 EULER_GAMMA = 0.5772156649
+SLICE_ROWS = 8192
 
 
 def average_path_length(n: np.ndarray | float) -> np.ndarray:
@@ -127,7 +129,9 @@ def isolation_scores(x: np.ndarray, trees: int, sample_size: int, rng: np.random
     m = min(sample_size, n)
     max_depth = int(math.ceil(math.log2(m))) if m > 1 else 0
     samples = np.stack([rng.choice(n, size=m, replace=False) for _ in range(trees)])
-    paths = mean_path_lengths(x, grow_forest(x, samples, max_depth, rng), trees)
+    forest = grow_forest(x, samples, max_depth, rng)
+    # in slices, as each row is followed through all trees at once
+    paths = np.concatenate([mean_path_lengths(x[at : at + SLICE_ROWS], forest, trees) for at in range(0, n, SLICE_ROWS)])
     norm = average_path_length(np.array([m], dtype=float))[0]
     if norm <= 0:
         return np.ones(n)
@@ -166,92 +170,30 @@ def standardized_inputs(eligible: DataFrame, key: str = "locoid", cfg: ForestCon
     return filled.select(key, "ts", *[v.alias(k) for k, v in z.items()])
 
 
-POOL_ROWS_PER_TREE = 256
-CHUNK_ROWS = 50_000
-TREE_SCHEMA = (
-    "locoid int, m int, feat array<int>, thr array<double>, left array<int>, "
-    "right array<int>, size array<double>, depth array<double>"
-)
-
-
-def _fit_group(key: str, columns: list[str], seed: int, trees: int, sample_size: int, n_col: str):
-    """Per locomotive: grow the forest on its pool; one row of flat node arrays.
-
-    It closes over plain values only, so it pickles by value.
-    """
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
-        loco = int(pdf[key].iloc[0])
-        n_all = int(pdf[n_col].iloc[0])
-        rng = np.random.default_rng([seed, loco & 0xFFFFFFFF])
-        x = pdf[columns].to_numpy(dtype=float, na_value=0.0)
-        m = min(sample_size, n_all, len(x))
-        depth_limit = int(math.ceil(math.log2(m))) if m > 1 else 0
-        samples = np.stack([rng.choice(len(x), size=m, replace=False) for _ in range(trees)])
-        feat, thr, left, right, size, depth = grow_forest(x, samples, depth_limit, rng)
-        return pd.DataFrame(
-            {key: [loco], "m": [m], "feat": [feat.astype("int32")], "thr": [thr], "left": [left.astype("int32")],
-             "right": [right.astype("int32")], "size": [size], "depth": [depth]}
-        )
-
-    return fit
-
-
 def _fit_and_score_group(key: str, columns: list[str], seed: int, trees: int, sample_size: int, contamination: float):
-    """Per locomotive with at most ``trees * sample_size`` rows: fit on all rows, score and flag them."""
+    """Per locomotive: fit on all rows, score and flag them."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
-        loco = int(pdf[key].iloc[0])
-        rng = np.random.default_rng([seed, loco & 0xFFFFFFFF])
+        rng = np.random.default_rng([seed, zlib.crc32(str(pdf[key].iloc[0]).encode())])
         x = pdf[columns].to_numpy(dtype=float, na_value=0.0)
         s = isolation_scores(x, trees, sample_size, rng)
         cut = np.percentile(s, 100.0 * (1.0 - contamination))
         return pd.DataFrame(
-            {key: pdf[key].astype("int32"), "ts": pdf["ts"], "score": s, "anomaly_ml": (s > cut).astype("int32")}
+            {key: pdf[key], "ts": pdf["ts"], "score": s, "anomaly_ml": (s > cut).astype("int32")}
         )
 
     return run
 
 
-def _score_chunk(key: str, columns: list[str], trees: int):
-    """Score one chunk of a locomotive's rows with that locomotive's trees."""
-
-    def score(rows: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or forest.empty:
-            return pd.DataFrame({key: pd.Series(dtype="int32"), "ts": pd.Series(dtype="datetime64[us]"), "score": pd.Series(dtype=float)})
-        f = forest.iloc[0]
-        arrays = tuple(np.asarray(f[c]) for c in ("feat", "thr", "left", "right", "size", "depth"))
-        arrays = (arrays[0].astype(np.int64), arrays[1], arrays[2].astype(np.int64), arrays[3].astype(np.int64), arrays[4], arrays[5])
-        x = rows[columns].to_numpy(dtype=float, na_value=0.0)
-        paths = mean_path_lengths(x, arrays, trees)
-        norm = average_path_length(np.array([float(f["m"])]))[0]
-        s = np.ones(len(x)) if norm <= 0 else np.power(2.0, -paths / norm)
-        return pd.DataFrame({key: rows[key].astype("int32").to_numpy(), "ts": rows["ts"].to_numpy(), "score": s})
-
-    return score
-
-
-def forest_scores(
-    standardized: DataFrame, key: str = "locoid", cfg: ForestConfig = ForestConfig(), chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
+def forest_scores(standardized: DataFrame, key: str = "locoid", cfg: ForestConfig = ForestConfig()) -> DataFrame:
     """Fit one forest per locomotive on its standardised rows; score and flag them.
 
-    Returns ``(key, ts, score, anomaly_ml)``. A locomotive with at most
-    ``trees * sample_size`` rows is fitted and scored in one grouped call on
-    all its rows. Larger ones take three Spark steps that keep every group
-    bounded, however many buckets a locomotive has:
-
-    * fit: each tree needs ``sample_size`` rows, so a locomotive's forest is
-      grown on a pool of at most ``trees * sample_size`` rows chosen by a hash
-      of the seed, locomotive and time; a uniform
-      draw from a uniform pool is a uniform draw from all rows;
-    * score: rows are cut into chunks of about ``chunk_rows`` and each chunk
-      is cogrouped with its locomotive's trees;
-    * flag: ``anomaly_ml`` is 1 where the score lies strictly above the
-      locomotive's ``1 - contamination`` quantile (exact, linear
-      interpolation), a Spark aggregate joined back.
+    Returns ``(key, ts, score, anomaly_ml)``. Each locomotive is fitted and scored in
+    one grouped call on all its rows: every tree draws ``sample_size`` of them. A group
+    is bounded by the bucket grain (about 40,000 rows of ten numbers in four weeks
+    of minutes). ``anomaly_ml`` is 1 where the score lies strictly above the
+    locomotive's ``1 - contamination`` quantile.
     """
     import sys
 
@@ -261,42 +203,6 @@ def forest_scores(
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     columns = [f"z_{f}" for f in cfg.features]
     rows = standardized.select(key, "ts", *columns)
-    cap = cfg.trees * cfg.sample_size
-    out_schema = f"{key} int, ts timestamp_ntz, score double, anomaly_ml int"
     fit_and_score = _fit_and_score_group(key, columns, cfg.seed, cfg.trees, cfg.sample_size, cfg.contamination)
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # one number to the driver, like a size check before a broadcast: is any group above the cap?
-    largest = counts.agg(F.max("_n")).first()[0] or 0
-    if largest <= cap:
-        return rows.groupBy(key).applyInPandas(fit_and_score, schema=out_schema)
-    counted = rows.join(counts, key)
-
-    # locomotives with at most `cap` rows: one grouped call fits on all rows and scores them
-    small = counted.where(F.col("_n") <= cap).select(key, "ts", *columns).groupBy(key).applyInPandas(
-        fit_and_score, schema=out_schema
-    )
-
-    # larger ones: fit on a hashed pool of about `cap` rows, score in chunks, flag with a Spark quantile
-    big = counted.where(F.col("_n") > cap).withColumn(
-        "_chunks", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("int")
-    )
-    draw = F.pmod(F.xxhash64(F.lit(cfg.seed), F.col(key), F.col("ts")), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    pool = big.where(draw < F.lit(1.2 * cap) / F.col("_n"))
-    trees = pool.select(key, "ts", "_n", *columns).groupBy(key).applyInPandas(
-        _fit_group(key, columns, cfg.seed, cfg.trees, cfg.sample_size, "_n"), schema=TREE_SCHEMA
-    )
-    chunked = big.withColumn("_chunk", F.pmod(F.xxhash64(F.col("ts"), F.lit(cfg.seed)), F.col("_chunks")).cast("int"))
-    chunk_ids = big.select(key, "_chunks").distinct().select(
-        key, F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk")
-    )
-    scores = (
-        chunked.select(key, "_chunk", "ts", *columns)
-        .groupBy(key, "_chunk")
-        .cogroup(trees.join(chunk_ids, key).groupBy(key, "_chunk"))
-        .applyInPandas(_score_chunk(key, columns, cfg.trees), schema=f"{key} int, ts timestamp_ntz, score double")
-    )
-    cut = scores.groupBy(key).agg(F.percentile("score", 1.0 - cfg.contamination).alias("_cut"))
-    large = scores.join(cut, key).select(
-        key, "ts", "score", (F.col("score") > F.col("_cut")).cast("int").alias("anomaly_ml")
-    )
-    return small.unionByName(large)
+    key_type = rows.schema[key].dataType.simpleString()
+    return rows.groupBy(key).applyInPandas(fit_and_score, schema=f"{key} {key_type}, ts timestamp_ntz, score double, anomaly_ml int")

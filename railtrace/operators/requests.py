@@ -24,9 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railtrace.config import DEFAULT_DETECTION
 from railtrace.operators.views import KEY_SENSORS, finish_latest, with_date
 
-MAX_SCORE = 6
+#: The score of a bucket that every layer flags.
+MAX_SCORE = DEFAULT_DETECTION.score.highest
 LATEST_COLUMNS = ("avg_lat", "avg_lon", "temp_motor1_1_mean", "avg_speed")
 
 

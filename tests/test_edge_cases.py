@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railtrace.config import DEFAULT_DETECTION
 from railtrace.functions.text import decode_cp1252, split_csv
-from railtrace.operators import features as feat
+from railtrace.operators import ingest, features as feat
 from railtrace.operators import reports, robust, rules, scoring, views
 from railtrace.operators.forest import eligible_buckets
 from railtrace.plans.batch import features_from_samples
@@ -200,3 +200,31 @@ def test_bucket_width_five_minutes_counts_from_midnight(spark):
 
     f = feat.build_features(clean_samples(s), FeatureConfig(bucket="5 minutes")).orderBy("ts").collect()
     assert [r.ts for r in f] == [dt.datetime(2025, 3, 10, 0, 0), dt.datetime(2025, 3, 10, 0, 5)]
+
+
+def test_sensor_ranges_by_hand(spark):
+    f = _features_frame(spark, [{"temp_motor1_1_mean": 50.0, "temp_motor1_1_min": 40.0, "temp_motor1_1_max": 55.0}, {"temp_motor1_1_mean": 60.0, "temp_motor1_1_min": 45.0, "temp_motor1_1_max": 70.0}])
+    motor = reports.sensor_ranges(f).collect()[0]
+    assert (motor.max_val, motor.avg_val) == (70.0, 55.0)
+
+
+def test_unusual_cells_and_headers_leave_other_rows_alone(spark):
+    # made-up export lines: a quoted cell, a number with a suffix, and names that clash with the lake's
+    long = '"' + "x" * 20 + '""y"'
+    raw = ["devicetime,locoid,gpsspeed,Latitude,date,note", f"2025-03-10 00:00:00,7,12f,1.5,spring,{long}", "2025-03-10 00:01:00,7,12.5,2.5,summer,short"]
+    lines = spark.createDataFrame([(1, n + 1, bytearray(line.encode())) for n, line in enumerate(raw)], "file_id int, line_no long, raw binary")
+    decoded = ingest.decode_lines(lines)
+    files = spark.createDataFrame([(1, "a.csv")], "file_id int, file_name string")
+    heads = ingest.header_table(decoded)
+    bound = ingest.bind_rows(decoded, heads, files)
+    names = {ingest.stored_name(r.column_name): r.storage_type for r in ingest.storage_types(ingest.undeclared_cells(decoded, heads)).collect()}
+    assert names == {"Latitude_undeclared": "double", "date_undeclared": "string", "note": "string"}
+    rows = ingest.lake_rows(bound, names).orderBy("line_no").collect()
+    assert [(r.gpsspeed, r.Latitude_undeclared, r.date_undeclared, len(r.note)) for r in rows] == [(None, 1.5, "spring", 22), (12.5, 2.5, "summer", 5)]
+    assert [r.bad_cells for r in bound.orderBy("line_no").collect()] == [1, 0]
+
+
+def test_very_long_quoted_cell_is_split(spark):
+    cell = "x" * 20_000 + '"y,'
+    line = spark.createDataFrame([('a,"' + cell.replace('"', '""') + '",b',)], "line string")
+    assert line.select(split_csv(F.col("line"))).first()[0] == ["a", cell, "b"]

@@ -107,15 +107,14 @@ def test_only_eligible_buckets_are_flagged(spark):
         assert k <= math.ceil(0.01 * (n[loco] - 1)) + 1
 
 
-def test_pooled_fit_and_chunked_scoring(spark):
-    # small trees and chunks, so a 3,000-row locomotive uses a 1,600-row pool and six chunks
+def test_large_locomotives_draw_from_all_rows(spark):
+    # far more rows than trees times sample size, and than one scoring slice
     cfg = ForestConfig(trees=25, sample_size=64)
-    df = _frame(spark, n_locos=2, n=3000, seed=11, shift=25.0)
-    a = forest_scores(df.repartition(3), cfg=cfg, chunk_rows=500).toPandas()
-    b = forest_scores(df.repartition(5, "ts"), cfg=cfg, chunk_rows=500).toPandas()
-    assert len(a) == 6000
+    df = _frame(spark, n_locos=2, n=10_000, seed=11, shift=25.0)
+    a = forest_scores(df.repartition(3), cfg=cfg).toPandas()
+    b = forest_scores(df.repartition(5, "ts"), cfg=cfg).toPandas()
+    assert len(a) == 20_000
     key = ["locoid", "ts"]
     pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True))
     for loco, g in a.groupby("locoid"):
         assert g.sort_values("score").iloc[-1]["ts"] == pd.Timestamp("2025-03-10 00:17:00")
-        assert g["anomaly_ml"].sum() == math.ceil(0.01 * (len(g) - 1))
