@@ -74,3 +74,15 @@ def rule_hit_counts(flagged: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -
         ]
     )
     return counts.select(F.inline(entries))
+
+
+def rule_hits_by_hour(flagged: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """One row for each of the 24 hours of the day: buckets, those each rule hits and those any rule hits."""
+    names = [flag_column(r) for r in rules]
+    counts = flagged.groupBy(F.hour("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("buckets"),
+        *[F.count_if(F.col(n)).alias(n) for n in names],
+        F.count_if(F.col("anomaly_rule") == 1).alias("rule_buckets"),
+    )
+    hours = flagged.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    return hours.join(counts, "hour", "left").na.fill(0)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -279,6 +280,60 @@ def latest_positions(scored: DataFrame, start: Day = None, end: Day = None, ids:
     return finish_latest(per, ["locoid"]).orderBy("locoid")
 
 
+def map_history(scored: DataFrame, start: Day = None, end: Day = None) -> DataFrame:
+    """Per locomotive and hour, the latest bucket with a position, for replaying the fleet map.
+
+    All readings come from that one bucket. Hours without a position have no row.
+    """
+    readings = ["ts", "avg_lat", "avg_lon", "avg_speed", "temp_motor1_1_mean", "is_anomaly"]
+    return (
+        select_rows(scored, start, end)
+        .where(F.col("avg_lat").isNotNull() & F.col("avg_lon").isNotNull())
+        .groupBy("locoid", F.window("ts", "1 hour").start.alias("hour"))
+        .agg(F.max_by(F.struct(*readings), "ts").alias("latest"))
+        .select("locoid", "hour", "latest.*")
+        .withColumn("status", F.when(F.col("is_anomaly") == 1, F.lit("red")).otherwise(F.lit("green")))
+        .drop("is_anomaly")
+    )
+
+
+def dashboard_pages(scored: DataFrame, start: Day = None, end: Day = None, ids: Sequence[int] | None = None, threshold: int = 2) -> dict[str, DataFrame]:
+    """Every view of the dashboard for one selection, by name."""
+    chosen = (scored, start, end, ids)
+    return {
+        "overview_kpis": overview_kpis(*chosen, threshold),
+        "daily_anomaly_rate": daily_anomaly_rate(*chosen),
+        "top_anomalous_locomotives": top_keys(*chosen),
+        "temp_box_stats": temp_box_stats(*chosen),
+        "sampling_rate_by_loco": sampling_rate(*chosen),
+        "gps_availability_by_loco": gps_availability(*chosen),
+        "missing_by_sensor": missing_share(*chosen),
+        "sensor_timeseries": sensor_series(select_rows(*chosen), threshold=threshold),
+        "latest_positions": latest_positions(*chosen),
+        "top_anomalies": top_anomalies(*chosen, threshold),
+        "score_histogram": score_histogram(*chosen, threshold),
+        "top_anomaly_types": top_labels(*chosen, threshold),
+    }
+
+
+#: Views made of numbers only, with the column that tells their rows apart.
+FIGURE_KEYS = {
+    "overview_kpis": None, "daily_anomaly_rate": "date", "top_anomalous_locomotives": "locoid", "temp_box_stats": "locoid",
+    "sampling_rate_by_loco": "locoid", "gps_availability_by_loco": "locoid", "missing_by_sensor": "sensor",
+}
+
+
+def page_figures(pages: dict[str, DataFrame]) -> DataFrame:
+    """The views made of numbers as one long table: ``panel``, ``item``, ``measure``, ``value``."""
+    parts = []
+    for panel, key in FIGURE_KEYS.items():
+        measures = [c for c in pages[panel].columns if c != key]
+        item = F.col(key).cast("string") if key else F.lit("")
+        numbers = pages[panel].select(item.alias("item"), *[F.col(c).cast("double").alias(c) for c in measures])
+        parts.append(numbers.unpivot("item", measures, "measure", "value").select(F.lit(panel).alias("panel"), "item", "measure", "value"))
+    return reduce(DataFrame.union, parts)
+
+
 def fleet_daily_kpis(scored: DataFrame) -> DataFrame:
     """The overview figures for every calendar day."""
     hits = F.count_if(F.col("is_anomaly") == 1)

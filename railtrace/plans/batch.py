@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from railtrace.config import DEFAULT_DETECTION, DEFAULT_FEATURES, FeatureConfig
 from railtrace.operators import features as feat
 from railtrace.operators import forest, reports, robust, rules, scoring
+from railtrace.schema import SCORED_NAMES
 from railtrace.session import run_dir
 from railtrace.sources.telemetry import clean_gps, clean_samples, nan_as_null, read_samples
 
@@ -42,9 +43,14 @@ def scored_table(spark: SparkSession, data_dir: str, with_forest: bool = True) -
     """
     if not with_forest:
         return scoring.detect_anomalies(feature_table(spark, data_dir), DEFAULT_DETECTION, False)
+    return scoring.detect_anomalies(stored_features(spark, data_dir), DEFAULT_DETECTION, True)
+
+
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, written to the shared folder and read back."""
     path = run_dir(spark, "features")
     write_table(feature_table(spark, data_dir), path)
-    return scoring.detect_anomalies(spark.read.parquet(path), DEFAULT_DETECTION, True)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -187,7 +193,7 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_forest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """``anomaly_ml`` for every feature bucket: each locomotive's most isolated 1%."""
-    features = feature_table(spark, data_dir)
+    features = stored_features(spark, data_dir)
     ml = scoring.forest_flags(features).select("locoid", "ts", "anomaly_ml")
     return (
         features.select("locoid", "ts")
@@ -201,16 +207,16 @@ def deterministic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.deterministic_scores(feature_table(spark, data_dir))
 
 
-def scored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the scored table partitioned by date; return it read back.
-
-    Dashboard queries read this stored table, and its ``date`` partitions let
-    date filters skip files.
-    """
+def store_scores(spark: SparkSession, data_dir: str) -> str:
+    """Store the scored table partitioned by date, so that date filters skip files; return its path."""
     path = run_dir(spark, "scored_feature_table")
-    scored = scored_table(spark, data_dir).withColumn("date", F.to_date("ts"))
-    write_table(scored, path, ["date"])
-    return spark.read.parquet(path).select(*scored.columns[:-1])
+    write_table(scored_table(spark, data_dir).withColumn("date", F.to_date("ts")), path, ["date"])
+    return path
+
+
+def scored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the scored table; return it read back."""
+    return spark.read.parquet(store_scores(spark, data_dir)).select(*SCORED_NAMES)
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

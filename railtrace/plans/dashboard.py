@@ -2,7 +2,8 @@
 
 Each job forms the scored table from ``loco_samples`` and runs one view query
 over it with no date filter, all locomotives and threshold 2. The operators in
-:mod:`railtrace.operators.views` take any other selection.
+:mod:`railtrace.operators.views` take any other selection. The forest is fitted only
+for views that show scores or labels: alone it cannot lift a bucket to threshold 2.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railtrace.operators import views
-from railtrace.plans.batch import scored_table
+from railtrace.plans.batch import scored_table, store_scores
 
 
 def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,19 +19,19 @@ def filter_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.overview_kpis(scored_table(spark, data_dir))
+    return views.overview_kpis(scored_table(spark, data_dir, with_forest=False))
 
 
 def daily_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.daily_anomaly_rate(scored_table(spark, data_dir))
+    return views.daily_anomaly_rate(scored_table(spark, data_dir, with_forest=False))
 
 
 def temp_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.temp_box_stats(scored_table(spark, data_dir))
+    return views.temp_box_stats(scored_table(spark, data_dir, with_forest=False))
 
 
 def sensor_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.sensor_series(scored_table(spark, data_dir))
+    return views.sensor_series(scored_table(spark, data_dir, with_forest=False))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +39,15 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampling_rate_by_loco(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.sampling_rate(scored_table(spark, data_dir))
+    return views.sampling_rate(scored_table(spark, data_dir, with_forest=False))
 
 
 def gps_availability_by_loco(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.gps_availability(scored_table(spark, data_dir))
+    return views.gps_availability(scored_table(spark, data_dir, with_forest=False))
 
 
 def missing_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.missing_share(scored_table(spark, data_dir))
+    return views.missing_share(scored_table(spark, data_dir, with_forest=False))
 
 
 def filtered_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def default_locomotives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_anomalous_locomotives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.top_keys(scored_table(spark, data_dir))
+    return views.top_keys(scored_table(spark, data_dir, with_forest=False))
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,30 @@ def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.fleet_daily_kpis(scored_table(spark, data_dir))
+    return views.fleet_daily_kpis(scored_table(spark, data_dir, with_forest=False))
 
 
 def anomaly_rate_by_loco_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.anomaly_rate_by_loco_day(scored_table(spark, data_dir))
+    return views.anomaly_rate_by_loco_day(scored_table(spark, data_dir, with_forest=False))
+
+
+def fleet_map_history(spark: SparkSession, data_dir: str, start: views.Day = None, end: views.Day = None) -> DataFrame:
+    """Every locomotive's last position in every hour."""
+    return views.map_history(scored_table(spark, data_dir, with_forest=False), start, end)
+
+
+def pages_from_storage(
+    spark: SparkSession, path: str, start: views.Day = None, end: views.Day = None, ids: list[int] | None = None, threshold: int = 2
+) -> dict[str, DataFrame]:
+    """All dashboard views over the scored table stored at ``path``.
+
+    Without ``ids`` the first five locomotives of the date range are shown, as when the dashboard opens.
+    """
+    scored = spark.read.parquet(path)
+    ids = ids or [row["locoid"] for row in views.first_keys(scored, start, end).collect()]
+    return views.dashboard_pages(scored, start, end, ids, threshold)
+
+
+def dashboard_from_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scored table, open it by its path and give the figures of the dashboard's first view."""
+    return views.page_figures(pages_from_storage(spark, store_scores(spark, data_dir)))

@@ -108,9 +108,13 @@ class BucketStream:
     # -- one micro-batch -----------------------------------------------------
     def process(self, batch_df: DataFrame, batch: int, drain: bool = False) -> None:
         prev, prev_clock = self._previous(batch)
-        arrivals = batch_df.agg(F.max("received_at")).first()[0]  # one value: the batch's arrival clock
-        clock = max([c for c in (prev_clock, arrivals) if c is not None], default=None)
         new = self.counted(batch_df)
+        in_time = F.col("received_at") < self.deadline()
+        # two values: the batch's arrival clock and the earliest deadline of its counted samples
+        arrivals, earliest = batch_df.agg(F.max("received_at"), F.min(F.when(in_time, self.deadline()))).first()
+        if None not in (prev_clock, earliest) and earliest <= prev_clock:
+            raise ValueError(f"samples out of arrival order: a bucket final at {earliest} was emitted by {prev_clock}")
+        clock = max([c for c in (prev_clock, arrivals) if c is not None], default=None)
         pending = self._read("pending", prev)
         rows = new if pending is None else pending.drop(BATCH).unionByName(new)
         if drain:

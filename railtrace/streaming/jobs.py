@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from railtrace.config import DEFAULT_FEATURES
 from railtrace.operators import features as feat
 from railtrace.operators import rules
-from railtrace.schema import FEATURE_NAMES
+from railtrace.schema import FEATURE_COLUMNS, FEATURE_NAMES, SCORE_COLUMNS, SCORED_NAMES, ddl
 from railtrace.sources.lake import _exists
 from railtrace.sources.telemetry import clean_gps, clean_samples, nan_as_null, table_path
 
@@ -24,13 +24,17 @@ LATENESS = "10 minutes"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table as a file stream: a folder of files, or one file within ``data_dir``."""
+    """A Parquet table as a file stream: a folder of files, or one file within ``data_dir``.
+
+    All files that are there when a run starts make one micro-batch, so their order
+    and number do not matter.
+    """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(str(p.getParent()))
@@ -177,8 +181,6 @@ def anomaly_scoring(spark: SparkSession, data_dir: str, state: str) -> DataFrame
         )
 
     _run(spark, data_dir, state, "1 minute", finalize_features, rescore)
-    from railtrace.schema import SCORED_NAMES
-
     if not _exists(spark, scored_path):
-        return spark.createDataFrame([], ", ".join(f"{n} string" for n in SCORED_NAMES))
+        return spark.createDataFrame([], ddl(FEATURE_COLUMNS + SCORE_COLUMNS))
     return spark.read.parquet(scored_path).select(*SCORED_NAMES)

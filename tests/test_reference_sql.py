@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from railtrace.plans import batch, dashboard, ingest, requests, streams
+from railtrace.plans import batch, dashboard, ingest, maintenance, requests, streams
 from railtrace.plans.reference_sql import reference_names, reference_sql
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
-JOBS = {n: getattr(m, n) for m in (streams, requests, ingest, dashboard, batch) for n in dir(m)}
+JOBS = {n: getattr(m, n) for m in (streams, requests, maintenance, ingest, dashboard, batch) for n in dir(m)}
 
 
 def _dirs():
