@@ -32,12 +32,15 @@ def sequence_bins(text: bytes) -> np.ndarray:
 
 
 def fit_letters(labelled: DataFrame, sample_size: int = 4000, smoothing: float = 0.5) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-likelihood of each bin in each, from up to ``sample_size`` rows of ``text`` and ``lang``.
+    """Languages, and the log-likelihood of each bin in each, from up to ``sample_size`` different texts of ``text`` and ``lang``.
 
-    The rows are those with the smallest hashes of their text, so the choice does not
-    depend on how the table is stored.
+    They are the texts with the smallest hashes, so the choice does not depend on how
+    the table is stored. Hashes are compared first, and only the chosen texts reach
+    the driver.
     """
-    sample = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text").orderBy(F.xxhash64("text"), "lang").limit(sample_size).collect()
+    keyed = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("key"))
+    largest = keyed.select("key").distinct().orderBy("key").limit(sample_size).agg(F.max("key")).first()[0]
+    sample = keyed.where(F.col("key") <= F.lit(largest)).dropDuplicates(["key", "lang"]).collect()
     languages = sorted({row["lang"] for row in sample})
     counts = np.full((len(languages), BINS), smoothing)
     for row in sample:
