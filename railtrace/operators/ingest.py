@@ -13,8 +13,8 @@ DataFrame pipeline:
 4. bind declared columns by header name and parse them with ``try_cast``, so a
    bad cell becomes NULL and is counted, and never stops the file or others.
 
-Only the distinct undeclared column names reach the driver, to fix the lake
-schema; their storage types come from one profiling aggregate over all rows.
+Undeclared columns travel with each row as written. Only their distinct names and
+storage types reach the driver, to fix the lake's schema.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from railtrace.functions import text
 from railtrace.schema import DECLARED_COLUMNS, DECLARED_NAMES
 from railtrace.sources.telemetry import clean_gps
 
+#: Lower-case names that the lake's own columns take.
+RESERVED_NAMES = sorted({*map(str.lower, DECLARED_NAMES), "source_file", "line_no", "file_id", "date", "batch", "undeclared"})
+
 
 def try_cast(c: Column, dtype: str) -> Column:
     """``c`` cast to ``dtype``, NULL where the value does not convert."""
@@ -65,12 +68,25 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def stored_name(column: Column) -> Column:
+    """The lake's name for an undeclared column.
+
+    Parquet readers ignore case, so names are stored in lower case, and one like
+    ``Latitude`` or ``date`` gets a suffix that keeps it apart from the lake's own.
+    """
+    name = F.lower(F.trim(column))
+    return F.when(name == "", "unnamed").when(name.isin(*RESERVED_NAMES), F.concat(name, F.lit("_undeclared"))).otherwise(name)
+
+
 def header_table(decoded: DataFrame) -> DataFrame:
-    """One row per delivery: ``header`` (names as written) and the position of each declared column."""
+    """One row per delivery: ``header`` (names as written), the position of each declared column
+    and, in ``_extra``, the names and positions of the others."""
     heads = decoded.where(F.col("line_no") == 1).select("file_id", F.col("fields").alias("header"))
+    declared = F.array(*[F.lit(c) for c in DECLARED_NAMES])
+    places = F.transform("header", lambda name, i: F.struct(name.alias("name"), stored_name(name).alias("column"), (i + 1).alias("pos")))
     return heads.withColumns(
         {f"_pos_{c}": F.array_position(F.col("header"), F.lit(c)).cast("int") for c in DECLARED_NAMES}
-    )
+    ).withColumn("_extra", F.filter(places, lambda place: ~F.array_contains(declared, place["name"])))
 
 
 def _cell(pos: Column) -> Column:
@@ -85,21 +101,24 @@ def _parse(name: str, dtype: T.DataType, cell: Column) -> Column:
     return F.when(text.is_decimal(cell), value) if isinstance(dtype, T.NumericType) else value
 
 
-def bind_rows(decoded: DataFrame, headers: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Typed rows of every data line of ``deliveries``, bound by header name.
+def bind_rows(decoded: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One typed row per line of ``deliveries``, bound by header name.
 
-    Columns: ``file_id``, ``source_file``, ``line_no``, the 39 declared
-    columns (NULL where absent, empty, NA, NaN or unparsable), ``bad_cells``,
-    ``fields`` and ``header`` (kept for undeclared columns).
+    Columns: ``file_id``, ``source_file``, ``line_no``, ``replaced``, the 39 declared
+    columns (NULL where absent, empty, NA, NaN or unparsable), ``bad_cells`` and
+    ``undeclared``, the other columns' cells as written, missing ones left out.
+    The header's own row has no values; its ``undeclared`` lists the names.
     """
-    per_delivery = headers.join(
-        deliveries.select("file_id", source_stem(F.col("file_name")).alias("source_file")), "file_id"
+    per_delivery = header_table(decoded).join(
+        deliveries.select("file_id", source_stem(F.col("file_name")).alias("source_file")), "file_id", "right"
     )
-    joined = decoded.where(F.col("line_no") > 1).join(per_delivery, "file_id")
+    joined = decoded.withColumn("fields", F.when(F.col("line_no") > 1, F.col("fields"))).join(per_delivery, "file_id")
     cells = {c: _cell(F.col(f"_pos_{c}")) for c in DECLARED_NAMES}
     present = {c: cells[c].isNotNull() & ~text.is_null_token(cells[c]) for c in DECLARED_NAMES}
+    others = F.transform("_extra", lambda place: F.struct(place["name"].alias("name"), place["column"].alias("column"), _cell(place["pos"]).alias("cell")))
+    known = F.filter(others, lambda other: (F.col("line_no") == 1) | (other["cell"].isNotNull() & ~text.is_null_token(other["cell"])))
     raw = joined.select(
-        "file_id", "source_file", "line_no", "fields", "header", "replaced",
+        "file_id", "source_file", "line_no", "replaced", known.alias("undeclared"),
         *[F.when(present[c], cells[c]).alias(f"_raw_{c}") for c in DECLARED_NAMES],
     )
     parsed = {c: _parse(c, t, F.col(f"_raw_{c}")) for c, t in DECLARED_COLUMNS}
@@ -108,50 +127,38 @@ def bind_rows(decoded: DataFrame, headers: DataFrame, deliveries: DataFrame) ->
         F.lit(0),
     )
     return raw.select(
-        "file_id", "source_file", "line_no", "fields", "header", "replaced",
+        "file_id", "source_file", "line_no", "replaced",
         *[parsed[c].alias(c) for c in DECLARED_NAMES],
-        bad.alias("bad_cells"),
+        bad.alias("bad_cells"), "undeclared",
     )
 
 
-def undeclared_cells(decoded: DataFrame, headers: DataFrame) -> DataFrame:
-    """``(file_id, line_no, column_name, cell)`` for every undeclared header column of every data line."""
-    declared = F.array(*[F.lit(c) for c in DECLARED_NAMES])
-    lines = decoded.where(F.col("line_no") > 1).join(headers.select("file_id", "header"), "file_id")
-    pairs = F.filter(
-        F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("cell")),
-        lambda p: p["name"].isNotNull() & ~F.array_contains(declared, p["name"]),
-    )
-    return lines.select("file_id", "line_no", F.inline(pairs)).select(
-        "file_id", "line_no", F.col("name").alias("column_name"), F.col("cell")
-    )
+def _number(cell: Column) -> Column:
+    return F.when(text.is_decimal(cell), try_cast(F.trim(cell), "double"))
 
 
-def profile_flags(cells: DataFrame, deliveries: DataFrame) -> DataFrame:
+def profile_flags(bound: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per file and undeclared column: non-NULL cells and whether all read as 0 or 1."""
-    present = F.col("cell").isNotNull() & ~text.is_null_token(F.col("cell"))
-    num = F.when(text.is_decimal(F.col("cell")), try_cast(F.col("cell"), "double"))
-    flag_ok = ~present | F.coalesce(num.isin(0.0, 1.0), F.lit(False))
+    cells = bound.select("file_id", F.inline("undeclared"))
+    flag_ok = F.col("cell").isNull() | F.coalesce(_number(F.col("cell")).isin(0.0, 1.0), F.lit(False))
     return (
         cells.join(deliveries.select("file_id", "file_name"), "file_id")
-        .groupBy("file_name", "column_name")
-        .agg(F.count_if(present).alias("non_null"), F.bool_and(flag_ok).alias("is_flag"))
+        .groupBy("file_name", F.col("name").alias("column_name"))
+        .agg(F.count("cell").alias("non_null"), F.bool_and(flag_ok).alias("is_flag"))
     )
 
 
-def storage_types(cells: DataFrame) -> DataFrame:
-    """Per undeclared column over all rows: ``non_null`` and ``storage_type``.
+def storage_types(bound: DataFrame) -> DataFrame:
+    """Per undeclared column, by its stored name, over all rows: ``non_null`` and ``storage_type``.
 
     ``tinyint`` when every non-missing cell is 0 or 1 (an all-missing column
     too), else ``double`` when every one is a number, else ``string``.
     """
-    present = F.col("cell").isNotNull() & ~text.is_null_token(F.col("cell"))
-    trimmed = F.trim(F.col("cell"))
-    num = F.when(trimmed.rlike(text.DECIMAL_NUMBER), try_cast(trimmed, "double"))
-    per = cells.groupBy("column_name").agg(
-        F.count_if(present).alias("non_null"),
-        F.bool_and(~present | F.coalesce(num.isin(0.0, 1.0), F.lit(False))).alias("_flag"),
-        F.bool_and(~present | num.isNotNull()).alias("_num"),
+    number = _number(F.col("cell"))
+    per = bound.select(F.inline("undeclared")).groupBy(F.col("column").alias("column_name")).agg(
+        F.count("cell").alias("non_null"),
+        F.bool_and(F.col("cell").isNull() | F.coalesce(number.isin(0.0, 1.0), F.lit(False))).alias("_flag"),
+        F.bool_and(F.col("cell").isNull() | number.isNotNull()).alias("_num"),
     )
     return per.select(
         "column_name", "non_null",
@@ -159,27 +166,10 @@ def storage_types(cells: DataFrame) -> DataFrame:
     )
 
 
-#: Lower-case names that the lake's own columns take.
-RESERVED_NAMES = {*DECLARED_NAMES, "source_file", "line_no", "file_id", "date"}
-
-
-def stored_name(column: str) -> str:
-    """The lake's name for an undeclared column; ``Latitude`` or ``date`` must not clash with its own columns."""
-    return f"{column}_undeclared" if column.lower() in RESERVED_NAMES else column
-
-
 def typed_undeclared(name: str, storage_type: str) -> Column:
-    """Expression for undeclared column ``name`` of a bound row, cast to its storage type."""
-    written = name.removesuffix("_undeclared")
-    pos = F.array_position(F.col("header"), F.lit(written if stored_name(written) == name else name)).cast("int")
-    cell = _cell(pos)
-    present = cell.isNotNull() & ~text.is_null_token(cell)
-    value = F.when(present, F.trim(cell))
-    if storage_type == "tinyint":
-        return try_cast(try_cast(value, "double"), "tinyint").alias(name)
-    if storage_type == "double":
-        return try_cast(value, "double").alias(name)
-    return F.when(present, cell).alias(name)
+    """The undeclared column stored as ``name``, cast to its storage type; of several in a line the first counts."""
+    cell = F.try_element_at(F.filter("undeclared", lambda other: other["column"] == name), F.lit(1))["cell"]
+    return (cell if storage_type == "string" else _number(cell).try_cast(storage_type)).alias(name)
 
 
 def lake_rows(bound: DataFrame, undeclared: dict[str, str]) -> DataFrame:
@@ -187,33 +177,28 @@ def lake_rows(bound: DataFrame, undeclared: dict[str, str]) -> DataFrame:
     rows = bound.where(F.col("devicetime").isNotNull()).select(
         *DECLARED_NAMES,
         *[typed_undeclared(n, t) for n, t in sorted(undeclared.items())],
-        "source_file", "line_no", "file_id",
+        "undeclared", "source_file", "line_no", "file_id",
         F.to_date("devicetime").alias("date"),
     )
     return clean_gps(rows)
 
 
-def ingest_audit(ranked_files: DataFrame, decoded: DataFrame, bound: DataFrame) -> DataFrame:
+def ingest_audit(ranked_files: DataFrame, bound: DataFrame) -> DataFrame:
     """One row per delivery: lines read, rows written, rows without time, bad cells, replaced bytes."""
-    per_line = decoded.groupBy("file_id").agg(F.sum("replaced").cast("bigint").alias("replaced_chars"))
-    per_row = bound.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("data_lines"),
+    per_file = bound.groupBy("file_id").agg(
+        F.count_if(F.col("line_no") > 1).alias("data_lines"),
         F.count("devicetime").alias("rows_written"),
-        F.sum("bad_cells").cast("bigint").alias("bad_cells"),
-    )
-    return (
-        ranked_files.select("file_id", "file_name", "superseded")
-        .join(per_row, "file_id", "left")
-        .join(per_line, "file_id", "left")
-        .select(
-            "file_id", "file_name",
-            F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
-            F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
-            (F.coalesce("data_lines", F.lit(0)) - F.coalesce("rows_written", F.lit(0))).cast("bigint").alias("null_time_rows"),
-            F.coalesce("bad_cells", F.lit(0)).cast("bigint").alias("bad_cells"),
-            F.coalesce("replaced_chars", F.lit(0)).cast("bigint").alias("replaced_chars"),
-            "superseded",
-        )
+        *[F.sum(c).alias(c) for c in ("bad_cells", "replaced")],
+    )
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return ranked_files.select("file_id", "file_name", "superseded").join(per_file, "file_id", "left").select(
+        "file_id", "file_name",
+        count("data_lines").alias("data_lines"),
+        count("rows_written").alias("rows_written"),
+        count(F.col("data_lines") - F.col("rows_written")).alias("null_time_rows"),
+        count("bad_cells").alias("bad_cells"),
+        count("replaced").alias("replaced_chars"),
+        "superseded",
     )
 
 

@@ -1,11 +1,11 @@
 """Ingestion jobs: delivered CSV exports into the telemetry lake.
 
-``ingest_deliveries`` is the one ingestion step every mode shares. Given some
-deliveries it skips those already in the ingest log, keeps per file name only
-a delivery newer than the one the lake holds, parses those, writes their rows
-with dynamic partition overwrite, appends a per-delivery audit, and logs every
-delivery it saw. A rerun after a failure repeats the same writes, so the step
-is idempotent; the batch, resumable and streaming jobs are all built from it.
+``ingest_deliveries`` is the one ingestion step every mode shares. It parses the
+deliveries that the ingest log does not know yet, once, into a stored table, and
+from that derives column types, the audit of every delivery and the lake's new
+rows. Logging the deliveries comes last and makes all of it visible at once, so a
+run that failed is simply run again; the batch, resumable and streaming jobs are
+all built from this step.
 """
 
 from __future__ import annotations
@@ -29,49 +29,46 @@ def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "csv_lines")
 
 
-def undeclared_storage_types(decoded: DataFrame, headers: DataFrame) -> DataFrame:
-    return ingest.storage_types(ingest.undeclared_cells(decoded, headers))
-
-
 def ingest_deliveries(spark: SparkSession, files: DataFrame, lines: DataFrame, lake: str) -> int:
-    """Ingest the new deliveries among ``files`` into ``lake``; returns how many were written."""
+    """Ingest the new deliveries among ``files`` into ``lake``; returns how many it took rows from.
+
+    Every new delivery is parsed and audited. Of each file name only the latest
+    gives rows, and only if it is newer than the one in the lake.
+    """
     log = lk.read_log(spark, lake)
-    new = files.join(log.select("file_id"), "file_id", "left_anti")
-    current = lk.current_deliveries(log).select(
-        "file_name", F.col("file_id").alias("cur_id"), F.col("delivered_at").alias("cur_at")
-    )
-    best = ingest.latest_deliveries(new).join(current, "file_name", "left")
-    newer = (
-        F.col("cur_id").isNull()
-        | (F.col("delivered_at") > F.col("cur_at"))
-        | ((F.col("delivered_at") == F.col("cur_at")) & (F.col("file_id") > F.col("cur_id")))
-    )
-    chosen = best.where(newer).select("file_id", "file_name", "delivered_at").cache()
+    new = files.dropDuplicates(["file_id"]).join(log.select("file_id"), "file_id", "left_anti")
+    current = lk.current_deliveries(log).select("file_name", F.struct("delivered_at", "file_id").alias("held"))
+    newer = F.col("is_latest") & (F.col("held").isNull() | (F.struct("delivered_at", "file_id") > F.col("held")))
+    action = F.when(newer, "ingested").otherwise("skipped")
+    batch = uuid.uuid4().hex
+    ranked = ingest.rank_deliveries(new).join(current, "file_name", "left")
+    entries = ranked.select("file_id", "file_name", "delivered_at", "superseded", action.alias("action"), F.lit(batch).alias("batch")).cache()
     try:
-        # the chosen deliveries: one small row per delivery, counted on the driver
-        n = chosen.count()
-        batch = uuid.uuid4().hex
-        if n:
-            picked_lines = lines.join(chosen.select("file_id"), "file_id", "left_semi")
-            decoded = ingest.decode_lines(picked_lines)
-            headers = ingest.header_table(decoded)
-            # undeclared column names and their storage types: a few rows to the driver
-            batch_types = {ingest.stored_name(r["column_name"]): r["storage_type"] for r in undeclared_storage_types(decoded, headers).collect()}
-            types = lk.widen_types(spark, lake, batch_types)
-            bound = ingest.bind_rows(decoded, headers, chosen)
-            present = {n: t.rstrip("!") for n, t in types.items() if n in batch_types}
-            lk.write_partitions(ingest.lake_rows(bound, present), lake)
-            ranked = ingest.rank_deliveries(files).join(chosen.select("file_id"), "file_id", "left_semi")
-            lk.append_audit(ingest.ingest_audit(ranked, decoded, bound).withColumn("batch", F.lit(batch)), lake)
-        entries = (
-            new.select("file_id", "file_name", "delivered_at").join(chosen.select("file_id", F.lit(True).alias("_chosen")), "file_id", "left")
-            .withColumn("action", F.when(F.col("_chosen"), F.lit("ingested")).otherwise(F.lit("skipped")))
-            .withColumn("batch", F.lit(batch))
-        )
+        # a few numbers to the driver
+        taken = {r["action"]: r["count"] for r in entries.groupBy("action").count().collect()}
+        if not taken:
+            lk.append_log(entries, lake)
+            return 0
+        staged = run_dir(spark, "parsed_exports")
+        ingest.bind_rows(ingest.decode_lines(lines.join(entries.select("file_id"), "file_id", "left_semi")), entries).write.parquet(staged)
+        parsed = spark.read.parquet(staged)
+        # undeclared column names and their storage types: a few rows to the driver
+        batch_types = {r["column_name"]: r["storage_type"] for r in ingest.storage_types(parsed).collect()}
+        types = lk.widen_types(spark, lake, batch_types)
+        picked = parsed.join(entries.where("action = 'ingested'").select("file_id"), "file_id", "left_semi")
+        stored = {name: t for name, t in lk.numeric(types).items() if name in batch_types}
+        lk.append_rows(ingest.lake_rows(picked, stored).withColumn("batch", F.lit(batch)), lake)
+        lk.append_audit(ingest.ingest_audit(entries, parsed).drop("superseded").withColumn("batch", F.lit(batch)), lake)
         lk.append_log(entries, lake)
-        return n
+        return taken.get("ingested", 0)
     finally:
-        chosen.unpersist()
+        entries.unpersist()
+
+
+def delivery_audit(spark: SparkSession, lake: str) -> DataFrame:
+    """The stored audit: one row per delivery that ``lake`` has seen."""
+    seen = ingest.rank_deliveries(lk.read_log(spark, lake)).select("file_id", "batch", "superseded")
+    return spark.read.parquet(f"{lake}/{lk.AUDIT_DIR}").join(seen, ["file_id", "batch"]).drop("batch")
 
 
 def lake_file_summary(spark: SparkSession, files: DataFrame, lake: str) -> DataFrame:
@@ -105,17 +102,14 @@ def flag_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per latest delivery and undeclared column: non-NULL cells and whether it is a 0/1 flag."""
     files, lines = read_exports(spark, data_dir)
     latest = ingest.latest_deliveries(files)
-    decoded = ingest.decode_lines(lines.join(latest.select("file_id"), "file_id", "left_semi"))
-    cells = ingest.undeclared_cells(decoded, ingest.header_table(decoded))
-    return ingest.profile_flags(cells, latest).select("file_name", "column_name", "non_null", "is_flag")
+    bound = ingest.bind_rows(ingest.decode_lines(lines), latest)
+    return ingest.profile_flags(bound, latest).select("file_name", "column_name", "non_null", "is_flag")
 
 
 def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per delivery: lines, rows written, rows without time, bad cells, replaced bytes."""
     files, lines = read_exports(spark, data_dir)
-    decoded = ingest.decode_lines(lines)
-    bound = ingest.bind_rows(decoded, ingest.header_table(decoded), files)
-    return ingest.ingest_audit(ingest.rank_deliveries(files), decoded, bound)
+    return ingest.ingest_audit(ingest.rank_deliveries(files), ingest.bind_rows(ingest.decode_lines(lines), files))
 
 
 def csv_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

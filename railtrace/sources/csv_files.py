@@ -81,8 +81,7 @@ def read_telemetry_dir(spark: SparkSession, folder: str) -> DataFrame:
     from railtrace.operators import ingest
 
     files, decoded = as_deliveries(read_lines(spark, folder))
-    headers = ingest.header_table(decoded)
+    bound = ingest.bind_rows(decoded, files)
     # undeclared column names and their storage types: a few rows to the driver
-    types = {r["column_name"]: r["storage_type"] for r in ingest.storage_types(ingest.undeclared_cells(decoded, headers)).collect()}
-    bound = ingest.bind_rows(decoded, headers, files)
-    return ingest.lake_rows(bound, types)
+    types = {r["column_name"]: r["storage_type"] for r in ingest.storage_types(bound).collect()}
+    return ingest.lake_rows(bound, types).drop("undeclared")

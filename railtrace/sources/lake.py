@@ -1,12 +1,11 @@
-"""The telemetry lake: zstd Parquet partitioned by ``date`` and ``source_file``.
-
-Ingestion writes with dynamic partition overwrite, so a batch replaces exactly
-the ``(date, source_file)`` partitions it writes and leaves every other file's
-rows alone. An ingest log beside the data (``_ingest_log``, ignored by Parquet
-readers because of its leading underscore) records every delivery seen and
-which delivery of each file name the lake holds. Readers keep only rows of
-that delivery, so partitions left behind by an older delivery of the same file
-never show. A column log (``_columns``) keeps the storage type of each
+"""The telemetry lake: zstd Parquet partitioned by ``date``.
+
+Ingestion only appends. Each row carries its delivery and the ``batch`` that wrote
+it, and a log beside the data (``_ingest_log``, ignored by Parquet readers because
+of its leading underscore) records every delivery seen with its batch. Readers keep
+the rows of each file's current delivery, written by the batch that the log names.
+One log entry thus switches a file to its new rows, and what a failed batch left
+behind never shows. A column log (``_columns``) keeps the storage type of each
 undeclared column, widened by later batches, and gives readers their schema.
 """
 
@@ -37,18 +36,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_partitions(rows: DataFrame, lake: str) -> None:
-    """Write rows into the lake, replacing only the partitions they fall into."""
-    # rebalance on the partition columns: AQE coalesces small partitions into
-    # one file each and splits a skewed one (a very large file) over tasks
-    (
-        rows.hint("rebalance", "date", "source_file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy("date", "source_file")
-        .parquet(lake)
-    )
+def append_rows(rows: DataFrame, lake: str) -> None:
+    """Add rows to the lake; readers see them once the log names their batch."""
+    # AQE coalesces small dates into one file each and splits large ones over tasks
+    rows.hint("rebalance", "date").write.mode("append").option("compression", "zstd").partitionBy("date").parquet(lake)
 
 
 def read_log(spark: SparkSession, lake: str) -> DataFrame:
@@ -67,7 +58,7 @@ def append_audit(audit: DataFrame, lake: str) -> None:
 
 
 def current_deliveries(log: DataFrame) -> DataFrame:
-    """``(file_name, file_id, delivered_at)`` of the delivery the lake holds per file name."""
+    """``(file_name, file_id, delivered_at, batch)`` of the delivery the lake holds per file name."""
     from pyspark.sql import Window
 
     w = Window.partitionBy("file_name").orderBy(F.desc("delivered_at"), F.desc("file_id"))
@@ -75,7 +66,7 @@ def current_deliveries(log: DataFrame) -> DataFrame:
         log.where(F.col("action") == "ingested")
         .withColumn("_r", F.row_number().over(w))
         .where("_r = 1")
-        .select("file_name", "file_id", "delivered_at")
+        .select("file_name", "file_id", "delivered_at", "batch")
     )
 
 
@@ -97,24 +88,9 @@ def read_column_types(spark: SparkSession, lake: str) -> dict[str, str]:
 
 
 def widen_types(spark: SparkSession, lake: str, batch_types: dict[str, str]) -> dict[str, str]:
-    """Merge a batch's profiled types into the lake's, widening where they differ, and log them.
-
-    A column once stored as a number and now needing text is logged as
-    ``"string!"``: numbers already stored cannot be read as text, so readers
-    leave that column out.
-    """
+    """Merge a batch's profiled types into the lake's, widening where they differ, and log them."""
     known = read_column_types(spark, lake)
-    merged = dict(known)
-    for name, t in batch_types.items():
-        old = known.get(name)
-        if old is None:
-            merged[name] = t
-        elif old.endswith("!") or t == old:
-            continue
-        elif old in WIDENING[:2] and t == "string":
-            merged[name] = "string!"
-        else:
-            merged[name] = max(old, t, key=WIDENING.index)
+    merged = {name: max((t[name] for t in (known, batch_types) if name in t), key=WIDENING.index) for name in {**known, **batch_types}}
     changed = [(n, t) for n, t in merged.items() if known.get(n) != t]
     if changed:
         import time
@@ -126,20 +102,25 @@ def widen_types(spark: SparkSession, lake: str, batch_types: dict[str, str]) ->
     return merged
 
 
-def lake_schema(spark: SparkSession, lake: str) -> T.StructType:
-    """Schema of the lake: declared columns, logged undeclared columns, bookkeeping columns."""
+def numeric(types: dict[str, str]) -> dict[str, str]:
+    """The undeclared columns stored as numbers; text is read from the cells kept as written."""
+    return {name: t for name, t in types.items() if t != "string"}
+
+
+def lake_schema(types: dict[str, str]) -> T.StructType:
+    """Schema of the stored rows: declared columns, undeclared numbers, undeclared cells as written, bookkeeping."""
     from railtrace.schema import DECLARED_COLUMNS
 
+    kinds = {"tinyint": T.ByteType(), "double": T.DoubleType()}
     fields = [T.StructField(n, t) for n, t in DECLARED_COLUMNS]
-    kinds = {"tinyint": T.ByteType(), "double": T.DoubleType(), "string": T.StringType()}
-    for name, t in sorted(read_column_types(spark, lake).items()):
-        if t in kinds:
-            fields.append(T.StructField(name, kinds[t]))
+    fields += [T.StructField(name, kinds[t]) for name, t in sorted(numeric(types).items())]
     fields += [
+        T.StructField("undeclared", T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in ("name", "column", "cell")]))),
         T.StructField("line_no", T.IntegerType()),
         T.StructField("file_id", T.LongType()),
-        T.StructField("date", T.DateType()),
+        T.StructField("batch", T.StringType()),
         T.StructField("source_file", T.StringType()),
+        T.StructField("date", T.DateType()),
     ]
     return T.StructType(fields)
 
@@ -147,14 +128,18 @@ def lake_schema(spark: SparkSession, lake: str) -> T.StructType:
 def read_lake(spark: SparkSession, lake: str, columns: list[str] | None = None) -> DataFrame:
     """The lake as one table, holding only each file's current delivery.
 
-    The schema comes from the column log, not from one file's footer, so
-    columns only some files have are read too, a column widened by a later
-    batch reads at its widest type, and partition values keep fixed types
-    (``date`` as date, ``source_file`` as string).
+    The schema comes from the column log, not from one file's footer, so columns
+    that only some files have are read too. A column widened by a later batch has
+    its widest type in all rows; one that turned to text gives every cell as written.
     """
+    from railtrace.operators.ingest import typed_undeclared
+    from railtrace.schema import DECLARED_NAMES
+
     if not _exists(spark, lake):
         raise FileNotFoundError(lake)
-    df = spark.read.schema(lake_schema(spark, lake)).parquet(lake)
-    current = current_deliveries(read_log(spark, lake)).select("file_id")
-    df = df.join(current, "file_id", "left_semi")
-    return df.select(*columns) if columns else df
+    types = read_column_types(spark, lake)
+    current = current_deliveries(read_log(spark, lake)).select("file_id", "batch")
+    rows = spark.read.schema(lake_schema(types)).parquet(lake).join(current, ["file_id", "batch"], "left_semi")
+    undeclared = [typed_undeclared(n, t) if t == "string" else F.col(f"`{n}`") for n, t in sorted(types.items())]
+    table = rows.select(*DECLARED_NAMES, *undeclared, "line_no", "file_id", "date", "source_file")
+    return table.select(*columns) if columns else table

@@ -209,19 +209,17 @@ def test_sensor_ranges_by_hand(spark):
 
 
 def test_unusual_cells_and_headers_leave_other_rows_alone(spark):
-    # made-up export lines: a quoted cell, a number with a suffix, and names that clash with the lake's
-    long = '"' + "x" * 20 + '""y"'
-    raw = ["devicetime,locoid,gpsspeed,Latitude,date,note", f"2025-03-10 00:00:00,7,12f,1.5,spring,{long}", "2025-03-10 00:01:00,7,12.5,2.5,summer,short"]
+    # made-up export lines: a very long quoted cell, a number with a suffix, and names that clash with the lake's or repeat
+    long = '"' + "x" * 20_000 + '""y"'
+    raw = ["devicetime,locoid,gpsspeed,Latitude,date,note,,a.b,a.b", f"2025-03-10 00:00:00,7,12f,1.5,spring,{long},,1,5", "2025-03-10 00:01:00,7,12.5,2.5,summer,short,,,0"]
     lines = spark.createDataFrame([(1, n + 1, bytearray(line.encode())) for n, line in enumerate(raw)], "file_id int, line_no long, raw binary")
-    decoded = ingest.decode_lines(lines)
     files = spark.createDataFrame([(1, "a.csv")], "file_id int, file_name string")
-    heads = ingest.header_table(decoded)
-    bound = ingest.bind_rows(decoded, heads, files)
-    names = {ingest.stored_name(r.column_name): r.storage_type for r in ingest.storage_types(ingest.undeclared_cells(decoded, heads)).collect()}
-    assert names == {"Latitude_undeclared": "double", "date_undeclared": "string", "note": "string"}
+    bound = ingest.bind_rows(ingest.decode_lines(lines), files).cache()
+    names = {r.column_name: r.storage_type for r in ingest.storage_types(bound).collect()}
+    assert names == {"latitude_undeclared": "double", "date_undeclared": "string", "note": "string", "unnamed": "tinyint", "a.b": "double"}
     rows = ingest.lake_rows(bound, names).orderBy("line_no").collect()
-    assert [(r.gpsspeed, r.Latitude_undeclared, r.date_undeclared, len(r.note)) for r in rows] == [(None, 1.5, "spring", 22), (12.5, 2.5, "summer", 5)]
-    assert [r.bad_cells for r in bound.orderBy("line_no").collect()] == [1, 0]
+    assert [(r.gpsspeed, r.latitude_undeclared, r.date_undeclared, len(r.note), r["a.b"]) for r in rows] == [(None, 1.5, "spring", 20_002, 1.0), (12.5, 2.5, "summer", 5, 0.0)]
+    assert [r.bad_cells for r in bound.orderBy("line_no").collect()] == [0, 1, 0]
 
 
 def test_very_long_quoted_cell_is_split(spark):

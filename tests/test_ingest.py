@@ -189,3 +189,76 @@ def test_later_batch_widens_an_undeclared_column(spark):
     assert dict(back.dtypes)["xpantoup"] == "double" and dict(back.dtypes)["xnote"] == "string"
     vals = sorted((r.source_file, r.line_no, r.xpantoup, r.xnote) for r in back.collect())
     assert vals == [("EXP_7_a", 2, 1.0, "ok"), ("EXP_7_a", 3, 0.0, "ok"), ("EXP_7_b", 2, 2.0, "fine")]
+
+
+def made_up_exports(spark, *exports):
+    """Delivery and line tables for exports made up for a test: ``(file name, hour of delivery, lines)`` each."""
+    import datetime as dt
+
+    files = [(i, name, 7, dt.datetime(2025, 3, 12, hour), 1, len(rows), "x") for i, (name, hour, rows) in enumerate(exports, 1)]
+    lines = [(i, n, bytearray(row.encode())) for i, (_, _, rows) in enumerate(exports, 1) for n, row in enumerate(rows, 1)]
+    return (
+        spark.createDataFrame(files, "file_id bigint, file_name string, locoid int, delivered_at timestamp_ntz, byte_size bigint, line_count int, checksum string"),
+        spark.createDataFrame(lines, "file_id bigint, line_no int, raw binary"),
+    )
+
+
+def test_column_that_turns_to_text_reads_alike_after_one_run_or_two(spark):
+    from railtrace.session import run_dir
+    from railtrace.sources import lake as lk
+
+    files, lines = made_up_exports(
+        spark,
+        ("a.csv", 1, ["devicetime,locoid,xmode", "2025-03-10 08:00:00,7,1.0", "2025-03-10 08:00:05,7,0"]),
+        ("b.csv", 2, ["devicetime,locoid,xmode", "2025-03-10 09:00:00,7,eco"]),
+    )
+    once, twice = run_dir(spark, "text_once"), run_dir(spark, "text_twice")
+    jobs.ingest_deliveries(spark, files, lines, once)
+    jobs.ingest_deliveries(spark, files.where("file_id = 1"), lines, twice)
+    jobs.ingest_deliveries(spark, files, lines, twice)
+    one, two = lk.read_lake(spark, once), lk.read_lake(spark, twice)
+    assert one.schema == two.schema
+    assert sorted(map(str, one.collect())) == sorted(map(str, two.collect()))
+    assert sorted(r.xmode for r in two.collect()) == ["0", "1.0", "eco"]
+
+
+def test_failed_run_hides_nothing_and_every_delivery_is_audited_once(spark, monkeypatch):
+    from railtrace.session import run_dir
+    from railtrace.sources import lake as lk
+
+    head = "devicetime,locoid,gpsspeed"
+    files, lines = made_up_exports(
+        spark,
+        ("a.csv", 1, [head, "2025-03-10 08:00:00,7,1"]),
+        ("a.csv", 2, [head, "2025-03-10 08:00:00,7,2", "2025-03-10 08:00:05,7,--"]),
+        ("a.csv", 3, [head, "2025-03-10 08:00:00,7,3"]),
+        ("b.csv", 3, [head]),
+    )
+    lake = run_dir(spark, "failed_run")
+    speeds = lambda: sorted(r.gpsspeed for r in lk.read_lake(spark, lake).collect())
+    jobs.ingest_deliveries(spark, files.where("file_id = 1"), lines, lake)
+
+    def fail(*_):
+        raise RuntimeError("stopped before the log was written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(lk, "append_log", fail)
+        with pytest.raises(RuntimeError):
+            jobs.ingest_deliveries(spark, files, lines, lake)
+    assert speeds() == [1]
+    jobs.ingest_deliveries(spark, files, lines, lake)
+    assert speeds() == [3]
+    audit = sorted((r.file_id, r.data_lines, r.rows_written, r.bad_cells, r.superseded) for r in jobs.delivery_audit(spark, lake).collect())
+    assert audit == [(1, 1, 1, 0, True), (2, 2, 2, 1, True), (3, 1, 1, 0, False), (4, 0, 0, 0, False)]
+
+
+def test_flag_profile_lists_every_undeclared_column(spark, tmp_path):
+    files, lines = made_up_exports(
+        spark,
+        ("a.csv", 1, ["devicetime,x,y,z", "2025-03-10 08:00:00,1.0,1d,NA", "2025-03-10 08:00:05,0.00,0,"]),
+        ("b.csv", 1, ["devicetime,x"]),
+    )
+    files.write.parquet(f"{tmp_path}/export_files.parquet")
+    lines.write.parquet(f"{tmp_path}/csv_lines.parquet")
+    got = {tuple(r) for r in jobs.flag_column_profile(spark, str(tmp_path)).collect()}
+    assert got == {("a.csv", "x", 2, True), ("a.csv", "y", 2, False), ("a.csv", "z", 0, True), ("b.csv", "x", 0, True)}
