@@ -7,16 +7,14 @@ and unknown ids change nothing) and a score threshold.
 Instead of filtering the scored table once per request, the scored table is
 first rolled up into one row per locomotive and day holding additive
 measures (row counts, sums, per-score counts, NULL counts, latest readings).
-Requests are expanded to the data dates their range covers, by a join with
-the table of distinct data dates, which the fixed time span of the fleet keeps
-small, so it is broadcast. The expanded requests then meet the daily roll-up
-in an equi-join on ``date`` and the locomotive filter applies. Every request
-result is an aggregate of its cells, so the work per request is bounded by
-locomotives times days in its selection, not by buckets.
-
-Bucket-level answers (a time series, the twenty top buckets) use the same
-cells: top candidates are pre-ranked per cell, and a time series is an
-equi-join on the focus locomotive.
+Sessions repeat the same selection, so each distinct selection is computed once
+and its result handed to the requests that made it. A selection that names
+locomotives meets the daily roll-up on the locomotive; one for all locomotives meets
+it on the date range, of which a calendar offers few.
+
+Bucket-level answers (a time series, the twenty top buckets) work alike: top
+candidates are pre-ranked per locomotive and day, and a time series is an equi-join
+on the focus locomotive.
 """
 
 from __future__ import annotations
@@ -33,13 +31,15 @@ LATEST_COLUMNS = ("avg_lat", "avg_lon", "temp_motor1_1_mean", "avg_speed")
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
-    """Requests with ``has_dates``, a clean id list ``ids`` and ``all_locos``."""
-    ids = F.array_distinct(F.filter(F.col("locoids"), lambda x: x.isNotNull()))
+    """Requests with a date range that is set at both ends or not at all, a clean id list ``ids``
+    (empty for all locomotives), and ``selection``, which is equal for requests that select the same."""
+    both = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    ids = F.array_sort(F.array_distinct(F.filter(F.col("locoids"), lambda x: x.isNotNull())))
     return requests.select(
-        "request_id", "page", "threshold", "focus_locoid", "start_date", "end_date",
-        (F.col("start_date").isNotNull() & F.col("end_date").isNotNull()).alias("has_dates"),
+        "request_id", "page", "threshold", "focus_locoid",
+        *[F.when(both, F.col(c)).alias(c) for c in ("start_date", "end_date")],
         F.coalesce(ids, F.array().cast("array<int>")).alias("ids"),
-    ).withColumn("all_locos", F.size("ids") == 0)
+    ).withColumn("selection", F.concat_ws("|", "start_date", "end_date", F.array_join("ids", ",")))
 
 
 def daily_cells(scored: DataFrame) -> DataFrame:
@@ -68,122 +68,103 @@ def daily_cells(scored: DataFrame) -> DataFrame:
     )
 
 
-def request_days(requests: DataFrame, cells: DataFrame) -> DataFrame:
-    """``(request columns, date)`` for every data date inside each request's range.
+def in_range() -> Column:
+    """Whether ``date`` lies in the range of a request; without a range every date does."""
+    return F.col("start_date").isNull() | F.col("date").between(F.col("start_date"), F.col("end_date"))
+
+
+def selected(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``locoid`` and ``date``) of each distinct ``selection`` among the requests."""
+    distinct = requests.select("selection", "start_date", "end_date", "ids").dropDuplicates(["selection"])
+    named = distinct.where(F.size("ids") > 0).withColumn("locoid", F.explode("ids")).join(rows, "locoid").where(in_range())
+    every = distinct.where(F.size("ids") == 0).join(rows, in_range())
+    columns = ["selection", *rows.columns]
+    return named.select(columns).unionByName(every.select(columns))
 
-    The right side is the distinct dates of the data, bounded by the time span.
-    """
-    dates = cells.select("date").distinct()
-    in_range = ~F.col("has_dates") | F.col("date").between(F.col("start_date"), F.col("end_date"))
-    return requests.join(F.broadcast(dates), in_range, "inner")
 
+def for_requests(requests: DataFrame, results: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Hand the results of each selection to its requests, which keep ``request_id`` and ``columns``."""
+    return requests.select("request_id", "selection", *columns).join(results, "selection", how).drop("selection")
 
-def selected_cells(requests: DataFrame, cells: DataFrame, by_ids: bool = True) -> DataFrame:
-    """Daily cells inside each request's date range (and locomotive list, when ``by_ids``)."""
-    joined = request_days(requests, cells).join(cells, "date")
-    if by_ids:
-        joined = joined.where(F.col("all_locos") | F.array_contains(F.col("ids"), F.col("locoid")))
-    return joined
+
+SCORE_COUNTS = [f"score_{s}" for s in range(MAX_SCORE + 1)]
 
 
 def _at_least(threshold: Column) -> Column:
-    """Rows of a cell with a score at or above ``threshold``."""
-    return sum(
-        (F.when(threshold <= s, F.col(f"score_{s}")).otherwise(F.lit(0)) for s in range(MAX_SCORE + 1)),
-        F.lit(0),
-    )
+    """Rows with a score at or above ``threshold``, from the counts per score."""
+    return sum((F.when(threshold <= s, F.col(c)).otherwise(0) for s, c in enumerate(SCORE_COUNTS)), F.lit(0))
+
+
+def _count(c: Column | str) -> Column:
+    return F.coalesce(c, F.lit(0)).cast("bigint")
 
 
 def overview_kpis(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per request: locomotives, anomalies at its threshold and share, faults, mean temperature."""
-    sel = selected_cells(requests, cells)
-    per = sel.groupBy("request_id").agg(
+    per = selected(requests, cells).groupBy("selection").agg(
         F.count_distinct("locoid").alias("locomotives"),
-        F.sum(_at_least(F.col("threshold"))).cast("bigint").alias("anomaly_count"),
+        *[F.sum(c).alias(c) for c in SCORE_COUNTS],
         F.sum("rows").alias("_rows"),
         F.sum("faults").cast("bigint").alias("total_faults"),
         F.try_divide(F.sum("temp_sum"), F.sum("temp_n").cast("double")).alias("avg_temp"),
     )
-    return requests.select("request_id").join(per, "request_id", "left").select(
+    anomalies = _count(_at_least(F.col("threshold")))
+    return for_requests(requests, per, "threshold", how="left").select(
         "request_id",
-        F.coalesce("locomotives", F.lit(0)).cast("bigint").alias("locomotives"),
-        F.coalesce("anomaly_count", F.lit(0)).cast("bigint").alias("anomaly_count"),
-        F.try_divide(F.col("anomaly_count") * 100.0, F.col("_rows").cast("double")).alias("anomaly_pct"),
+        _count("locomotives").alias("locomotives"),
+        anomalies.alias("anomaly_count"),
+        F.try_divide(anomalies * 100.0, F.col("_rows").cast("double")).alias("anomaly_pct"),
         "total_faults", "avg_temp",
     )
 
 
 def daily_anomaly_rate(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Per request and date with buckets: stored anomalies, buckets and rate."""
-    return (
-        selected_cells(requests, cells)
-        .groupBy("request_id", "date")
-        .agg(F.sum("anomalies").cast("bigint").alias("anomalies"), F.sum("rows").cast("bigint").alias("rows"))
-        .withColumn("anomaly_rate", F.col("anomalies") * 100.0 / F.col("rows"))
+    per = selected(requests, cells).groupBy("selection", "date").agg(
+        F.sum("anomalies").cast("bigint").alias("anomalies"), F.sum("rows").cast("bigint").alias("rows")
     )
+    return for_requests(requests, per.withColumn("anomaly_rate", F.col("anomalies") * 100.0 / F.col("rows")))
 
 
 def top_locomotives(requests: DataFrame, cells: DataFrame, n: int = 10) -> DataFrame:
     """Per request the ``n`` locomotives with most stored anomalies, ties by id, ranked."""
-    per = selected_cells(requests, cells).groupBy("request_id", "locoid").agg(
-        F.sum("anomalies").cast("bigint").alias("anomalies")
-    )
-    w = Window.partitionBy("request_id").orderBy(F.desc("anomalies"), "locoid")
-    return per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
-        "request_id", "locoid", "anomalies", F.col("rank").cast("int")
-    )
+    per = selected(requests, cells).groupBy("selection", "locoid").agg(F.sum("anomalies").cast("bigint").alias("anomalies"))
+    w = Window.partitionBy("selection").orderBy(F.desc("anomalies"), "locoid")
+    return for_requests(requests, per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n))
 
 
 def filter_domain(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Per request: data date bounds, locomotives in its dates, highest score in its selection."""
     bounds = cells.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
-    sel = selected_cells(requests, cells, by_ids=False)
-    in_ids = F.col("all_locos") | F.array_contains(F.col("ids"), F.col("locoid"))
-    per = sel.groupBy("request_id").agg(
-        F.count_distinct("locoid").alias("locomotives"),
-        F.max(F.when(in_ids, F.col("max_score"))).alias("max_score"),
-    )
-    # the one-row bounds travel to every request on a constant key
+    highest = selected(requests, cells).groupBy("selection").agg(F.max("max_score").cast("int").alias("max_score"))
+    requests = requests.withColumn("period", F.concat_ws("|", "start_date", "end_date"))
+    dates_only = requests.withColumns({"ids": F.array().cast("array<int>"), "selection": F.col("period")})
+    present = selected(dates_only, cells).groupBy(F.col("selection").alias("period")).agg(F.count_distinct("locoid").alias("locomotives"))
+    # the bounds are one row
     return (
-        requests.select("request_id", F.lit(1).alias("_one"))
-        .join(per, "request_id", "left")
-        .join(F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one", "left")
-        .select(
-            "request_id", "min_date", "max_date",
-            F.coalesce("locomotives", F.lit(0)).cast("bigint").alias("locomotives"),
-            F.col("max_score").cast("int").alias("max_score"),
-        )
+        for_requests(requests, highest, "period", how="left")
+        .join(present, "period", "left")
+        .join(F.broadcast(bounds))
+        .select("request_id", "min_date", "max_date", _count("locomotives").alias("locomotives"), "max_score")
     )
 
 
 def missing_by_sensor(requests: DataFrame, cells: DataFrame, cols=KEY_SENSORS) -> DataFrame:
     """Four rows per request: percent of its buckets missing each key sensor, NULL without buckets."""
-    per = selected_cells(requests, cells).groupBy("request_id").agg(
-        F.sum("rows").alias("_rows"), *[F.sum(f"null_{c}").alias(f"_n{i}") for i, c in enumerate(cols)]
+    per = selected(requests, cells).groupBy("selection").agg(
+        F.sum("rows").cast("double").alias("_rows"), *[F.sum(f"null_{c}").alias(f"null_{c}") for c in cols]
     )
-    full = requests.select("request_id").join(per, "request_id", "left")
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("sensor"),
-                F.try_divide(F.col(f"_n{i}") * 100.0, F.col("_rows").cast("double")).alias("missing_pct"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return full.select("request_id", F.inline(entries))
+    shares = [F.struct(F.lit(c).alias("sensor"), F.try_divide(F.col(f"null_{c}") * 100.0, F.col("_rows")).alias("missing_pct")) for c in cols]
+    return for_requests(requests, per, how="left").select("request_id", F.inline(F.array(*shares)))
 
 
 def data_quality(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Per request and selected locomotive: mean samples per bucket and GPS availability percent."""
-    return (
-        selected_cells(requests, cells)
-        .groupBy("request_id", "locoid")
-        .agg(
-            (F.sum("sample_sum") / F.sum("rows")).alias("avg_samples_per_min"),
-            (F.sum("gps_sum") * 100.0 / F.sum("gps_n")).alias("gps_availability_pct"),
-        )
+    per = selected(requests, cells).groupBy("selection", "locoid").agg(
+        (F.sum("sample_sum") / F.sum("rows")).alias("avg_samples_per_min"),
+        (F.sum("gps_sum") * 100.0 / F.sum("gps_n")).alias("gps_availability_pct"),
     )
+    return for_requests(requests, per)
 
 
 def latest_positions(requests: DataFrame, cells: DataFrame) -> DataFrame:
@@ -193,8 +174,20 @@ def latest_positions(requests: DataFrame, cells: DataFrame) -> DataFrame:
         F.max_by("last_score", "last_ts").alias("anomaly_score"),
         F.max_by("last_is_anomaly", "last_ts").alias("is_anomaly"),
     ] + [F.max_by(f"{c}__v", f"{c}__ts").alias(c) for c in LATEST_COLUMNS]
-    per = selected_cells(requests, cells).groupBy("request_id", "locoid").agg(*aggs)
-    return finish_latest(per, ["request_id", "locoid"])
+    per = selected(requests, cells).groupBy("selection", "locoid").agg(*aggs)
+    return for_requests(requests, finish_latest(per, ["selection", "locoid"]))
+
+
+def selection_size(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per request: buckets in its selection, those at its threshold, locomotives and the highest score."""
+    per = selected(requests, cells).groupBy("selection").agg(
+        F.sum("rows").alias("buckets"), *[F.sum(c).alias(c) for c in SCORE_COUNTS],
+        F.count_distinct("locoid").alias("locomotives"), F.max("max_score").cast("int").alias("max_score"),
+    )
+    return for_requests(requests, per, "threshold", how="left").select(
+        "request_id", _count("buckets").alias("buckets"), _count(_at_least(F.col("threshold"))).alias("flagged_buckets"),
+        _count("locomotives").alias("locomotives"), "max_score",
+    )
 
 
 def top_candidates(scored: DataFrame, n: int = 20) -> DataFrame:
@@ -213,18 +206,18 @@ def top_candidates(scored: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def top_anomalies(requests: DataFrame, cells: DataFrame, candidates: DataFrame, n: int = 20) -> DataFrame:
+def top_anomalies(requests: DataFrame, candidates: DataFrame, n: int = 20) -> DataFrame:
     """Per request its ``n`` highest-scoring buckets at or above its threshold, ranked."""
-    sel = selected_cells(requests, cells).select("request_id", "threshold", "locoid", "date")
-    rows = sel.join(candidates, ["locoid", "date"]).where(F.col("anomaly_score") >= F.col("threshold"))
     order = [F.desc("anomaly_score"), F.col("locoid"), F.col("ts")]
-    # two levels: the best n of each request and day, then the best n of each request,
+    # two levels: the best n of each selection and day, then the best n of each selection,
     # so no window partition holds more than n rows per locomotive or per day
-    per_day = Window.partitionBy("request_id", "date").orderBy(*order)
-    rows = rows.withColumn("_r", F.row_number().over(per_day)).where(F.col("_r") <= n).drop("_r")
-    w = Window.partitionBy("request_id").orderBy(*order)
-    return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
-        "request_id", F.col("rank").cast("int"), "ts", "locoid", "anomaly_score", "anomaly_types",
+    per_day = Window.partitionBy("selection", "date").orderBy(*order)
+    rows = selected(requests, candidates).withColumn("_r", F.row_number().over(per_day)).where(F.col("_r") <= n)
+    rank = F.row_number().over(Window.partitionBy("selection").orderBy(*order)).cast("int")
+    best = rows.withColumn("rank", rank).where(F.col("rank") <= n)
+    # a threshold keeps the first of these, so ranks stay
+    return for_requests(requests, best, "threshold").where(F.col("anomaly_score") >= F.col("threshold")).select(
+        "request_id", "rank", "ts", "locoid", "anomaly_score", "anomaly_types",
         "temp_motor1_1_mean", "current_u_mean", "pressure_tr1_mean",
     )
 
@@ -234,9 +227,8 @@ def sensor_series(requests: DataFrame, scored: DataFrame) -> DataFrame:
     s = with_date(scored).select(
         "locoid", "date", "ts", "anomaly_score", "temp_motor1_1_mean", "current_u_mean", "pressure_tr1_mean"
     )
-    r = requests.select("request_id", "threshold", "has_dates", "start_date", "end_date", F.col("focus_locoid").alias("locoid"))
-    in_range = ~F.col("has_dates") | F.col("date").between(F.col("start_date"), F.col("end_date"))
-    return r.join(s, "locoid").where(in_range).select(
+    r = requests.select("request_id", "threshold", "start_date", "end_date", F.col("focus_locoid").alias("locoid"))
+    return r.join(s, "locoid").where(in_range()).select(
         "request_id", "ts", "temp_motor1_1_mean", "current_u_mean", "pressure_tr1_mean",
         (F.col("anomaly_score") >= F.col("threshold")).alias("flagged"),
     )

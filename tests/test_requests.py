@@ -83,7 +83,7 @@ def test_filter_domain(setup):
 def test_top_anomalies(setup):
     scored, reqs, cells, pdf, raw = setup
     page = reqs.where("page = 'anomaly_details'")
-    got = rq.top_anomalies(page, cells, rq.top_candidates(scored)).toPandas()
+    got = rq.top_anomalies(page, rq.top_candidates(scored)).toPandas()
     for req in raw[raw["page"] == "anomaly_details"].itertuples():
         rows = _select(pdf, req)
         rows = rows[rows["anomaly_score"] >= req.threshold].sort_values(
@@ -93,6 +93,22 @@ def test_top_anomalies(setup):
         assert list(g["rank"]) == list(range(1, len(rows) + 1))
 
 
+def test_selection_size(setup):
+    _, reqs, cells, pdf, raw = setup
+    got = {r.request_id: r for r in rq.selection_size(reqs, cells).collect()}
+    assert len(got) == len(raw)
+    for req in raw.itertuples():
+        rows, g = _select(pdf, req), got[req.request_id]
+        assert (g.buckets, g.flagged_buckets) == (len(rows), int((rows["anomaly_score"] >= req.threshold).sum()))
+        assert g.locomotives == rows["locoid"].nunique()
+
+
+def test_equal_selections_are_computed_once(setup):
+    _, reqs, cells, _, _ = setup
+    again = reqs.unionByName(reqs.withColumn("request_id", -1 - reqs.request_id))
+    assert rq.selected(again, cells).count() == rq.selected(reqs, cells).count()
+
+
 def test_latest_positions(setup):
     _, reqs, cells, pdf, raw = setup
     got = rq.latest_positions(reqs.where("page = 'fleet_map'"), cells).toPandas()
