@@ -18,10 +18,12 @@ partitioning and reruns cannot change a score.
 from __future__ import annotations
 
 import math
+import sys
 import zlib
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,21 +123,30 @@ def mean_path_lengths(x: np.ndarray, forest, trees: int) -> np.ndarray:
     return lengths.reshape(trees, n).mean(axis=0)
 
 
-def isolation_scores(x: np.ndarray, trees: int, sample_size: int, rng: np.random.Generator) -> np.ndarray:
-    """Anomaly score in (0, 1] of each row of ``x``; higher is more isolated."""
-    n = x.shape[0]
-    if n == 0:
-        return np.zeros(0)
-    m = min(sample_size, n)
+def fit_forest(x: np.ndarray, trees: int, sample_size: int, rng: np.random.Generator) -> tuple[tuple[np.ndarray, ...], int]:
+    """A forest grown on the rows of ``x``, and how many rows each tree drew."""
+    m = min(sample_size, len(x))
     max_depth = int(math.ceil(math.log2(m))) if m > 1 else 0
-    samples = np.stack([rng.choice(n, size=m, replace=False) for _ in range(trees)])
-    forest = grow_forest(x, samples, max_depth, rng)
+    samples = np.stack([rng.choice(len(x), size=m, replace=False) for _ in range(trees)])
+    return grow_forest(x, samples, max_depth, rng), m
+
+
+def score_rows(x: np.ndarray, forest: tuple[np.ndarray, ...], trees: int, drawn: int) -> np.ndarray:
+    """Anomaly score in (0, 1] of each row of ``x`` under a forest whose trees drew ``drawn`` rows."""
+    norm = average_path_length(np.array([drawn], dtype=float))[0]
+    if norm <= 0 or not len(x):
+        return np.ones(len(x))
     # in slices, as each row is followed through all trees at once
-    paths = np.concatenate([mean_path_lengths(x[at : at + SLICE_ROWS], forest, trees) for at in range(0, n, SLICE_ROWS)])
-    norm = average_path_length(np.array([m], dtype=float))[0]
-    if norm <= 0:
-        return np.ones(n)
-    return np.power(2.0, -paths / norm)
+    paths = [mean_path_lengths(x[at : at + SLICE_ROWS], forest, trees) for at in range(0, len(x), SLICE_ROWS)]
+    return np.power(2.0, -np.concatenate(paths) / norm)
+
+
+def isolation_scores(x: np.ndarray, trees: int, sample_size: int, rng: np.random.Generator) -> np.ndarray:
+    """Anomaly score in (0, 1] of each row of ``x``, higher where more isolated, under a forest grown on them."""
+    if not len(x):
+        return np.zeros(0)
+    forest, drawn = fit_forest(x, trees, sample_size, rng)
+    return score_rows(x, forest, trees, drawn)
 
 
 def eligible_buckets(features: DataFrame, key: str = "locoid", cfg: ForestConfig = ForestConfig()) -> DataFrame:
@@ -186,6 +197,11 @@ def _fit_and_score_group(key: str, columns: list[str], seed: int, trees: int, sa
     return run
 
 
+def _ship_code() -> None:
+    """Send this module's code with its functions, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def forest_scores(standardized: DataFrame, key: str = "locoid", cfg: ForestConfig = ForestConfig()) -> DataFrame:
     """Fit one forest per locomotive on its standardised rows; score and flag them.
 
@@ -195,14 +211,63 @@ def forest_scores(standardized: DataFrame, key: str = "locoid", cfg: ForestConfi
     of minutes). ``anomaly_ml`` is 1 where the score lies strictly above the
     locomotive's ``1 - contamination`` quantile.
     """
-    import sys
-
-    from pyspark import cloudpickle
-
-    # Ship this module's code with the functions so executors need no install.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    _ship_code()
     columns = [f"z_{f}" for f in cfg.features]
     rows = standardized.select(key, "ts", *columns)
     fit_and_score = _fit_and_score_group(key, columns, cfg.seed, cfg.trees, cfg.sample_size, cfg.contamination)
     key_type = rows.schema[key].dataType.simpleString()
     return rows.groupBy(key).applyInPandas(fit_and_score, schema=f"{key} {key_type}, ts timestamp_ntz, score double, anomaly_ml int")
+
+
+LEARNED = "fill array<double>, mean array<double>, deviation array<double>, nodes array<array<double>>, drawn int, cut double"
+
+
+def _scaled(x: np.ndarray, fill: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> np.ndarray:
+    """Rows with gaps filled, as deviations from the mean; 0 for a feature that never varied."""
+    varies = deviation > 0
+    return np.where(varies, (np.where(np.isnan(x), fill, x) - mean) / np.where(varies, deviation, 1.0), 0.0)
+
+
+def learn_forests(history: DataFrame, key: str = "locoid", cfg: ForestConfig = ForestConfig()) -> DataFrame:
+    """What each locomotive's moving buckets teach: fill values, scaling, a forest and its score limit.
+
+    One row per locomotive with enough moving buckets; ``nodes`` holds the forest's node arrays.
+    """
+    _ship_code()
+    features, seed, trees, sample_size, share = list(cfg.features), cfg.seed, cfg.trees, cfg.sample_size, cfg.contamination
+
+    def learn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="stable")
+        raw = pdf[features].astype("float64")
+        fill = raw.median().fillna(0.0).to_numpy()
+        filled = np.where(raw.isna(), fill, raw)
+        mean, deviation = filled.mean(axis=0), filled.std(axis=0)
+        x = _scaled(filled, fill, mean, deviation)
+        forest, drawn = fit_forest(x, trees, sample_size, np.random.default_rng([seed, zlib.crc32(str(pdf[key].iloc[0]).encode())]))
+        cut = np.percentile(score_rows(x, forest, trees, drawn), 100.0 * (1.0 - share))
+        learned = {"fill": [fill], "mean": [mean], "deviation": [deviation], "nodes": [[part.astype(float) for part in forest]], "drawn": [drawn], "cut": [cut]}
+        return pd.DataFrame({key: pdf[key].iloc[:1].to_numpy(), **learned})
+
+    rows = eligible_buckets(history, key, cfg).select(key, "ts", *features)
+    return rows.groupBy(key).applyInPandas(learn, f"{key} {rows.schema[key].dataType.simpleString()}, {LEARNED}")
+
+
+def flag_with_learned(buckets: DataFrame, learned: DataFrame, keep: list[str], key: str = "locoid", cfg: ForestConfig = ForestConfig()) -> DataFrame:
+    """``key``, ``keep`` and ``anomaly_ml``: moving buckets that their locomotive's learned forest scores above its limit."""
+    _ship_code()
+    features, trees, moving_share = list(cfg.features), cfg.trees, cfg.moving_share
+
+    def flag(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        out = rows[[key, *keep]].assign(anomaly_ml=np.int32(0))
+        moving = (rows["pct_moving"].astype("float64") > moving_share).to_numpy()
+        if len(known) and moving.any():
+            row = known.iloc[0]
+            x = _scaled(rows.loc[moving, features].to_numpy(float, na_value=np.nan), row["fill"], row["mean"], row["deviation"])
+            feature, limit, left, right, size, depth = row["nodes"]
+            forest = feature.astype(int), limit, left.astype(int), right.astype(int), size, depth
+            out.loc[moving, "anomaly_ml"] = (score_rows(x, forest, trees, row["drawn"]) > row["cut"]).astype("int32")
+        return out
+
+    sent = buckets.select(key, *keep, "pct_moving", *features)
+    kinds = ", ".join(f"{c} {sent.schema[c].dataType.simpleString()}" for c in (key, *keep))
+    return sent.groupBy(key).cogroup(learned.groupBy(key)).applyInPandas(flag, f"{kinds}, anomaly_ml int")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railtrace.config import DEFAULT_DETECTION, DEFAULT_FEATURES, FeatureConfig
 from railtrace.operators import features as feat
-from railtrace.operators import forest, reports, robust, rules, scoring
+from railtrace.operators import forest, history, reports, robust, rules, scoring
 from railtrace.schema import SCORED_NAMES
 from railtrace.session import run_dir
 from railtrace.sources.telemetry import clean_gps, clean_samples, nan_as_null, read_samples
@@ -219,6 +219,17 @@ def scored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(store_scores(spark, data_dir)).select(*SCORED_NAMES)
 
 
+def score_against_history(spark: SparkSession, data_dir: str, cut: str = "2025-03-17 00:00:00") -> DataFrame:
+    """Learn each locomotive's normal behaviour from the buckets before ``cut``, store it, and score the later ones by it."""
+    features, folder, start = stored_features(spark, data_dir), run_dir(spark, "learned"), F.lit(cut).cast("timestamp_ntz")
+    past = features.where(F.col("ts") < start)
+    write_table(history.learn_levels(past), f"{folder}/levels")
+    write_table(forest.learn_forests(past), f"{folder}/forests")
+    # a new bucket's changes count from the one before it, which may lie in the past
+    new = rules.apply_rules(rules.add_speed_change(features)).where(F.col("ts") >= start)
+    return history.score_new(new, spark.read.parquet(f"{folder}/levels"), spark.read.parquet(f"{folder}/forests"))
+
+
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of a detection run: rows, anomalies, rows per layer and MAD firings."""
     return scoring.anomaly_summary(scored_table(spark, data_dir))
