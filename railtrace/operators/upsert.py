@@ -16,12 +16,15 @@ back does not change.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtrace.config import DEFAULT_FEATURES, FeatureConfig
 from railtrace.operators import features as feat
 from railtrace.schema import FEATURE_NAMES
+from railtrace.session import run_dir
 from railtrace.sources.telemetry import clean_samples
 
 VERSION = "version"
@@ -43,15 +46,18 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def current(spark: SparkSession, path: str) -> DataFrame:
-    """The stored feature table: newest version of each ``(locoid, ts)``."""
+def current(spark: SparkSession, path: str, dates: list[date] | None = None) -> DataFrame:
+    """The stored feature table, or only its ``dates``: newest version of each ``(locoid, ts)``."""
     w = Window.partitionBy("locoid", "ts").orderBy(F.desc(VERSION))
-    return (
-        read_versions(spark, path)
-        .withColumn("_r", F.row_number().over(w))
-        .where("_r = 1")
-        .select(*FEATURE_NAMES)
-    )
+    versions = read_versions(spark, path)
+    if dates is not None:
+        versions = versions.where(F.col("date").isin(dates))
+    return versions.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*FEATURE_NAMES)
+
+
+def compact(spark: SparkSession, path: str, into: str) -> None:
+    """Write the newest version of every bucket to the new folder ``into``, which then takes the merges."""
+    write_version(current(spark, path), into, 0, "errorifexists")
 
 
 def merge_samples(spark: SparkSession, path: str, all_samples: DataFrame, new_samples: DataFrame,
@@ -59,36 +65,30 @@ def merge_samples(spark: SparkSession, path: str, all_samples: DataFrame, new_sa
     """Merge ``new_samples`` into the stored table at ``path``; returns the version written.
 
     ``all_samples`` is every sample received so far, the new ones included; it
-    supplies the old samples of reopened buckets.
+    supplies the old samples of reopened buckets. Of the stored table, only keys and
+    temperatures are read to find the changed rates, and whole rows only from the
+    dates that hold one.
     """
     version = int(read_versions(spark, path).agg(F.max(VERSION)).first()[0]) + 1
     bucket = feat.bucket_start("devicetime", cfg.bucket)
-    touched = (
-        clean_samples(new_samples).where(F.col("devicetime").isNotNull())
-        .select("locoid", bucket.alias("ts")).distinct()
-    )
-    timed = clean_samples(all_samples).where(F.col("devicetime").isNotNull()).withColumn("_ts", bucket)
-    reopened = timed.join(touched.withColumnRenamed("ts", "_ts"), ["locoid", "_ts"], "left_semi").drop("_ts")
-    rebuilt = feat.bucket_aggregate(reopened, cfg=cfg)
-
-    stored = current(spark, path)
-    locos = touched.select("locoid").distinct()
-    # buckets of the touched locomotives after the merge, with the rebuilt ones in place
-    before = stored.join(locos, "locoid", "left_semi").join(rebuilt.select("locoid", "ts"), ["locoid", "ts"], "left_anti")
-    merged = before.drop("energy_efficiency", "temp_motor1_1_rate").unionByName(rebuilt)
-    derived = feat.add_derived(merged, cfg).select(*FEATURE_NAMES)
-
-    w = Window.partitionBy("locoid").orderBy("ts")
-    flagged = derived.join(rebuilt.select("locoid", "ts", F.lit(True).alias("_touched")), ["locoid", "ts"], "left")
-    flagged = flagged.withColumn("_after_touched", F.coalesce(F.lag("_touched").over(w), F.lit(False)))
-    old_rate = stored.select("locoid", "ts", F.col("temp_motor1_1_rate").alias("_old_rate"))
-    changed = (
-        flagged.join(old_rate, ["locoid", "ts"], "left")
-        .where(
-            F.col("_touched").isNotNull()
-            | (F.col("_after_touched") & ~F.col("temp_motor1_1_rate").eqNullSafe(F.col("_old_rate")))
-        )
-        .select(*FEATURE_NAMES)
-    )
-    write_version(changed, path, version)
+    timed = lambda samples: clean_samples(samples).where(F.col("devicetime").isNotNull()).withColumn("_ts", bucket)
+    touched = timed(new_samples).select("locoid", "_ts").distinct()
+    folder = run_dir(spark, "feature_table_merge")
+    feat.bucket_aggregate(timed(all_samples).join(touched, ["locoid", "_ts"], "left_semi"), cfg=cfg).write.parquet(f"{folder}/rebuilt")
+    rebuilt = spark.read.parquet(f"{folder}/rebuilt")
+
+    temperature = ["locoid", "ts", "temp_motor1_1_mean"]
+    kept = current(spark, path).select(*temperature, F.col("temp_motor1_1_rate").alias("old_rate"))
+    kept = kept.join(rebuilt.select("locoid").distinct(), "locoid", "left_semi").join(rebuilt, ["locoid", "ts"], "left_anti")
+    both = rebuilt.select(*temperature, F.lit(True).alias("is_rebuilt")).unionByName(kept.withColumn("is_rebuilt", F.lit(False)), allowMissingColumns=True)
+    rates = both.withColumn("temp_motor1_1_rate", feat.lag_diff("temp_motor1_1_mean"))
+    changed = F.col("is_rebuilt") | ~F.col("temp_motor1_1_rate").eqNullSafe(F.col("old_rate"))
+    rates.where(changed).select("locoid", "ts", "temp_motor1_1_rate", "is_rebuilt").write.parquet(f"{folder}/rates")
+    rates = spark.read.parquet(f"{folder}/rates")
+
+    followers = rates.where("NOT is_rebuilt")
+    # one value per calendar date to the driver
+    dates = [row["date"] for row in followers.select(F.to_date("ts").alias("date")).distinct().collect()]
+    whole = feat.add_derived(rebuilt, cfg).unionByName(current(spark, path, dates).join(followers, ["locoid", "ts"], "left_semi"))
+    write_version(whole.drop("temp_motor1_1_rate").join(rates, ["locoid", "ts"]), path, version)
     return version
