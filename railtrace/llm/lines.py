@@ -1,9 +1,11 @@
 """Near-duplicate lines: one occurrence of each group of similar lines stays.
 
-Lines are compared by their words. Similar lines have similar SimHash bits, so
-lines meet where they agree on a block of bits; of those that differ in few
-bits, the words are fetched and their edit similarity is checked. Only links that
-connect new lines are written, never all pairs of a group.
+Lines are compared by their words. Two similar lines share most words, so among the
+rarest words of each, a few more than may differ, they share at least one. Lines meet
+by these words, which misses no similar pair. Of those that meet, signatures tell
+most different ones apart; for the others the words are fetched and their edit
+similarity is checked. Only links that connect new lines are written, never all
+pairs of a group.
 """
 
 from __future__ import annotations
@@ -15,67 +17,143 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from railtrace.llm.components import connected_components
-from railtrace.llm.simhash import deal_by_blocks
+from railtrace.llm.simhash import cut_into_tiles
 from railtrace.llm.texts import PLAIN, Powers, mixed, plain_words, stored, text_bytes
 
-LINE = T.StructType([T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("bits", T.LongType())])
+LINE = T.StructType(
+    [T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("size", T.IntegerType())]
+    + [T.StructField("signature", T.BinaryType()), T.StructField("meets", T.ArrayType(T.LongType()))]
+)
+LINE_ARROW = to_arrow_type(LINE)
 #: As ``plain_words`` reads texts, with line ends kept.
 _LINES = PLAIN[:10] + b"\n" + PLAIN[11:]
+#: Counters of the word sketch as a power of two, and the level (about 1,000 uses) above which a word is common.
+SKETCH, COMMON = 24, 21
+#: Lines of fewer words meet by pairs of common words, longer ones by each.
+SHORT = 20
 
 
-def line_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The SimHash of each line, given its number of words and all words' hashes in order.
+def split_words(texts: list[bytes], powers: Powers) -> tuple[np.ndarray, ...]:
+    """The hash and the line number of each word of the joined texts, and the prefix powers for hashes of lines."""
+    data = np.frombuffer(b" " + b"\n".join(texts).translate(_LINES) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(data > 32))
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    up, down = powers.first(len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * up, dtype=np.uint64)])
+    return mixed((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(np.flatnonzero(data == 10), starts), up
+
+
+def slices(texts: list[bytes], at_once: int = 1 << 20) -> list[tuple[int, int]]:
+    """Ranges of texts of about ``at_once`` bytes, to be read together."""
+    cuts = np.flatnonzero(np.diff(np.cumsum([len(text) for text in texts]) // at_once, prepend=0)).tolist()
+    return [(start, end) for start, end in zip([0, *cuts], [*cuts, len(texts)]) if end > start]
 
-    Eight votes are added at a time, each in a byte of its own, which holds for runs of
-    up to 255 words; the runs of longer lines are then added up.
+
+def to_levels(counts: np.ndarray) -> np.ndarray:
+    """Counts on a logarithmic scale: 0 for none, 1 for one, 3 or more for others."""
+    return np.where(counts > 0, np.minimum(np.round(1 + 2 * np.log2(np.maximum(counts, 1))), 63), 0).astype(np.uint8)
+
+
+def add_levels(a: bytes, b: bytes) -> bytes:
+    """The levels of the summed counts."""
+    counts = np.concatenate([np.zeros(1, np.float32), np.exp2(np.arange(63, dtype=np.float32) / 2)])
+    table = to_levels(counts[:, None] + counts[None, :])
+    return table[np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)].tobytes()
+
+
+def word_levels(docs: DataFrame) -> np.ndarray:
+    """How often words occur in all texts, by the first ``SKETCH`` bits of their hashes, as levels.
+
+    Words that share a counter seem more frequent than they are, never less.
     """
-    votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").view(np.uint64)
-    runs = -(-sizes // 255)
-    run = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-    starts = np.repeat(np.cumsum(sizes) - sizes, runs) + 255 * run
-    sums = np.add.reduceat(votes, starts, axis=0).view(np.uint8)
-    totals = np.add.reduceat(sums, np.cumsum(runs) - runs, axis=0, dtype=np.int32)
-    return np.packbits(2 * totals > sizes[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers, counts = Powers(), np.zeros(1 << SKETCH, np.uint32)
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for start, end in slices(texts):
+                places, n = np.unique((split_words(texts[start:end], powers)[0] >> np.uint64(64 - SKETCH)).astype(np.uint32), return_counts=True)
+                counts[places] += n.astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array([to_levels(counts).tobytes()], pa.binary())], ["levels"])
 
-def mark_lines(texts: list[bytes], min_words: int, powers: Powers) -> tuple[np.ndarray, ...]:
-    """Text, number, key and SimHash of each line that has enough words, for many texts at once."""
-    data = np.frombuffer(b" " + b"\n".join(texts).translate(_LINES) + b" ", np.uint8)
-    edges = np.flatnonzero(np.diff(data > 32))
-    starts, ends = edges[::2] + 1, edges[1::2] + 1
-    if not len(starts):
-        return tuple(np.empty(0, np.int64) for _ in range(4))
-    line_of = np.searchsorted(np.flatnonzero(data == 10), starts)
+    found = docs.select(text_bytes("text").alias("text")).mapInArrow(count, "levels binary")
+    none = bytes(1 << SKETCH)
+    return np.frombuffer(found.rdd.map(lambda row: bytes(row[0])).treeAggregate(none, add_levels, add_levels), np.uint8)
+
+
+def meeting_words(hashes: np.ndarray, sizes: np.ndarray, levels: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Line and value of each key by which lines meet, given the lines' numbers of words and all words' hashes in order.
+
+    Similar lines share ``least`` words or more. So they share one of their rarest
+    ``size - least + 1`` words, and two of one more. Words that no other line has are
+    left out. Common words of short lines count in pairs; lines whose length is near the
+    limit meet in both ways, as similar lines may lie on either side of it.
+    """
+    least = np.ceil(min_similarity * sizes - 1e-9).astype(np.int64)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    words = hashes >> np.uint64(32)
+    level = levels[(hashes >> np.uint64(64 - SKETCH)).astype(np.int64)].astype(np.uint64)
+    ranked = np.sort(line.astype(np.uint64) << np.uint64(38) | level << np.uint64(32) | words)
+    words, level = ranked & np.uint64(0xFFFFFFFF), ranked >> np.uint64(32) & np.uint64(63)
+    spare = np.repeat(sizes - least + 1, sizes) - (np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
+    by_one = np.repeat((sizes >= min_similarity * SHORT) | (least < 2), sizes)
+    alone = np.flatnonzero((spare > 0) & (level > 1) & ((level <= COMMON) | by_one))
+    lines, values = [line[alone]], [words[alone]]
+    common = np.flatnonzero((spare >= 0) & (level > COMMON) & np.repeat(sizes < SHORT, sizes))
+    for step in range(1, SHORT):
+        a, b = common[:-step], common[step:]
+        together = line[a] == line[b]
+        if not together.any():
+            break
+        lines.append(line[a][together])
+        values.append(mixed(words[a][together] << np.uint64(32) | words[b][together]))
+    lines, values = np.concatenate(lines), np.concatenate(values)
+    order = np.argsort(lines, kind="stable")
+    return lines[order], values[order].view(np.int64)
+
+
+def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """256 bits for each line, each telling whether an odd number of its words fall there; an edit changes two at most."""
+    bits = np.zeros((len(hashes), 4), np.uint64)
+    bits[np.arange(len(hashes)), (hashes >> np.uint64(6) & np.uint64(3)).astype(np.int64)] = np.uint64(1) << (hashes & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, first, axis=0)
+
+
+def mark_lines(texts: list[bytes], levels: np.ndarray, min_words: int, min_similarity: float, powers: Powers) -> tuple[np.ndarray, pa.StructArray]:
+    """The text of each line that has enough words, and what ``LINE`` tells of it, for many texts at once."""
+    hashes, line_of, up = split_words(texts, powers)
     first = np.flatnonzero(np.diff(line_of, prepend=-1))
-    sizes = np.diff(first, append=len(starts))
+    sizes = np.diff(first, append=len(hashes))
     enough = sizes >= min_words
-    up, down = powers.first(len(data))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * up, dtype=np.uint64)])
-    hashes = mixed((sums[ends] - sums[starts]) * down[starts])
-    places = np.arange(len(hashes)) - np.repeat(first, sizes)
-    keys = mixed(np.add.reduceat(hashes * up[places], first))[enough]
-    bits = line_bits(hashes[np.repeat(enough, sizes)], sizes[enough]) if enough.any() else keys
+    hashes, numbers, sizes = hashes[np.repeat(enough, sizes)], line_of[first][enough], sizes[enough]
+    if not len(sizes):
+        return numbers, pa.array([], LINE_ARROW)
+    first = np.cumsum(sizes) - sizes
+    keys = mixed(np.add.reduceat(hashes * up[np.arange(len(hashes)) - np.repeat(first, sizes)], first))
+    lines, values = meeting_words(hashes, sizes, levels, min_similarity)
+    meets = pa.ListArray.from_arrays(pa.array(np.searchsorted(lines, np.arange(len(sizes) + 1)), pa.int32()), pa.array(values))
+    marks = signatures(hashes, first)
+    signature = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.arange(0, 32 * len(sizes) + 1, 32, dtype=np.int32)), pa.py_buffer(marks)])
     before = np.cumsum([0] + [text.count(b"\n") + 1 for text in texts])
-    numbers = line_of[first][enough]
     text_of = np.searchsorted(before, numbers, side="right") - 1
-    return text_of, numbers - before[text_of], keys.view(np.int64), bits.view(np.int64)
+    columns = [pa.array(numbers - before[text_of], pa.int32()), pa.array(keys.view(np.int64)), pa.array(sizes, pa.int32()), signature, meets]
+    return text_of, pa.StructArray.from_arrays(columns, fields=list(LINE_ARROW))
 
 
-def line_marks(min_words: int, at_once: int = 1 << 20):
-    """The column function that lists the marked lines of each text; about ``at_once`` bytes are read together."""
+def line_marks(levels: np.ndarray, min_words: int, min_similarity: float):
+    """The column function that lists the marked lines of each text."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         powers = Powers()
         for batch in batches:
             texts = batch.to_pylist()
-            cuts = np.flatnonzero(np.diff(np.cumsum([len(text) for text in texts]) // at_once, prepend=0)).tolist()
-            parts = [(start, mark_lines(texts[start:end], min_words, powers)) for start, end in zip([0, *cuts], [*cuts, len(texts)]) if end > start]
-            text_of = np.concatenate([start + part[0] for start, part in parts])
-            line, key, bits = (pa.array(np.concatenate([part[i] for _, part in parts]), kind) for i, kind in ((1, pa.int32()), (2, pa.int64()), (3, pa.int64())))
-            offsets = np.searchsorted(text_of, np.arange(len(texts) + 1))
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([line, key, bits], LINE.fieldNames()))
+            parts = [(start, *mark_lines(texts[start:end], levels, min_words, min_similarity, powers)) for start, end in slices(texts)]
+            text_of = np.concatenate([np.empty(0, np.int64)] + [start + own for start, own, _ in parts])
+            marks = pa.concat_arrays([pa.array([], LINE_ARROW)] + [found for _, _, found in parts])
+            yield pa.ListArray.from_arrays(pa.array(np.searchsorted(text_of, np.arange(len(texts) + 1)), pa.int32()), marks)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, T.ArrayType(LINE)).asNondeterministic()
@@ -105,8 +183,20 @@ def edit_similarity(a: list, b: list) -> float:
     return 1 - distance / longest
 
 
-def connect(blocks: np.ndarray, bits: np.ndarray, radius: int, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
-    """Pairs of rows that connect all similar rows of equal ``blocks`` value whose ``bits`` differ in at most ``radius`` places.
+def similar_words(a: list, b: list, min_similarity: float) -> bool:
+    """Whether the edit similarity reaches ``min_similarity``; lines that share too few words are told apart first."""
+    longest = max(len(a), len(b))
+    may_differ = (1 - min_similarity) * longest + 1e-9
+    if longest - min(len(a), len(b)) > may_differ or len(set(a) - set(b)) > may_differ:
+        return False
+    return edit_similarity(a, b) >= min_similarity
+
+
+def connect(blocks: np.ndarray, marks: np.ndarray, edits: np.ndarray, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Pairs of rows that connect all similar rows of equal ``blocks`` value.
+
+    Rows whose signatures ``marks`` differ in more places than the larger number of
+    allowed ``edits`` can change are not similar.
 
     Rows are compared with the row 1, 2, ... places on in their block. Rows that are
     connected already are not compared again.
@@ -117,7 +207,7 @@ def connect(blocks: np.ndarray, bits: np.ndarray, radius: int, similar: Callable
     order = np.concatenate([order[first[i] : first[i] + sizes[i]] for i in by_size]) if len(sizes) else order
     sizes = sizes[by_size]
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(order))  # rows from here to the end of the block
-    values, group, links = bits[order], np.arange(len(order)), []
+    marks, reach_of, group, links = marks[order], 2 * edits[order], np.arange(len(order)), []
 
     def root(i: int) -> int:
         while group[i] != i:
@@ -127,41 +217,44 @@ def connect(blocks: np.ndarray, bits: np.ndarray, radius: int, similar: Callable
 
     for step in range(1, int(sizes[0]) if len(sizes) else 0):
         reach = int(sizes[: np.searchsorted(-sizes, -step)].sum()) - step  # rows in blocks of more than step rows
-        near = (np.bitwise_count(values[:reach] ^ values[step : step + reach]) <= radius) & (left[:reach] > step) & (group[:reach] != group[step : step + reach])
-        for i in np.flatnonzero(near).tolist():
+        apart = np.flatnonzero((left[:reach] > step) & (group[:reach] != group[step : step + reach]))
+        differing = np.bitwise_count(marks[apart] ^ marks[apart + step]).sum(axis=1, dtype=np.int64)
+        near = apart[differing <= np.maximum(reach_of[apart], reach_of[apart + step])]
+        for i in near.tolist():
             a, b = root(i), root(i + step)
             if a != b and similar(int(order[i]), int(order[i + step])):
                 group[max(a, b)] = min(a, b)
                 links.append((int(order[i]), int(order[i + step])))
-        if near.any():
+        if len(near):
             while (group != group[group]).any():
                 group = group[group]
     return links
 
 
-def near_lines(rows: DataFrame, radius: int, min_similarity: float | None = None) -> DataFrame:
-    """Links ``a``, ``b`` between the keys of lines within ``radius`` bits.
+def near_lines(rows: DataFrame, min_similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between the keys of lines that may reach ``min_similarity`` by their signatures.
 
-    With ``min_similarity``, ``rows`` also has ``words`` and links must reach that edit similarity.
+    Where ``rows`` also has ``words``, links reach that edit similarity.
     """
-    dealt = deal_by_blocks(rows, radius)
-    share = max(1, rows.count() // 20_000)
-    met = dealt.withColumn("part", F.pmod(F.xxhash64("block", "value", "low", "high"), F.lit(share * (radius + 1))))
-    met = met.withColumn("meeting", F.xxhash64("block", "value", "low", "high"))
+    columns = ["key", "size", "signature"] + ["words"] * ("words" in rows.columns)
+    keyed = rows.select(*columns, F.lit(0).alias("block"), F.explode(F.array_distinct("meets")).alias("value"))
+    meeting = F.xxhash64("value", "low", "high")
+    parts = max(1, (rows.agg(F.sum(F.size("meets"))).first()[0] or 0) // 20_000)
+    met = cut_into_tiles(keyed, columns).select(F.pmod(meeting, F.lit(parts)).alias("part"), meeting.alias("meeting"), *columns)
 
     def link(part: pa.Table) -> pa.Table:
-        keys = part.column("key").to_numpy()
-        words = part.column("words").to_pylist() if min_similarity else None
-        similar = (lambda i, j: edit_similarity(words[i].split(), words[j].split()) >= min_similarity) if min_similarity else lambda i, j: True
-        links = connect(part.column("meeting").to_numpy(), part.column("bits").to_numpy().view(np.uint64), radius, similar)
+        keys, sizes = part.column("key").to_numpy(), part.column("size").to_numpy()
+        marks = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint64).reshape(-1, 4)
+        words = part.column("words").to_pylist() if "words" in part.column_names else None
+        similar = (lambda i, j: similar_words(words[i].split(), words[j].split(), min_similarity)) if words else lambda i, j: True
+        links = connect(part.column("meeting").to_numpy(), marks, np.floor((1 - min_similarity) * sizes + 1e-9).astype(np.int64), similar)
         return pa.table({"a": pa.array([int(keys[i]) for i, _ in links], pa.int64()), "b": pa.array([int(keys[j]) for _, j in links], pa.int64())})
 
-    columns = ["part", "meeting", "key", "bits"] + ["words"] * bool(min_similarity)
-    return met.select(*columns).groupBy("part").applyInArrow(link, "a long, b long")
+    return met.groupBy("part").applyInArrow(link, "a long, b long")
 
 
 def fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` lines (``doc_id``, ``text_key``, ``line``, ``key``, ``bits``) with their ``words``."""
+    """``wanted`` lines (``doc_id``, ``text_key``, ``line``, ``key``): each ``key`` with its ``words``."""
 
     def pick(text: bytes, numbers: list[int]) -> list[bytes]:
         lines = text.split(b"\n")
@@ -171,25 +264,26 @@ def fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         return pa.array([pick(text.as_py(), wanted.as_py()) for text, wanted in zip(texts, numbers)], pa.list_(pa.binary()))
 
     run.__annotations__ = {"texts": pa.Array, "numbers": pa.Array, "return": pa.Array}
-    by_text = wanted.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("line", "key", "bits"))).alias("lines"))
+    by_text = wanted.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("line", "key"))).alias("lines"))
     text = text_bytes("text")
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("bytes"))
     joined = by_text.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("text_hash")))
     picked = joined.withColumn("words", F.arrow_udf(run, "array<binary>")("bytes", "lines.line"))
-    return picked.select(F.explode(F.arrays_zip("lines", "words")).alias("found")).select("found.lines.key", "found.lines.bits", "found.words").dropDuplicates(["key"])
+    return picked.select(F.explode(F.arrays_zip("lines", "words")).alias("found")).select("found.lines.key", "found.words").dropDuplicates(["key"])
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``text_key`` and the numbers of the ``lines`` to remove, for each text that has any."""
     text = text_bytes("text")
-    marked = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(line_marks(min_words)(text)).alias("found"))
+    marked = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(line_marks(word_levels(docs), min_words, min_similarity)(text)).alias("found"))
     occurrences = stored(marked.select("doc_id", "text_key", "found.*"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line")
-    distinct = stored(occurrences.groupBy("key").agg(F.min(place).alias("first"), F.min("bits").alias("bits")), "distinct-lines")
-    near = near_lines(distinct.select("key", "bits"), radius)
+    distinct = stored(occurrences.groupBy("key").agg(F.min(place).alias("first"), *(F.first(name).alias(name) for name in ("size", "signature", "meets"))), "distinct-lines")
+    near = near_lines(distinct, min_similarity)
     members = stored(near.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "near-lines")
-    wanted = distinct.join(members, "key").select("first.doc_id", "first.text_key", "first.line", "key", "bits")
-    groups = connected_components(near_lines(stored(fetch_words(docs, wanted), "near-line-words"), radius, min_similarity))
+    wanted = distinct.join(members, "key").select("first.doc_id", "first.text_key", "first.line", "key")
+    worded = stored(distinct.join(fetch_words(docs, wanted), "key"), "near-line-words")
+    groups = connected_components(near_lines(worded, min_similarity))
     firsts = distinct.join(groups, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = firsts.groupBy("component").agg(F.min("first").alias("kept"))
     keeping = firsts.join(kept, "component").select("key", "kept")
@@ -197,7 +291,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3, min_sim
     return extra.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """Every row of ``docs`` as the struct ``document``, its text without repeated lines, and ``n_removed_lines``.
 
     Of each group of lines that are connected by an edit similarity of
@@ -207,7 +301,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, radius: int = 3, mi
     Documents without an id come last; repeated rows count as one document and are
     treated alike.
     """
-    removed = stored(repeated_lines(docs, min_words, radius, min_similarity), "repeated-lines")
+    removed = stored(repeated_lines(docs, min_words, min_similarity), "repeated-lines")
     rows = docs.select(F.struct("*").alias("document"))
     same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text_bytes("document.text")) == F.col("text_key"))
     joined = rows.join(removed, same, "left")

@@ -118,6 +118,15 @@ def spanning_links(values: np.ndarray, radius: int, queries: int = 64) -> tuple[
     return values[roots], values[members]
 
 
+def cut_into_tiles(keyed: DataFrame, columns: list[str], tile: int = TILE) -> DataFrame:
+    """``columns`` of rows that meet by ``block`` and ``value``, with the tiles ``low`` and ``high`` as ``deal_by_blocks`` says."""
+    crowded = stored(keyed.groupBy("block", "value").count().where(F.col("count") > tile), "crowded-blocks")
+    tiles = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1)).cast("int")
+    spread = keyed.join(crowded, ["block", "value"], "left").withColumn("tiles", tiles).withColumn("own", F.pmod(F.xxhash64(*columns), F.col("tiles")))
+    met = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return met.select(*columns, "block", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def deal_by_blocks(rows: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
     """``rows`` dealt out so that all whose ``bits`` differ in at most ``radius`` places meet.
 
@@ -129,11 +138,7 @@ def deal_by_blocks(rows: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
     keys = [F.shiftrightunsigned("bits", low).bitwiseAND((1 << (high - low)) - 1) for low, high in zip(edges, edges[1:])]
     keyed = rows.select("*", F.posexplode(F.array(*keys)).alias("block", "value"))
-    crowded = stored(keyed.groupBy("block", "value").count().where(F.col("count") > tile), "crowded-blocks")
-    tiles = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1)).cast("int")
-    spread = keyed.join(crowded, ["block", "value"], "left").withColumn("tiles", tiles).withColumn("own", F.pmod(F.xxhash64(*rows.columns), F.col("tiles")))
-    met = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    return met.select(*rows.columns, "block", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return cut_into_tiles(keyed, rows.columns, tile)
 
 
 def near_links(distinct: DataFrame, radius: int) -> DataFrame:

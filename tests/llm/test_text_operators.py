@@ -194,13 +194,28 @@ def test_similar_lines_stay_once(spark, none):
     line = prose(77, 40)
     edited = line.replace(line.split()[20], "edited", 1)
     rows = [(1, f"{line}\nshort one\nown {prose(78, 20)}"), (2, f"first {prose(79, 20)}\n{edited}\nshort one"), (3, line), (4, None), (None, line.upper())]
-    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), radius=12).collect()
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     got = {r["document"]["doc_id"]: (r["document"]["text"], r["n_removed_lines"]) for r in found}
     assert got[1] == (rows[0][1], 0) and got[3] == ("", 1) and got[4] == (None, 0) and got[None] == ("", 1)
     assert got[2] == (f"first {prose(79, 20)}\nshort one", 1)
     assert lines.drop_repeated_lines(none).count() == 0
 
 
+def test_all_similar_lines_meet(spark):
+    """Lines of 5 to 60 words with as many random edits as the similarity allows, against every other line."""
+    rng = random.Random(4)
+    whole = [prose(300 + i, 5 + i % 56).split() for i in range(150)]
+    edited = []
+    for words in whole:
+        other = list(words)
+        for place in rng.sample(range(len(other)), len(other) // 5):
+            other[place] = f"edit{rng.randrange(10**6)}"
+        edited.append(other)
+    rows = [(i, " ".join(words)) for i, words in enumerate(whole + edited)]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["document"]["doc_id"] for r in found if r["n_removed_lines"]} >= set(range(150, 300))
+
+
 @pytest.mark.parametrize("window", [50, 100])
 def test_repeated_passages_equal_all_windows(docs, none, texts, window):
     first = {}
