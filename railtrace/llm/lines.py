@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from railtrace.llm.components import connected_components
-from railtrace.llm.simhash import cut_into_tiles
+from railtrace.llm.simhash import TILE, cut_into_tiles
 from railtrace.llm.texts import PLAIN, Powers, mixed, plain_words, stored, text_bytes
 
 LINE = T.StructType(
@@ -54,7 +54,9 @@ def slices(texts: list[bytes], at_once: int = 1 << 20) -> list[tuple[int, int]]:
 
 def to_levels(counts: np.ndarray) -> np.ndarray:
     """Counts on a logarithmic scale: 0 for none, 1 for one, 3 or more for others."""
-    return np.where(counts > 0, np.minimum(np.round(1 + 2 * np.log2(np.maximum(counts, 1))), 63), 0).astype(np.uint8)
+    levels, used = np.zeros(counts.shape, np.uint8), counts > 0
+    levels[used] = np.minimum(np.round(1 + 2 * np.log2(counts[used])), 63)
+    return levels
 
 
 def add_levels(a: bytes, b: bytes) -> bytes:
@@ -123,17 +125,20 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def mark_lines(texts: list[bytes], levels: np.ndarray, min_words: int, min_similarity: float, powers: Powers) -> tuple[np.ndarray, pa.StructArray]:
-    """The text of each line that has enough words, and what ``LINE`` tells of it, for many texts at once."""
+    """The text of each line that has words, and what ``LINE`` tells of it, for many texts at once.
+
+    Lines of fewer than ``min_words`` words meet no others; equal ones have equal keys.
+    """
     hashes, line_of, up = split_words(texts, powers)
     first = np.flatnonzero(np.diff(line_of, prepend=-1))
     sizes = np.diff(first, append=len(hashes))
-    enough = sizes >= min_words
-    hashes, numbers, sizes = hashes[np.repeat(enough, sizes)], line_of[first][enough], sizes[enough]
+    numbers = line_of[first]
     if not len(sizes):
         return numbers, pa.array([], LINE_ARROW)
-    first = np.cumsum(sizes) - sizes
     keys = mixed(np.add.reduceat(hashes * up[np.arange(len(hashes)) - np.repeat(first, sizes)], first))
     lines, values = meeting_words(hashes, sizes, levels, min_similarity)
+    enough = sizes[lines] >= min_words
+    lines, values = lines[enough], values[enough]
     meets = pa.ListArray.from_arrays(pa.array(np.searchsorted(lines, np.arange(len(sizes) + 1)), pa.int32()), pa.array(values))
     marks = signatures(hashes, first)
     signature = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.arange(0, 32 * len(sizes) + 1, 32, dtype=np.int32)), pa.py_buffer(marks)])
@@ -272,17 +277,19 @@ def fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return picked.select(F.explode(F.arrays_zip("lines", "words")).alias("found")).select("found.lines.key", "found.words").dropDuplicates(["key"])
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 4, min_similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``text_key`` and the numbers of the ``lines`` to remove, for each text that has any."""
     text = text_bytes("text")
     marked = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(line_marks(word_levels(docs), min_words, min_similarity)(text)).alias("found"))
     occurrences = stored(marked.select("doc_id", "text_key", "found.*"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line")
     distinct = stored(occurrences.groupBy("key").agg(F.min(place).alias("first"), *(F.first(name).alias(name) for name in ("size", "signature", "meets"))), "distinct-lines")
-    near = near_lines(distinct, min_similarity)
-    members = stored(near.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "near-lines")
+    # similar lines lie in one group of lines that their signatures connect, so the words go to one place, unless the group is large
+    members = stored(connected_components(near_lines(distinct, min_similarity)).withColumnRenamed("node", "key"), "near-lines")
+    large = members.groupBy("component").count().where(F.col("count") > TILE).select("component", F.lit(True).alias("large"))
     wanted = distinct.join(members, "key").select("first.doc_id", "first.text_key", "first.line", "key")
-    worded = stored(distinct.join(fetch_words(docs, wanted), "key"), "near-line-words")
+    near = distinct.join(members, "key").join(large, "component", "left").withColumn("meets", F.when(F.col("large"), F.col("meets")).otherwise(F.array("component")))
+    worded = stored(near.select("key", "size", "signature", "meets").join(fetch_words(docs, wanted), "key"), "near-line-words")
     groups = connected_components(near_lines(worded, min_similarity))
     firsts = distinct.join(groups, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = firsts.groupBy("component").agg(F.min("first").alias("kept"))
@@ -291,13 +298,15 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float =
     return extra.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_similarity: float = 0.8) -> DataFrame:
     """Every row of ``docs`` as the struct ``document``, its text without repeated lines, and ``n_removed_lines``.
 
     Of each group of lines that are connected by an edit similarity of
     ``min_similarity`` or more, the one in the smallest ``doc_id`` stays (the earliest
-    there). Lines of fewer than ``min_words`` words always stay, and no document
-    goes: one that only repeats others keeps an empty text. A null text stays null.
+    there). Lines of fewer than ``min_words`` words are grouped only where their words
+    are equal; at a similarity of 0.8, one edit is too much for them anyway. Lines
+    without words stay, and no document goes: one that only repeats others keeps an
+    empty text. A null text stays null.
     Documents without an id come last; repeated rows count as one document and are
     treated alike.
     """

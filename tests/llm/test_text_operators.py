@@ -197,7 +197,7 @@ def test_similar_lines_stay_once(spark, none):
     found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     got = {r["document"]["doc_id"]: (r["document"]["text"], r["n_removed_lines"]) for r in found}
     assert got[1] == (rows[0][1], 0) and got[3] == ("", 1) and got[4] == (None, 0) and got[None] == ("", 1)
-    assert got[2] == (f"first {prose(79, 20)}\nshort one", 1)
+    assert got[2] == (f"first {prose(79, 20)}", 2)
     assert lines.drop_repeated_lines(none).count() == 0
 
 
