@@ -1,50 +1,89 @@
 """Balanced sharding of linked documents by label propagation.
 
 Documents that share a link key belong together. Every document starts in a
-shard drawn from its id. In each round a link key draws its documents to the
-shard that holds most of them, as far as that shard has room; at the end surplus
-documents, unlinked ones and those of groups too large for a shard, move to shards with free places, so that shards
+shard drawn from its id. In each round the waiting link keys draw their documents to the
+shard that holds most of them, among those with room for all; at the end surplus
+documents, unlinked ones and those of groups that fit nowhere, move to shards with free places, so that shards
 differ by at most one document. All steps are joins and aggregates.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtrace.llm.texts import stored
 
+MILLION = 1_000_000
+#: Groups that fill more than one part in so many of a shard are placed one by one.
+FEW = 64
+
 
 def hashed(n: int | Column, *columns: str) -> Column:
     """A number from 0 to ``n`` - 1 drawn from the columns."""
     return F.pmod(F.xxhash64(*columns), F.lit(n) if isinstance(n, int) else n)
 
 
-def propagate_once(linked: DataFrame, room: int) -> DataFrame:
-    """Draw linked documents to the shard where most documents with their link are.
+def place_each(groups: list[tuple[int, int, list[int]]], free: list[int], room: int) -> list[tuple[int, int, int, int]]:
+    """Places for a few groups of ``link``, size and documents by shard: the link, its range of parts per million, the shard.
 
-    A shard takes up to ``room`` of them. Small groups are served first; of a group
-    that only partly fits, a matching share of documents moves and the others stay.
-    ``settled`` tells which documents are where their group is, ``moved`` which
-    changed their shard.
+    The largest comes first, and each goes to the fullest shard that has room for all of
+    it, of equal ones to that with most of its documents. Groups larger than a
+    shard's ``room`` are cut to fill shards. ``free`` is brought up to date.
     """
-    votes = linked.groupBy("link", "shard").count()
-    pulls = votes.groupBy("link").agg(F.max_by("shard", F.struct("count", -F.col("shard"))).alias("target"), F.sum("count").alias("n"))
-    queue = pulls.withColumn("bucket", F.floor(F.log2("n")) * 256 + hashed(256, "link"))
+    pieces = [(min(room, n - start), link, start, n, votes) for link, n, votes in groups for start in range(0, n, room)]
+    placed = []
+    for size, link, start, n, votes in sorted(pieces, key=lambda piece: (-piece[0], piece[1:3])):
+        fitting = [shard for shard, places in enumerate(free) if places >= size]
+        if fitting:
+            shard = min(fitting, key=lambda shard: (free[shard], -votes[shard], shard))
+            free[shard] -= size
+            placed.append((link, start * MILLION // n, (start + size) * MILLION // n, shard))
+    return placed
+
+
+def propagate_once(waiting: DataFrame, free: list[int]) -> DataFrame:
+    """The ``waiting`` groups with the ``target`` shard that draws them, and whether they are ``served``.
+
+    Of the shards with room for all of a group, that with most of its documents
+    draws it, weighed by free places; ties are broken by a hash. Small groups are served
+    first, and what finds its shard full may choose again.
+    """
+    choices = [F.when(F.col("n") <= places, F.struct(((F.col("votes")[shard] + 1) * F.lit(places)).alias("pull"), F.xxhash64("link", F.lit(shard)).alias("tie"), F.lit(shard).alias("shard"))) for shard, places in enumerate(free)]
+    queue = waiting.withColumn("target", F.array_max(F.array(*choices))["shard"]).withColumn("bucket", F.floor(F.log2("n")) * 256 + hashed(256, "link"))
     totals = queue.groupBy("target", "bucket").agg(F.sum("n").alias("total"))
     before = totals.selectExpr("target", "bucket", "sum(total) OVER (PARTITION BY target ORDER BY bucket) - total AS earlier")
-    start = F.expr("earlier + sum(n) OVER (PARTITION BY target, bucket ORDER BY link ROWS UNBOUNDED PRECEDING) - n")
-    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (room - start) / F.col("n")))
-    served = queue.join(before, ["target", "bucket"]).select("link", "target", share.alias("share"))
-    settled = hashed(1_000_000, "row_key") / 1_000_000 < F.col("share")
-    return (
-        linked.drop("settled", "moved")
-        .join(served, "link")
-        .withColumn("settled", settled)
-        .withColumn("moved", F.col("settled") & (F.col("shard") != F.col("target")))
-        .withColumn("shard", F.when(F.col("settled"), F.col("target")).otherwise(F.col("shard")))
-        .drop("target", "share")
-    )
+    end = F.expr("earlier + sum(n) OVER (PARTITION BY target, bucket ORDER BY link ROWS UNBOUNDED PRECEDING)")
+    room = F.array(*map(F.lit, free))[F.col("target")]
+    return queue.join(before, ["target", "bucket"]).select("link", "n", "votes", "target", (end <= room).alias("served"))
+
+
+def place_groups(groups: DataFrame, room: int, shards: int) -> DataFrame:
+    """``link``, a range ``low`` to ``high`` of its documents in parts per million, and their ``target`` shard.
+
+    Groups that are large for a shard are few, so they are placed one by one before
+    the others; so are the last ones. Those between are drawn to shards in rounds,
+    until no waiting group fits anywhere.
+    """
+    spark, few = groups.sparkSession, FEW * shards
+    plain = lambda rows: [(row["link"], row["n"], row["votes"]) for row in rows.select("link", "n", "votes").collect()]
+    free, large = [room] * shards, F.col("n") * FEW > room
+    placed, drawn = place_each(plain(groups.where(large)), free, room), []
+    waiting = groups.where(~large)
+    while waiting.count() > few:
+        queue = stored(propagate_once(waiting, free), "shard-queue")
+        drawn.append(queue.where("served").select("link", F.lit(0).alias("low"), F.lit(MILLION).alias("high"), "target"))
+        served = queue.where("served").groupBy("target").agg(F.sum("n").alias("n")).collect()
+        if not served:
+            break
+        for row in served:
+            free[row["target"]] -= row["n"]
+        waiting = queue.where("NOT served").select("link", "n", "votes")
+    else:
+        placed += place_each(plain(waiting), free, room)
+    return reduce(DataFrame.union, drawn, spark.createDataFrame(placed, "link long, low int, high int, target int"))
 
 
 def level_shards(placed: DataFrame, shards: int) -> DataFrame:
@@ -77,7 +116,7 @@ def level_shards(placed: DataFrame, shards: int) -> DataFrame:
     return final.withColumn("slot", F.expr("coalesce(filled + place - gap_from, rank)")).withColumn("shard", F.expr("coalesce(new_shard, shard)"))
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 3) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Put every document into one of ``shards`` shards, equal texts together where they fit.
 
     Gives ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``,
@@ -89,14 +128,12 @@ def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 3) -> DataF
     text = F.coalesce("text", F.lit(""))
     read = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("link"))
     rows = stored(read.withColumn("row_key", F.xxhash64("doc_id", "link")).withColumn("shard", hashed(shards, "row_key").cast("int")), "shard-rows")
-    shared = stored(rows.groupBy("link").count().where("count > 1").select("link"), "shard-links")
-    linked, room = rows.join(shared, "link"), rows.count() // shards
-    for _ in range(rounds):
-        linked = stored(propagate_once(linked, room), "shard-linked")
-        if not linked.where("moved").take(1):
-            break
-    single = rows.join(shared, "link", "left_anti").withColumn("settled", F.lit(False))
-    placed = stored(linked.drop("moved").unionByName(single), "shard-placed")
+    votes = F.array(*(F.count_if(F.col("shard") == shard) for shard in range(shards)))
+    groups = stored(rows.groupBy("link").agg(F.count("*").alias("n"), votes.alias("votes")).where("n > 1"), "shard-links")
+    places = stored(place_groups(groups, max(1, rows.count() // shards), shards), "shard-places")
+    part = hashed(MILLION, "row_key")
+    drawn = rows.join(places.withColumnRenamed("link", "group"), (F.col("link") == F.col("group")) & (part >= F.col("low")) & (part < F.col("high")), "left")
+    placed = stored(drawn.select("doc_id", "size", "text_crc32", "link", "row_key", F.coalesce("target", "shard").alias("shard"), F.col("target").isNotNull().alias("settled")), "shard-placed")
     return level_shards(placed, shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )

@@ -127,6 +127,27 @@ def test_shards_are_level_and_keep_equal_texts_together(docs, none, texts):
     assert sharding.shard_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [[40] * 8, [30] * 30, [150, 60, 60, 50], [3] * 160])
+def test_groups_that_fit_stay_together(spark, sizes):
+    texts = [f"group {i}" for i, n in enumerate(sizes) for _ in range(n)]
+    texts += [f"alone {i}" for i in range(1000 - len(texts))]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    held = {}
+    for r in rows:
+        held.setdefault(texts[r["doc_id"]], Counter())[r["shard"]] += 1
+    assert all(len(held[f"group {i}"]) == 1 for i, n in enumerate(sizes) if n <= 62)
+    counts = Counter(r["shard"] for r in rows)
+    assert len(counts) == 16 and max(counts.values()) - min(counts.values()) <= 1
+
+
+def test_groups_are_drawn_in_rounds_until_none_fits(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "FEW", 1)
+    groups = spark.createDataFrame([(i, 3, [3, 0, 0, 0]) for i in range(100)], "link long, n long, votes array<long>")
+    placed = sharding.place_groups(groups, 75, 4).collect()
+    assert sorted(r["link"] for r in placed) == list(range(100))
+    assert set(Counter(r["target"] for r in placed).values()) == {25}
+
+
 def test_token_counts_equal_the_tokenizer(spark, texts, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = texts + [(70, "it's <|endoftext|> we'll　go\xa0on ΣΑΣ é 12345 <|endoftext|>."), (71, "naïve…co-op,,,x")]
