@@ -4,7 +4,8 @@ Every passage of every text is a query against an inverted index of the test
 items. A posting's weight is the item's BM25 weight for the word as a share of the
 item's total, so a passage that holds all words of an item scores 1. Block-max WAND
 skips items whose best possible score stays under the threshold. An item found
-this way counts as leaked where its question and its answer overlap the passage.
+this way counts as leaked where the passage holds most of its word sequences, or
+most of those of its question and of its answer apart from each other.
 """
 
 from __future__ import annotations
@@ -128,6 +129,12 @@ def overlap(part: list[bytes], passage: list[bytes], shingle: int) -> float:
     return len(grams(part) & grams(passage)) / len(grams(part)) if part else 1.0
 
 
+def mostly_held(part: list[bytes], held: set[bytes]) -> bool:
+    """Whether the passage's words ``held`` include half of the part's different words, or all but one."""
+    words = set(part)
+    return len(words - held) <= max(1, len(words) // 2)
+
+
 def leak_finder(ids: list[int], index: ItemIndex, min_overlap: float, shingle: int):
     """The column function that lists the test items leaked into a text."""
 
@@ -141,10 +148,13 @@ def leak_finder(ids: list[int], index: ItemIndex, min_overlap: float, shingle: i
             leaks = {}
             for number in passages:
                 passage = words[number * stride : (number + 2) * stride]
-                for item, score in index.search(set(passage)).items():
+                held = set(passage)
+                for item, score in index.search(held).items():
                     item_words, question = index.texts[item]
                     shares = overlap(item_words[:question], passage, shingle), overlap(item_words[question:], passage, min(shingle, 2))
-                    if min(shares) >= min_overlap and score > leaks.get(item, (0,) * 3)[2]:
+                    # an edit in a short part breaks many of its shingles, but few of the whole item's
+                    whole = mostly_held(item_words[:question], held) and mostly_held(item_words[question:], held) and overlap(item_words, passage, shingle) >= min_overlap
+                    if (whole or min(shares) >= min_overlap) and score > leaks.get(item, (0,) * 3)[2]:
                         leaks[item] = (ids[item], number * stride, score, *shares)
             return ([dict(zip(LEAK.fieldNames(), leak)) for leak in leaks.values()],)
 

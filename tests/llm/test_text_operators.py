@@ -166,7 +166,7 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark, docs, none):
     near = item.replace("silver", "golden").replace("old pier", "old pier")
     bench = spark.createDataFrame([(1, item), (2, None), (3, ""), (1, item)], "item_id long, text string")
     rows = [(1, prose(5, 300) + " " + item.upper() + " " + prose(6, 40)), (2, prose(7, 90)), (3, "Which colour has the third lantern?"), (4, None), (5, near)]
-    leaks = {r["document"]["doc_id"]: [x["item"] for x in r["leaks"]] for r in decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench, min_overlap=0.6).collect()}
+    leaks = {r["document"]["doc_id"]: [x["item"] for x in r["leaks"]] for r in decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()}
     assert leaks == {1: [1], 2: [], 3: [], 4: [], 5: [1]}
     assert decontaminate.remove_leaks(docs, bench).count() == docs.count()
     assert decontaminate.remove_leaks(none, bench).count() == 0
