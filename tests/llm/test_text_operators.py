@@ -76,6 +76,14 @@ def test_symbol_junk_is_rejected_and_prose_kept(spark):
     assert {r["document"]["doc_id"] for r in judged if not r["kept"]} == {100}
 
 
+def test_short_word_lists_are_rejected(spark):
+    rng = random.Random(8)
+    listed = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(80))
+    rows = [(i, prose(i, 80), "en") for i in range(60)] + [(100, listed, "en")]
+    judged = divergence.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["document"]["doc_id"] for r in judged if not r["kept"]} == {100}
+
+
 def test_license_phrases(spark, none):
     mit = " ".join("permission is hereby granted free of charge to any person obtaining a copy".split())
     rows = [(1, "Released UNDER the MIT-License. x under the mit license"), (2, "Apache License, Version 2.0; cc-by-nc"), (3, mit), (4, None), (5, "under the mit")]
