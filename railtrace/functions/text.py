@@ -22,8 +22,9 @@ CP1252_C1 = _C1_BYTES.decode("cp1252", errors="replace")
 # One CSV field after its comma: a double-quoted field (a doubled quote inside
 # stands for one quote) or a run of non-comma characters. Lines are matched
 # with a comma put in front, so every match consumes its comma and an empty
-# first field cannot shift the others.
-CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*"|[^,]*)'
+# first field cannot shift the others. The possessive repeats never step back,
+# which keeps the stack flat however many quotes a field holds.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # Cells that stand for a missing value.
 NULL_TOKENS = ("", "NA", "NaN")
@@ -57,7 +58,7 @@ def count_char(text: Column, ch: str) -> Column:
 def unquote(field: Column) -> Column:
     """Strip enclosing double quotes and undouble inner ones; other fields unchanged."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 

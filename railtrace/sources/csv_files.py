@@ -31,6 +31,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFra
         .option("sep", NEVER)
         .option("quote", NEVER)
         .option("escape", NEVER)
+        .option("lineSep", "\n")
         .option("header", "false")
         .option("encoding", "ISO-8859-1")
         .option("ignoreLeadingWhiteSpace", "false")

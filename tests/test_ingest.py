@@ -262,3 +262,31 @@ def test_flag_profile_lists_every_undeclared_column(spark, tmp_path):
     lines.write.parquet(f"{tmp_path}/csv_lines.parquet")
     got = {tuple(r) for r in jobs.flag_column_profile(spark, str(tmp_path)).collect()}
     assert got == {("a.csv", "x", 2, True), ("a.csv", "y", 2, False), ("a.csv", "z", 0, True), ("b.csv", "x", 0, True)}
+
+
+def test_cells_of_many_quotes_and_inner_carriage_returns_come_through_whole(spark, tmp_path):
+    """Made-up cells, through every job that splits lines."""
+    from railtrace.plans.end_to_end import run_stage
+    from railtrace.session import run_dir
+    from railtrace.sources import lake as lk
+    from railtrace.sources.csv_files import read_telemetry_dir
+
+    quotes, broken = '"' * 200_000, "b\rc"
+    rows = ["devicetime,locoid,xnote,xtext", f'2025-03-10 08:00:00,7,"{quotes * 2}","{broken}"', f'"2025-03-10 08:00:05",7,"","{broken}"\r', '2025-03-10 08:00:10,"\r7",,x']
+    files, lines = made_up_exports(spark, ("a.csv", 1, rows))
+    files.write.parquet(f"{tmp_path}/export_files.parquet")
+    lines.write.parquet(f"{tmp_path}/csv_lines.parquet")
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes("\n".join([*rows, ""]).encode())
+    want = [(2, 7, quotes, broken), (3, 7, None, broken), (4, None, None, "x")]
+
+    stages = run_dir(spark, "quoted_cells")
+    run_stage(spark, "ingest", str(tmp_path), stages)
+    for lake in (lk.read_lake(spark, f"{stages}/ingest"), read_telemetry_dir(spark, str(folder))):
+        assert sorted(tuple(r) for r in lake.select("line_no", "locoid", "xnote", "xtext").collect()) == want
+    assert jobs.csv_export_ingest(spark, str(tmp_path)).count() == 3
+    profile = {r.column_name: (r.non_null, r.is_flag) for r in jobs.flag_column_profile(spark, str(tmp_path)).collect()}
+    assert profile == {"xnote": (1, False), "xtext": (3, False)}
+    audit = jobs.ingest_file_audit(spark, str(tmp_path)).first()
+    assert (audit.data_lines, audit.rows_written, audit.bad_cells) == (3, 3, 1)
