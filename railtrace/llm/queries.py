@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtrace.llm import decontaminate, divergence, language, licenses, lines, packing, passages, sharding, simhash, tokens
+from railtrace.llm import decontaminate, divergence, language, licenses, lines, packing, passages, positive_unlabelled, sharding, simhash, tokens
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's language; the letter model is fitted on labelled documents."""
     return language.identify_languages(spark.read.parquet(f"{data_dir}/pages.parquet"), documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a document is good, learned from good documents and unlabelled ones; a quarter of all ids is held out."""
+    good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return positive_unlabelled.score_quality(documents(spark, data_dir), good, held_out)
