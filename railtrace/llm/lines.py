@@ -1,11 +1,10 @@
 """Near-duplicate lines: one occurrence of each group of similar lines stays.
 
-Lines are compared by their words. Two similar lines share most words, so among the
-rarest words of each, a few more than may differ, they share at least one. Lines meet
-by these words, which misses no similar pair. Of those that meet, signatures tell
-most different ones apart; for the others the words are fetched and their edit
-similarity is checked. Only links that connect new lines are written, never all
-pairs of a group.
+Lines are normalised to their words. The SimHash of similar lines differs in few bits,
+so some of its blocks are likely to be equal: lines meet by these. Of those that meet,
+lengths, fingerprints and a finer signature tell nearly all different ones apart. For
+the others the words are fetched, and their edit similarity decides. Only links that
+connect new lines are written, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -20,20 +19,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from railtrace.llm.components import connected_components
-from railtrace.llm.simhash import TILE, cut_into_tiles
+from railtrace.llm.simhash import TILE, bit_blocks, cut_into_tiles
 from railtrace.llm.texts import PLAIN, Powers, mixed, plain_words, stored, text_bytes
 
-LINE = T.StructType(
-    [T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("size", T.IntegerType())]
-    + [T.StructField("signature", T.BinaryType()), T.StructField("meets", T.ArrayType(T.LongType()))]
-)
+LINE = T.StructType([T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("size", T.IntegerType()), T.StructField("bits", T.LongType()), T.StructField("signature", T.BinaryType())])
 LINE_ARROW = to_arrow_type(LINE)
 #: As ``plain_words`` reads texts, with line ends kept.
 _LINES = PLAIN[:10] + b"\n" + PLAIN[11:]
-#: Counters of the word sketch as a power of two, and the level (about 1,000 uses) above which a word is common.
-SKETCH, COMMON = 24, 21
-#: Lines of fewer words meet by pairs of common words, longer ones by each.
-SHORT = 20
+#: Blocks of the fingerprint, of which similar lines share one, and how many of its bits may differ.
+BLOCKS, RADIUS = 6, 14
 
 
 def split_words(texts: list[bytes], powers: Powers) -> tuple[np.ndarray, ...]:
@@ -52,69 +46,14 @@ def slices(texts: list[bytes], at_once: int = 1 << 20) -> list[tuple[int, int]]:
     return [(start, end) for start, end in zip([0, *cuts], [*cuts, len(texts)]) if end > start]
 
 
-def to_levels(counts: np.ndarray) -> np.ndarray:
-    """Counts on a logarithmic scale: 0 for none, 1 for one, 3 or more for others."""
-    levels, used = np.zeros(counts.shape, np.uint8), counts > 0
-    levels[used] = np.minimum(np.round(1 + 2 * np.log2(counts[used])), 63)
-    return levels
-
-
-def add_levels(a: bytes, b: bytes) -> bytes:
-    """The levels of the summed counts."""
-    counts = np.concatenate([np.zeros(1, np.float32), np.exp2(np.arange(63, dtype=np.float32) / 2)])
-    table = to_levels(counts[:, None] + counts[None, :])
-    return table[np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)].tobytes()
-
-
-def word_levels(docs: DataFrame) -> np.ndarray:
-    """How often words occur in all texts, by the first ``SKETCH`` bits of their hashes, as levels.
-
-    Words that share a counter seem more frequent than they are, never less.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, counts = Powers(), np.zeros(1 << SKETCH, np.uint32)
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for start, end in slices(texts):
-                places, n = np.unique((split_words(texts[start:end], powers)[0] >> np.uint64(64 - SKETCH)).astype(np.uint32), return_counts=True)
-                counts[places] += n.astype(np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([to_levels(counts).tobytes()], pa.binary())], ["levels"])
-
-    found = docs.select(text_bytes("text").alias("text")).mapInArrow(count, "levels binary")
-    none = bytes(1 << SKETCH)
-    return np.frombuffer(found.rdd.map(lambda row: bytes(row[0])).treeAggregate(none, add_levels, add_levels), np.uint8)
-
-
-def meeting_words(hashes: np.ndarray, sizes: np.ndarray, levels: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Line and value of each key by which lines meet, given the lines' numbers of words and all words' hashes in order.
-
-    Similar lines share ``least`` words or more. So they share one of their rarest
-    ``size - least + 1`` words, and two of one more. Words that no other line has are
-    left out. Common words of short lines count in pairs; lines whose length is near the
-    limit meet in both ways, as similar lines may lie on either side of it.
-    """
-    least = np.ceil(min_similarity * sizes - 1e-9).astype(np.int64)
-    line = np.repeat(np.arange(len(sizes)), sizes)
-    words = hashes >> np.uint64(32)
-    level = levels[(hashes >> np.uint64(64 - SKETCH)).astype(np.int64)].astype(np.uint64)
-    ranked = np.sort(line.astype(np.uint64) << np.uint64(38) | level << np.uint64(32) | words)
-    words, level = ranked & np.uint64(0xFFFFFFFF), ranked >> np.uint64(32) & np.uint64(63)
-    spare = np.repeat(sizes - least + 1, sizes) - (np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-    by_one = np.repeat((sizes >= min_similarity * SHORT) | (least < 2), sizes)
-    alone = np.flatnonzero((spare > 0) & (level > 1) & ((level <= COMMON) | by_one))
-    lines, values = [line[alone]], [words[alone]]
-    common = np.flatnonzero((spare >= 0) & (level > COMMON) & np.repeat(sizes < SHORT, sizes))
-    for step in range(1, SHORT):
-        a, b = common[:-step], common[step:]
-        together = line[a] == line[b]
-        if not together.any():
-            break
-        lines.append(line[a][together])
-        values.append(mixed(words[a][together] << np.uint64(32) | words[b][together]))
-    lines, values = np.concatenate(lines), np.concatenate(values)
-    order = np.argsort(lines, kind="stable")
-    return lines[order], values[order].view(np.int64)
+def fingerprints(hashes: np.ndarray, first: np.ndarray, sizes: np.ndarray, at_once: int = 1 << 18) -> np.ndarray:
+    """The SimHash of each line: the bits that more than half of its words' hashes set."""
+    counts, cuts = np.zeros((len(first), 64), np.int32), np.unique(np.searchsorted(first, np.arange(0, len(hashes), at_once)))
+    for start, end in zip(cuts, [*cuts[1:], len(first)]):
+        words = hashes[first[start] : first[end] if end < len(first) else len(hashes)]
+        bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        counts[start:end] = np.add.reduceat(bits, first[start:end] - first[start], axis=0, dtype=np.int32)
+    return np.packbits(2 * counts > sizes[:, None], axis=1, bitorder="little").view(np.int64)[:, 0]
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -124,11 +63,8 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, first, axis=0)
 
 
-def mark_lines(texts: list[bytes], levels: np.ndarray, min_words: int, min_similarity: float, powers: Powers) -> tuple[np.ndarray, pa.StructArray]:
-    """The text of each line that has words, and what ``LINE`` tells of it, for many texts at once.
-
-    Lines of fewer than ``min_words`` words meet no others; equal ones have equal keys.
-    """
+def mark_lines(texts: list[bytes], powers: Powers) -> tuple[np.ndarray, pa.StructArray]:
+    """The text of each line that has words, and what ``LINE`` tells of it, for many texts at once; equal lines have equal keys."""
     hashes, line_of, up = split_words(texts, powers)
     first = np.flatnonzero(np.diff(line_of, prepend=-1))
     sizes = np.diff(first, append=len(hashes))
@@ -136,26 +72,21 @@ def mark_lines(texts: list[bytes], levels: np.ndarray, min_words: int, min_simil
     if not len(sizes):
         return numbers, pa.array([], LINE_ARROW)
     keys = mixed(np.add.reduceat(hashes * up[np.arange(len(hashes)) - np.repeat(first, sizes)], first))
-    lines, values = meeting_words(hashes, sizes, levels, min_similarity)
-    enough = sizes[lines] >= min_words
-    lines, values = lines[enough], values[enough]
-    meets = pa.ListArray.from_arrays(pa.array(np.searchsorted(lines, np.arange(len(sizes) + 1)), pa.int32()), pa.array(values))
-    marks = signatures(hashes, first)
-    signature = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.arange(0, 32 * len(sizes) + 1, 32, dtype=np.int32)), pa.py_buffer(marks)])
+    signature = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.arange(0, 32 * len(sizes) + 1, 32, dtype=np.int32)), pa.py_buffer(signatures(hashes, first))])
     before = np.cumsum([0] + [text.count(b"\n") + 1 for text in texts])
     text_of = np.searchsorted(before, numbers, side="right") - 1
-    columns = [pa.array(numbers - before[text_of], pa.int32()), pa.array(keys.view(np.int64)), pa.array(sizes, pa.int32()), signature, meets]
+    columns = [pa.array(numbers - before[text_of], pa.int32()), pa.array(keys.view(np.int64)), pa.array(sizes, pa.int32()), pa.array(fingerprints(hashes, first, sizes)), signature]
     return text_of, pa.StructArray.from_arrays(columns, fields=list(LINE_ARROW))
 
 
-def line_marks(levels: np.ndarray, min_words: int, min_similarity: float):
+def line_marks():
     """The column function that lists the marked lines of each text."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         powers = Powers()
         for batch in batches:
             texts = batch.to_pylist()
-            parts = [(start, *mark_lines(texts[start:end], levels, min_words, min_similarity, powers)) for start, end in slices(texts)]
+            parts = [(start, *mark_lines(texts[start:end], powers)) for start, end in slices(texts)]
             text_of = np.concatenate([np.empty(0, np.int64)] + [start + own for start, own, _ in parts])
             marks = pa.concat_arrays([pa.array([], LINE_ARROW)] + [found for _, _, found in parts])
             yield pa.ListArray.from_arrays(pa.array(np.searchsorted(text_of, np.arange(len(texts) + 1)), pa.int32()), marks)
@@ -197,22 +128,21 @@ def similar_words(a: list, b: list, min_similarity: float) -> bool:
     return edit_similarity(a, b) >= min_similarity
 
 
-def connect(blocks: np.ndarray, marks: np.ndarray, edits: np.ndarray, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
-    """Pairs of rows that connect all similar rows of equal ``blocks`` value.
-
-    Rows whose signatures ``marks`` differ in more places than the larger number of
-    allowed ``edits`` can change are not similar.
+def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np.ndarray, min_similarity: float, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Pairs of rows that connect all similar rows of equal ``meetings`` value.
 
-    Rows are compared with the row 1, 2, ... places on in their block. Rows that are
-    connected already are not compared again.
+    In order of length, a row is compared with those 1, 2, ... places on, as far as
+    lengths allow. Rows are not similar if their ``marks`` differ in more places than the
+    allowed edits can change. Rows that are connected already are not compared again.
     """
-    order = np.argsort(blocks, kind="stable")
-    _, first, sizes = np.unique(blocks[order], return_index=True, return_counts=True)
-    by_size = np.argsort(-sizes, kind="stable")
-    order = np.concatenate([order[first[i] : first[i] + sizes[i]] for i in by_size]) if len(sizes) else order
-    sizes = sizes[by_size]
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(order))  # rows from here to the end of the block
-    marks, reach_of, group, links = marks[order], 2 * edits[order], np.arange(len(order)), []
+    order = np.lexsort((sizes, meetings))
+    _, meetings = np.unique(meetings[order], return_inverse=True)
+    sizes, bits, marks = sizes[order].astype(np.int64), bits[order], marks[order]
+    span = int(sizes.max(initial=0)) * 2 + 2
+    longest = np.minimum(np.floor(sizes / min_similarity + 1e-9).astype(np.int64), span - 1)
+    partners = np.searchsorted(meetings * span + sizes, meetings * span + longest, side="right") - np.arange(len(order)) - 1
+    edits = np.floor((1 - min_similarity) * sizes + 1e-9).astype(np.int64)
+    group, links, active, step = np.arange(len(order)), [], np.flatnonzero(partners), 1
 
     def root(i: int) -> int:
         while group[i] != i:
@@ -220,11 +150,10 @@ def connect(blocks: np.ndarray, marks: np.ndarray, edits: np.ndarray, similar: C
             i = group[i]
         return int(i)
 
-    for step in range(1, int(sizes[0]) if len(sizes) else 0):
-        reach = int(sizes[: np.searchsorted(-sizes, -step)].sum()) - step  # rows in blocks of more than step rows
-        apart = np.flatnonzero((left[:reach] > step) & (group[:reach] != group[step : step + reach]))
-        differing = np.bitwise_count(marks[apart] ^ marks[apart + step]).sum(axis=1, dtype=np.int64)
-        near = apart[differing <= np.maximum(reach_of[apart], reach_of[apart + step])]
+    while len(active):
+        near = active[np.bitwise_count(bits[active] ^ bits[active + step]) <= RADIUS]
+        near = near[group[near] != group[near + step]]
+        near = near[np.bitwise_count(marks[near] ^ marks[near + step]).sum(axis=1, dtype=np.int64) <= 2 * edits[near + step]]
         for i in near.tolist():
             a, b = root(i), root(i + step)
             if a != b and similar(int(order[i]), int(order[i + step])):
@@ -233,27 +162,28 @@ def connect(blocks: np.ndarray, marks: np.ndarray, edits: np.ndarray, similar: C
         if len(near):
             while (group != group[group]).any():
                 group = group[group]
+        step += 1
+        active = active[partners[active] >= step]
     return links
 
 
 def near_lines(rows: DataFrame, min_similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between the keys of lines that may reach ``min_similarity`` by their signatures.
+    """Links ``a``, ``b`` between the keys of lines that meet by an equal ``block`` and ``value`` and may reach ``min_similarity`` by their signatures.
 
     Where ``rows`` also has ``words``, links reach that edit similarity.
     """
-    columns = ["key", "size", "signature"] + ["words"] * ("words" in rows.columns)
-    keyed = rows.select(*columns, F.lit(0).alias("block"), F.explode(F.array_distinct("meets")).alias("value"))
-    meeting = F.xxhash64("value", "low", "high")
-    parts = max(1, (rows.agg(F.sum(F.size("meets"))).first()[0] or 0) // 20_000)
-    met = cut_into_tiles(keyed, columns).select(F.pmod(meeting, F.lit(parts)).alias("part"), meeting.alias("meeting"), *columns)
+    columns = ["key", "size", "bits", "signature"] + ["words"] * ("words" in rows.columns)
+    meeting = F.xxhash64("block", "value", "low", "high")
+    parts = max(1, rows.count() // 20_000)
+    met = cut_into_tiles(rows, columns).select(F.pmod(meeting, F.lit(parts)).alias("part"), meeting.alias("meeting"), *columns)
 
     def link(part: pa.Table) -> pa.Table:
-        keys, sizes = part.column("key").to_numpy(), part.column("size").to_numpy()
+        keys, sizes, bits, meetings = (part.column(name).to_numpy() for name in ("key", "size", "bits", "meeting"))
         marks = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint64).reshape(-1, 4)
         words = part.column("words").to_pylist() if "words" in part.column_names else None
         similar = (lambda i, j: similar_words(words[i].split(), words[j].split(), min_similarity)) if words else lambda i, j: True
-        links = connect(part.column("meeting").to_numpy(), marks, np.floor((1 - min_similarity) * sizes + 1e-9).astype(np.int64), similar)
-        return pa.table({"a": pa.array([int(keys[i]) for i, _ in links], pa.int64()), "b": pa.array([int(keys[j]) for _, j in links], pa.int64())})
+        links = np.array(connect(meetings, sizes, bits.view(np.uint64), marks, min_similarity, similar), np.int64).reshape(-1, 2)
+        return pa.table({"a": keys[links[:, 0]], "b": keys[links[:, 1]]})
 
     return met.groupBy("part").applyInArrow(link, "a long, b long")
 
@@ -277,20 +207,23 @@ def fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return picked.select(F.explode(F.arrays_zip("lines", "words")).alias("found")).select("found.lines.key", "found.words").dropDuplicates(["key"])
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 4, min_similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``text_key`` and the numbers of the ``lines`` to remove, for each text that has any."""
     text = text_bytes("text")
-    marked = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(line_marks(word_levels(docs), min_words, min_similarity)(text)).alias("found"))
+    marked = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(line_marks()(text)).alias("found"))
     occurrences = stored(marked.select("doc_id", "text_key", "found.*"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line")
-    distinct = stored(occurrences.groupBy("key").agg(F.min(place).alias("first"), *(F.first(name).alias(name) for name in ("size", "signature", "meets"))), "distinct-lines")
+    distinct = stored(occurrences.groupBy("key").agg(F.min(place).alias("first"), *(F.first(name).alias(name) for name in ("size", "bits", "signature"))), "distinct-lines")
+    longer = distinct.where(F.col("size") >= min_words).drop("first")
+    members = stored(connected_components(near_lines(bit_blocks(longer, BLOCKS), min_similarity)).withColumnRenamed("node", "key"), "near-lines")
     # similar lines lie in one group of lines that their signatures connect, so the words go to one place, unless the group is large
-    members = stored(connected_components(near_lines(distinct, min_similarity)).withColumnRenamed("node", "key"), "near-lines")
-    large = members.groupBy("component").count().where(F.col("count") > TILE).select("component", F.lit(True).alias("large"))
-    wanted = distinct.join(members, "key").select("first.doc_id", "first.text_key", "first.line", "key")
-    near = distinct.join(members, "key").join(large, "component", "left").withColumn("meets", F.when(F.col("large"), F.col("meets")).otherwise(F.array("component")))
-    worded = stored(near.select("key", "size", "signature", "meets").join(fetch_words(docs, wanted), "key"), "near-line-words")
-    groups = connected_components(near_lines(worded, min_similarity))
+    large = members.groupBy("component").count().where(F.col("count") > TILE).select("component")
+    near = distinct.join(members, "key")
+    worded = near.drop("first").join(fetch_words(docs, near.select("first.doc_id", "first.text_key", "first.line", "key")), "key")
+    worded = stored(worded, "near-line-words")
+    together = worded.join(large, "component", "left_anti").select(*worded.columns, F.lit(-1).alias("block"), F.col("component").alias("value"))
+    apart = bit_blocks(worded.join(large, "component", "left_semi"), BLOCKS)
+    groups = connected_components(near_lines(together.unionByName(apart), min_similarity))
     firsts = distinct.join(groups, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = firsts.groupBy("component").agg(F.min("first").alias("kept"))
     keeping = firsts.join(kept, "component").select("key", "kept")
@@ -298,12 +231,13 @@ def repeated_lines(docs: DataFrame, min_words: int = 4, min_similarity: float =
     return extra.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """Every row of ``docs`` as the struct ``document``, its text without repeated lines, and ``n_removed_lines``.
 
     Of each group of lines that are connected by an edit similarity of
     ``min_similarity`` or more, the one in the smallest ``doc_id`` stays (the earliest
-    there). Lines of fewer than ``min_words`` words are grouped only where their words
+    there). Similar lines are found if they share one of ``BLOCKS`` blocks of their
+    fingerprint, as about 19 of 20 similar pairs do; equal ones always are. Lines of fewer than ``min_words`` words are grouped only where their words
     are equal; at a similarity of 0.8, one edit is too much for them anyway. Lines
     without words stay, and no document goes: one that only repeats others keeps an
     empty text. A null text stays null.

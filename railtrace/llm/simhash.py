@@ -127,6 +127,13 @@ def cut_into_tiles(keyed: DataFrame, columns: list[str], tile: int = TILE) -> Da
     return met.select(*columns, "block", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
+def bit_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """``rows`` once for each of ``blocks`` blocks of their ``bits``, with the ``block`` and the ``value`` it holds."""
+    edges = [round(64 * i / blocks) for i in range(blocks + 1)]
+    values = [F.shiftrightunsigned("bits", low).bitwiseAND((1 << (high - low)) - 1) for low, high in zip(edges, edges[1:])]
+    return rows.select("*", F.posexplode(F.array(*values)).alias("block", "value"))
+
+
 def deal_by_blocks(rows: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
     """``rows`` dealt out so that all whose ``bits`` differ in at most ``radius`` places meet.
 
@@ -134,11 +141,7 @@ def deal_by_blocks(rows: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
     ``low`` and ``high``: a value that many rows share is cut into tiles, and every
     two tiles meet apart from the others, so no meeting has more than two tiles.
     """
-    blocks = radius + 1
-    edges = [round(64 * i / blocks) for i in range(blocks + 1)]
-    keys = [F.shiftrightunsigned("bits", low).bitwiseAND((1 << (high - low)) - 1) for low, high in zip(edges, edges[1:])]
-    keyed = rows.select("*", F.posexplode(F.array(*keys)).alias("block", "value"))
-    return cut_into_tiles(keyed, rows.columns, tile)
+    return cut_into_tiles(bit_blocks(rows, radius + 1), rows.columns, tile)
 
 
 def near_links(distinct: DataFrame, radius: int) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from railtrace.llm import decontaminate, divergence, language, licenses, lines, packing, passages, sharding, simhash, tokens
+from railtrace.llm.texts import plain_words
+from tests.conftest import data_root
 
 SCHEMA = "doc_id long, text string, lang string, shard string, link int, bits string"
 
@@ -230,19 +232,26 @@ def test_similar_lines_stay_once(spark, none):
     assert lines.drop_repeated_lines(none).count() == 0
 
 
-def test_all_similar_lines_meet(spark):
-    """Lines of 5 to 60 words with as many random edits as the similarity allows, against every other line."""
-    rng = random.Random(4)
-    whole = [prose(300 + i, 5 + i % 56).split() for i in range(150)]
-    edited = []
-    for words in whole:
-        other = list(words)
-        for place in rng.sample(range(len(other)), len(other) // 5):
-            other[place] = f"edit{rng.randrange(10**6)}"
-        edited.append(other)
-    rows = [(i, " ".join(words)) for i, words in enumerate(whole + edited)]
+def test_most_similar_lines_are_found(spark):
+    """Of the documents' own lines, a tenth against all others: two similar ones must not both stay."""
+    texts = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").select("text").collect()
+    distinct = sorted({tuple(plain_words(line.encode())) for row in texts for line in (row["text"] or "").split("\n")} - {()})
+    rows = [(i, b" ".join(words).decode()) for i, words in enumerate(distinct)]
     found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r["document"]["doc_id"] for r in found if r["n_removed_lines"]} >= set(range(150, 300))
+    removed = {r["document"]["doc_id"] for r in found if r["n_removed_lines"]}
+    own = [set(words) for words in distinct]
+    pairs = [
+        (i, j) for i in range(0, len(distinct), 10) for j, words in enumerate(distinct)
+        if i != j and 0.8 <= len(words) / len(distinct[i]) <= 1.25 and len(own[i] - own[j]) <= 0.25 * len(words) and lines.similar_words(distinct[i], words, 0.8)
+    ]
+    assert len(pairs) > 20 and sum(i in removed or j in removed for i, j in pairs) >= 0.9 * len(pairs)
+
+
+def test_one_of_thousands_of_similar_lines_stays(spark):
+    words = prose(500, 40).split()
+    rows = [(i, " ".join([*words[: i % 40], f"own{i}", *words[i % 40 + 1 :]])) for i in range(5000)] + [(5000, prose(501, 40))]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert {r["document"]["doc_id"] for r in found if not r["n_removed_lines"]} == {0, 5000}
 
 
 @pytest.mark.parametrize("window", [50, 100])
