@@ -1,14 +1,18 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 Documents link when their 64-bit fingerprints differ in at most ``radius`` bits.
-Fingerprints within that distance agree on at least one of ``radius`` + 1 blocks of
-bits, so only fingerprints that share a block meet. They are compared bit-sliced:
+Fingerprints within that distance agree on at least two of ``radius`` + 2 blocks of
+bits, so only fingerprints that share two blocks meet. They are compared bit-sliced:
 a bit plane holds one bit of 64 fingerprints in each machine word, and counters
 kept as planes add up 64 distances at a time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -127,32 +131,61 @@ def cut_into_tiles(keyed: DataFrame, columns: list[str], tile: int = TILE) -> Da
     return met.select(*columns, "block", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
-def bit_blocks(rows: DataFrame, blocks: int) -> DataFrame:
-    """``rows`` once for each of ``blocks`` blocks of their ``bits``, with the ``block`` and the ``value`` it holds."""
+def bit_blocks(rows: DataFrame, blocks: int, equal: int = 1) -> DataFrame:
+    """``rows`` once for each choice of ``equal`` of the ``blocks`` blocks of their ``bits``: its number ``block`` and the ``value`` it holds."""
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
-    values = [F.shiftrightunsigned("bits", low).bitwiseAND((1 << (high - low)) - 1) for low, high in zip(edges, edges[1:])]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    chosen = (reduce(or_, some) for some in combinations(masks, equal))
+    values = [F.col("bits").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)) for mask in chosen]
     return rows.select("*", F.posexplode(F.array(*values)).alias("block", "value"))
 
 
 def deal_by_blocks(rows: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
     """``rows`` dealt out so that all whose ``bits`` differ in at most ``radius`` places meet.
 
-    Adds ``block`` and ``value`` (a block of bits and what it holds) and the tiles
+    Adds ``block`` and ``value`` (two blocks of bits and what they hold) and the tiles
     ``low`` and ``high``: a value that many rows share is cut into tiles, and every
     two tiles meet apart from the others, so no meeting has more than two tiles.
     """
-    return cut_into_tiles(bit_blocks(rows, radius + 1), rows.columns, tile)
+    return cut_into_tiles(bit_blocks(rows, radius + 2, 2), rows.columns, tile)
+
+
+def whole_meetings(meetings: np.ndarray, at_least: int = 256) -> list[np.ndarray]:
+    """Rows of equal ``meetings`` value together, those that are alone left out, in portions of ``at_least`` rows where there are as many."""
+    order = np.argsort(meetings, kind="stable")
+    first = np.flatnonzero(np.diff(meetings[order], prepend=meetings[order[0]] - 1 if len(order) else 0))
+    sizes = np.diff(first, append=len(order))
+    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    ends = np.cumsum(sizes)
+    cuts = ends[np.flatnonzero(np.diff(ends // at_least, prepend=0))]
+    return [portion for portion in np.split(order, cuts) if len(portion)]
 
 
 def near_links(distinct: DataFrame, radius: int) -> DataFrame:
     """Links ``a``, ``b`` between the distinct longs of column ``bits`` that connect all pairs within ``radius``."""
-
-    def link(group: pa.Table) -> pa.Table:
-        values = group.column("bits").to_numpy().view(np.uint64)
-        a, b = spanning_links(values, radius) if len(values) > 1 else (values[:0], values[:0])
+    meeting = F.xxhash64("block", "value", "low", "high")
+    parts = max(1, distinct.count() * (radius + 2) * (radius + 1) // 2 // 50_000)
+    met = deal_by_blocks(distinct.select("bits"), radius).select(F.pmod(meeting, F.lit(parts)).alias("part"), meeting.alias("meeting"), "bits")
+
+    def link(part: pa.Table) -> pa.Table:
+        bits = part.column("bits").to_numpy().view(np.uint64)
+        # two that meet more than once in a portion would count as neighbours of themselves
+        found = [spanning_links(np.unique(bits[rows]), radius) for rows in whole_meetings(part.column("meeting").to_numpy())]
+        a, b = (np.concatenate([np.empty(0, np.uint64), *side]) for side in (zip(*found) if found else ((), ())))
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return deal_by_blocks(distinct.select("bits"), radius).groupBy("block", "value", "low", "high").applyInArrow(link, "a long, b long")
+    return met.groupBy("part").applyInArrow(link, "a long, b long")
+
+
+def grouped_documents(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """``doc_id``, ``text_key`` (a hash of the text), ``bits``, the group's ``component`` and its ``component_id``, one row per document."""
+    text = text_bytes("text")
+    found = stored(docs.select("doc_id", F.xxhash64(text).alias("text_key"), fingerprints(shingle)(text)["bits"].alias("bits")), "fingerprints")
+    distinct = stored(found.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    groups = connected_components(near_links(distinct, radius))
+    grouped = distinct.join(groups, F.col("bits") == F.col("node"), "left").select("bits", "first_id", F.coalesce("component", "bits").alias("component"))
+    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return found.join(grouped.join(names, "component").select("bits", "component", "component_id"), "bits")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
@@ -163,21 +196,21 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     linked like others. Documents without an id are grouped, but name a group only
     where no member has an id. Repeated rows are kept.
     """
-    found = stored(docs.select("doc_id", fingerprints(shingle)(text_bytes("text"))["bits"].alias("bits")), "fingerprints")
-    distinct = stored(found.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(near_links(distinct, radius))
-    grouped = distinct.join(groups, F.col("bits") == F.col("node"), "left").select("bits", "first_id", F.coalesce("component", "bits").alias("component"))
-    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(names, "component").select("bits", "component_id")
-    return found.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    grouped = grouped_documents(docs, shingle, radius)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The documents of ``docs`` whose id names their group of near duplicates, with their own columns.
+    """One row of ``docs`` for each group of near duplicates, with its own columns.
 
-    Documents without an id stay where no member of their group has one.
+    It is the document whose id names the group, or one without an id where no member
+    has one. Of repeated rows and of different texts with that id, one stays.
     """
-    groups = group_near_duplicates(docs, shingle, radius)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("staying_id")).distinct()
-    row = docs.select(F.struct("*").alias("document"))
-    return row.join(stay, F.col("document.doc_id").eqNullSafe(F.col("staying_id")), "left_semi").select("document.*")
+    named = grouped_documents(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    copies = named.groupBy("component", "text_key", "doc_id").agg(F.count("*").alias("copies"))
+    stay = stored(copies.groupBy("component").agg(F.min(F.struct("text_key", "doc_id", "copies")).alias("kept")).select("kept.*"), "staying")
+    row = docs.select(F.struct("*").alias("document"), F.xxhash64(text_bytes("text")).alias("own_key"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key"))
+    once = row.join(stay.where("copies = 1"), same, "left_semi").select("document")
+    repeated = row.join(stay.where("copies > 1"), same).dropDuplicates(["doc_id", "text_key"]).select("document")
+    return once.unionByName(repeated).select("document.*")

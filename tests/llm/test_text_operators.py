@@ -206,7 +206,7 @@ def test_near_duplicates_equal_all_pairs(docs, none, texts):
     assert Counter(map(tuple, simhash.group_near_duplicates(docs).collect())) == want
     assert simhash.group_near_duplicates(none).count() == 0
     stay = {doc_id for doc_id, _, group in want if doc_id == group}
-    assert {r["doc_id"] for r in simhash.keep_one_of_each(docs).collect()} == stay
+    assert Counter(r["doc_id"] for r in simhash.keep_one_of_each(docs).collect()) == Counter(stay)
 
 
 def test_crowded_blocks_are_cut_into_tiles_without_losing_links(spark):
