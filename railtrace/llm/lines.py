@@ -128,8 +128,8 @@ def similar_words(a: list, b: list, min_similarity: float) -> bool:
     return edit_similarity(a, b) >= min_similarity
 
 
-def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np.ndarray, min_similarity: float, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
-    """Pairs of rows that connect all similar rows of equal ``meetings`` value.
+def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np.ndarray, min_similarity: float, similar: Callable[[int, int], bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all similar rows of equal ``meetings`` value, each from one row of a group to another.
 
     In order of length, a row is compared with those 1, 2, ... places on, as far as
     lengths allow. Rows are not similar if their ``marks`` differ in more places than the
@@ -142,7 +142,7 @@ def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np
     longest = np.minimum(np.floor(sizes / min_similarity + 1e-9).astype(np.int64), span - 1)
     partners = np.searchsorted(meetings * span + sizes, meetings * span + longest, side="right") - np.arange(len(order)) - 1
     edits = np.floor((1 - min_similarity) * sizes + 1e-9).astype(np.int64)
-    group, links, active, step = np.arange(len(order)), [], np.flatnonzero(partners), 1
+    group, active, step = np.arange(len(order)), np.flatnonzero(partners), 1
 
     def root(i: int) -> int:
         while group[i] != i:
@@ -158,13 +158,13 @@ def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np
             a, b = root(i), root(i + step)
             if a != b and similar(int(order[i]), int(order[i + step])):
                 group[max(a, b)] = min(a, b)
-                links.append((int(order[i]), int(order[i + step])))
         if len(near):
             while (group != group[group]).any():
                 group = group[group]
         step += 1
         active = active[partners[active] >= step]
-    return links
+    linked = np.flatnonzero(group != np.arange(len(order)))
+    return order[group[linked]], order[linked]
 
 
 def near_lines(rows: DataFrame, min_similarity: float) -> DataFrame:
@@ -182,8 +182,8 @@ def near_lines(rows: DataFrame, min_similarity: float) -> DataFrame:
         marks = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint64).reshape(-1, 4)
         words = part.column("words").to_pylist() if "words" in part.column_names else None
         similar = (lambda i, j: similar_words(words[i].split(), words[j].split(), min_similarity)) if words else lambda i, j: True
-        links = np.array(connect(meetings, sizes, bits.view(np.uint64), marks, min_similarity, similar), np.int64).reshape(-1, 2)
-        return pa.table({"a": keys[links[:, 0]], "b": keys[links[:, 1]]})
+        a, b = connect(meetings, sizes, bits.view(np.uint64), marks, min_similarity, similar)
+        return pa.table({"a": keys[a], "b": keys[b]})
 
     return met.groupBy("part").applyInArrow(link, "a long, b long")
 

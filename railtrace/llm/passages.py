@@ -85,11 +85,18 @@ def longer_windows(length: int, before: int):
     return F.arrow_udf(run, "places array<int>, hashes array<long>")
 
 
-def repeated_places(marked: DataFrame, later_only: bool) -> DataFrame:
-    """``doc_id``, ``text_key`` and the ``places`` whose hash is also in another document (with ``later_only``, in a smaller ``doc_id``)."""
+def repeated_places(marked: DataFrame, later_only: bool, at_once: int = 5_000) -> DataFrame:
+    """``doc_id``, ``text_key`` and the ``places`` whose hash is also in another document (with ``later_only``, in a smaller ``doc_id``).
+
+    The windows of a very common passage are looked up in parts of ``at_once``, so that no task gets them all.
+    """
     windows = marked.select("doc_id", "text_key", F.explode(F.arrays_zip("places", "hashes")).alias("w")).select("doc_id", "text_key", "w.places", "w.hashes")
-    shared = windows.groupBy("hashes").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    met = windows.join(shared, "hashes")
+    counts = windows.groupBy("hashes").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.ceil(F.count("*") / at_once).cast("int").alias("parts"))
+    shared = stored(counts.where("first_id < last_id").drop("last_id"), "shared-windows")
+    common = stored(shared.where("parts > 1").select("hashes", "parts"), "common-windows")
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id", "text_key", "places"), "parts"), F.lit(0)).cast("int")
+    dealt = windows.join(common, "hashes", "left").select(*windows.columns, part.alias("part"))
+    met = dealt.join(shared.select("hashes", "first_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")), ["hashes", "part"])
     met = met.where("doc_id > first_id") if later_only else met
     return met.groupBy("doc_id", "text_key").agg(F.collect_list("places").alias("places"))
 

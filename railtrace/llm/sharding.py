@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from railtrace.llm.texts import stored
 
 MILLION = 1_000_000
-#: Groups that fill more than one part in so many of a shard are placed one by one.
-FEW = 64
+#: Groups that fill more than one part in so many of a shard are placed one by one, as they could block each other.
+FEW = 8
 
 
 def hashed(n: int | Column, *columns: str) -> Column:
@@ -64,25 +64,22 @@ def place_groups(groups: DataFrame, room: int, shards: int) -> DataFrame:
     """``link``, a range ``low`` to ``high`` of its documents in parts per million, and their ``target`` shard.
 
     Groups that are large for a shard are few, so they are placed one by one before
-    the others; so are the last ones. Those between are drawn to shards in rounds,
-    until no waiting group fits anywhere.
+    the others. These are drawn to shards in rounds, until none is waiting or none of
+    them fits anywhere.
     """
-    spark, few = groups.sparkSession, FEW * shards
-    plain = lambda rows: [(row["link"], row["n"], row["votes"]) for row in rows.select("link", "n", "votes").collect()]
-    free, large = [room] * shards, F.col("n") * FEW > room
-    placed, drawn = place_each(plain(groups.where(large)), free, room), []
-    waiting = groups.where(~large)
-    while waiting.count() > few:
+    spark, large = groups.sparkSession, F.col("n") * FEW > room
+    free = [room] * shards
+    placed = place_each([(row["link"], row["n"], row["votes"]) for row in groups.where(large).select("link", "n", "votes").collect()], free, room)
+    drawn, waiting = [], groups.where(~large)
+    while waiting.head(1):
         queue = stored(propagate_once(waiting, free), "shard-queue")
-        drawn.append(queue.where("served").select("link", F.lit(0).alias("low"), F.lit(MILLION).alias("high"), "target"))
         served = queue.where("served").groupBy("target").agg(F.sum("n").alias("n")).collect()
         if not served:
             break
+        drawn.append(queue.where("served").select("link", F.lit(0).alias("low"), F.lit(MILLION).alias("high"), "target"))
         for row in served:
             free[row["target"]] -= row["n"]
         waiting = queue.where("NOT served").select("link", "n", "votes")
-    else:
-        placed += place_each(plain(waiting), free, room)
     return reduce(DataFrame.union, drawn, spark.createDataFrame(placed, "link long, low int, high int, target int"))
 
 

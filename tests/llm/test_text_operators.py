@@ -158,6 +158,18 @@ def test_groups_are_drawn_in_rounds_until_none_fits(spark, monkeypatch):
     assert set(Counter(r["target"] for r in placed).values()) == {25}
 
 
+def test_documents_are_drawn_to_where_most_of_their_neighbours_are(spark):
+    """Even a small table cuts hardly more links than keeping all groups whole, and every group stays where most of it was."""
+    texts = [f"pair {i // 3}" for i in range(300)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=4).collect()
+    shard = {r["doc_id"]: r["shard"] for r in rows}
+    cut = sum(shard[i] != shard[j] for group in range(0, 300, 3) for i, j in ((group, group + 1), (group, group + 2), (group + 1, group + 2)))
+    assert cut <= 4
+    votes = spark.createDataFrame([(i, 4, [int(s == i % 4) * 3 + int(s == (i + 1) % 4) for s in range(4)]) for i in range(40)], "link long, n long, votes array<long>")
+    placed = {r["link"]: r["target"] for r in sharding.place_groups(votes, 100, 4).collect()}
+    assert placed == {i: i % 4 for i in range(40)}
+
+
 def test_token_counts_equal_the_tokenizer(spark, texts, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = texts + [(70, "it's <|endoftext|> we'll　go\xa0on ΣΑΣ é 12345 <|endoftext|>."), (71, "naïve…co-op,,,x")]
@@ -275,6 +287,14 @@ def test_repeated_passages_equal_all_windows(docs, none, texts, window):
     assert passages.remove_repeated_passages(none, window).count() == 0
 
 
+@pytest.mark.parametrize("later_only", [True, False])
+def test_common_windows_are_looked_up_in_parts(spark, later_only):
+    rows = [(i, 0, [0, 5], [1, 100 + i]) for i in range(50)] + [(60, 0, [2, 3], [100, 100])]
+    marked = spark.createDataFrame(rows, "doc_id long, text_key long, places array<int>, hashes array<long>")
+    found = [{(r["doc_id"], tuple(sorted(r["places"]))) for r in passages.repeated_places(marked, later_only, n).collect()} for n in (3, 10**6)]
+    assert found[0] == found[1] == {(i, (0,)) for i in range(1, 50)} | {(60, (2, 3))} | (set() if later_only else {(0, (0, 5))})
+
+
 def test_page_languages_on_held_out_texts(spark):
     speak = {"en": "the of and to in is that for with water", "de": "der die und das nicht ein mit auch wasser ist"}
     text = lambda lang, seed: " ".join(random.Random(seed).choices(speak[lang].split(), k=60))
