@@ -23,12 +23,12 @@ SENSORS = tuple(name for name in FEATURE_NAMES if name.endswith("_mean"))
 COUNTERS = {"xenergkwh_plus": "energy_plus_kwh", "xenergkwh_minus": "energy_minus_kwh", "odometerK": "distance_km"}
 
 
-def minute_series(buckets: DataFrame) -> DataFrame:
-    """Add ``series``, equal for buckets of a locomotive that follow one another minute by minute.
+def minute_series(buckets: DataFrame, *keys: str) -> DataFrame:
+    """Add ``series``, equal for buckets of a locomotive (and of equal ``keys``) that follow one another minute by minute.
 
     A bucket's time less its rank in minutes does not change within such a series.
     """
-    rank = F.row_number().over(Window.partitionBy("locoid").orderBy("ts"))
+    rank = F.row_number().over(Window.partitionBy("locoid", *keys).orderBy("ts"))
     return buckets.withColumn("series", F.col("ts") - F.make_dt_interval(mins=rank))
 
 
@@ -130,28 +130,41 @@ def counter_ledger(samples: DataFrame, first_date: Column, last_date: Column, co
 
     A reading that exceeds all later ones is the last before a restart. Between
     restarts a counter gains whenever it passes its highest value so far, and
-    readings below that are dropouts. Readings at the same time are merged before
-    the windows, so a window holds one row per moment of a locomotive's counter.
+    readings below that are dropouts. Readings at the same time are merged first.
+    Windows over readings hold one day of a locomotive's counter; what other days
+    add comes from windows over one row per day.
     """
-    date = F.to_date("devicetime")
     moments = (
         nan_as_null(samples.select("locoid", "devicetime", *counters))
-        .where(date.between(first_date, last_date))
-        .groupBy("locoid", "devicetime")
+        .withColumn("date", F.to_date("devicetime"))
+        .where(F.col("date").between(first_date, last_date))
+        .groupBy("locoid", "date", "devicetime")
         .agg(*(F.max(name).cast("double").alias(name) for name in counters))
     )
     readings = moments.select(
-        "locoid", "devicetime", F.inline(F.array(*(F.struct(F.lit(name).alias("counter"), F.col(name).alias("value")) for name in counters)))
+        "locoid", "date", "devicetime", F.inline(F.array(*(F.struct(F.lit(name).alias("counter"), F.col(name).alias("value")) for name in counters)))
     )
-    counter, value = Window.partitionBy("locoid", "counter"), F.col("value")
-    all_before = (Window.unboundedPreceding, -1)
-    later = F.max("value").over(counter.orderBy(F.desc("devicetime")).rowsBetween(*all_before))
-    restarts = F.sum(F.col("is_last").cast("int")).over(counter.orderBy("devicetime").rowsBetween(*all_before))
-    highest = F.max("value").over(Window.partitionBy("locoid", "counter", "restarts").orderBy("devicetime").rowsBetween(*all_before))
+    value, before = F.col("value"), (Window.unboundedPreceding, -1)
+    series, within_day = ["locoid", "counter"], ["locoid", "counter", "date"]
+
+    def with_other_days(rows: DataFrame, figure: Column, over_days, order: Column, *more: str) -> DataFrame:
+        """Add ``others``: ``over_days`` of each day's ``figure``, over the days that come first in ``order``."""
+        days = rows.groupBy(*within_day, *more).agg(figure.alias("figure"))
+        others = over_days("figure").over(Window.partitionBy(*series, *more).orderBy(order).rowsBetween(*before))
+        return rows.join(days.select(*within_day, *more, others.alias("others")), [*within_day, *more])
+
+    later = F.max("value").over(Window.partitionBy(*within_day).orderBy(F.desc("devicetime")).rowsBetween(*before))
+    last_ones = (
+        with_other_days(readings, F.max("value"), F.max, F.desc("date"))
+        .withColumn("is_last", F.coalesce(value > F.greatest(later, "others"), value.isNotNull()).cast("int"))
+        .drop("others")
+    )
+    today = F.sum("is_last").over(Window.partitionBy(*within_day).orderBy("devicetime").rowsBetween(*before))
+    parts = with_other_days(last_ones, F.sum("is_last"), F.sum, F.col("date")).withColumn("restarts", F.coalesce(today, F.lit(0)) + F.coalesce("others", F.lit(0))).drop("others")
+    highest = F.max("value").over(Window.partitionBy(*within_day, "restarts").orderBy("devicetime").rowsBetween(*before))
     gains = (
-        readings.withColumn("is_last", F.coalesce(value > later, value.isNotNull()))
-        .withColumn("restarts", F.coalesce(restarts, F.lit(0)))
-        .withColumn("highest", F.coalesce(highest, value))
+        with_other_days(parts, F.max("value"), F.max, F.col("date"), "restarts")
+        .withColumn("highest", F.coalesce(F.greatest(highest, "others"), value))
         .withColumn("gain", F.when(value >= F.col("highest"), value - F.col("highest")))
     )
-    return gains.groupBy("locoid", date.alias("date")).agg(*(F.sum(F.when(F.col("counter") == name, F.col("gain"))).alias(figure) for name, figure in counters.items()))
+    return gains.groupBy("locoid", "date").agg(*(F.sum(F.when(F.col("counter") == name, F.col("gain"))).alias(figure) for name, figure in counters.items()))

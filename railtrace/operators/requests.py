@@ -8,13 +8,13 @@ Instead of filtering the scored table once per request, the scored table is
 first rolled up into one row per locomotive and day holding additive
 measures (row counts, sums, per-score counts, NULL counts, latest readings).
 Sessions repeat the same selection, so each distinct selection is computed once
-and its result handed to the requests that made it. A selection that names
-locomotives meets the daily roll-up on the locomotive; one for all locomotives meets
-it on the date range, of which a calendar offers few.
+and its result handed to the requests that made it. Its range is spread out to dates
+within those of the data, so it meets the daily roll-up on the date and, where it names
+locomotives, on these.
 
 Bucket-level answers (a time series, the twenty top buckets) work alike: top
 candidates are pre-ranked per locomotive and day, and a time series is an equi-join
-on the focus locomotive.
+on the focus locomotive and the date.
 """
 
 from __future__ import annotations
@@ -68,16 +68,20 @@ def daily_cells(scored: DataFrame) -> DataFrame:
     )
 
 
-def in_range() -> Column:
-    """Whether ``date`` lies in the range of a request; without a range every date does."""
-    return F.col("start_date").isNull() | F.col("date").between(F.col("start_date"), F.col("end_date"))
+def each_date(selections: DataFrame, rows: DataFrame) -> DataFrame:
+    """``selections`` once for each ``date`` of their range between the first and last date of ``rows``; all of these without a range."""
+    first, last = rows.agg(F.min("date"), F.max("date")).first()
+    start, end = F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last))
+    dates = F.when(start <= end, F.sequence(start, end))
+    return selections.withColumn("date", F.explode(dates)).drop("start_date", "end_date")
 
 
 def selected(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` (with ``locoid`` and ``date``) of each distinct ``selection`` among the requests."""
     distinct = requests.select("selection", "start_date", "end_date", "ids").dropDuplicates(["selection"])
-    named = distinct.where(F.size("ids") > 0).withColumn("locoid", F.explode("ids")).join(rows, "locoid").where(in_range())
-    every = distinct.where(F.size("ids") == 0).join(rows, in_range())
+    dated = each_date(distinct, rows)
+    named = dated.where(F.size("ids") > 0).withColumn("locoid", F.explode("ids")).join(rows, ["locoid", "date"])
+    every = dated.where(F.size("ids") == 0).join(rows, "date")
     columns = ["selection", *rows.columns]
     return named.select(columns).unionByName(every.select(columns))
 
@@ -222,13 +226,20 @@ def top_anomalies(requests: DataFrame, candidates: DataFrame, n: int = 20) -> Da
     )
 
 
-def sensor_series(requests: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per request its focus locomotive's buckets in the date range, flagged at its threshold."""
-    s = with_date(scored).select(
+def series_rows(scored: DataFrame) -> DataFrame:
+    """What a time series shows of each scored bucket."""
+    return with_date(scored).select(
         "locoid", "date", "ts", "anomaly_score", "temp_motor1_1_mean", "current_u_mean", "pressure_tr1_mean"
     )
-    r = requests.select("request_id", "threshold", "start_date", "end_date", F.col("focus_locoid").alias("locoid"))
-    return r.join(s, "locoid").where(in_range()).select(
+
+
+def sensor_series(requests: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per request its focus locomotive's buckets (``scored``, or stored ``series_rows``) in the date range, flagged at its threshold."""
+    rows = series_rows(scored)
+    focused = requests.withColumn("selection", F.concat_ws("|", "start_date", "end_date", F.concat(F.lit("#"), "focus_locoid")))
+    distinct = focused.where("focus_locoid IS NOT NULL").select("selection", "start_date", "end_date", F.col("focus_locoid").alias("locoid")).distinct()
+    shown = each_date(distinct, rows).join(rows, ["locoid", "date"])
+    return for_requests(focused, shown, "threshold").select(
         "request_id", "ts", "temp_motor1_1_mean", "current_u_mean", "pressure_tr1_mean",
         (F.col("anomaly_score") >= F.col("threshold")).alias("flagged"),
     )

@@ -64,7 +64,7 @@ def request_top_anomalies(spark: SparkSession, data_dir: str, scored: DataFrame
 
 
 def request_sensor_series(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
-    return rq.sensor_series(_requests(spark, data_dir, "time_series"), scored_table(spark, data_dir) if scored is None else scored)
+    return rq.sensor_series(_requests(spark, data_dir, "time_series"), _rolled_up(spark, data_dir, scored, roll_up=rq.series_rows))
 
 
 def dashboard_session_views(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
