@@ -45,25 +45,25 @@ class PostingList:
 class ItemIndex:
     """Postings of every word of the test items, and the words that a passage needs to reach the threshold.
 
-    ``holders`` tells how many of the ``n_docs`` searched texts hold a word.
+    ``holders`` tells how many of the ``n_docs`` searched texts hold a word, ``mean`` is
+    the usual length of all items, of which these may be a part.
     """
 
     texts: list[tuple[list[bytes], int]]
     holders: dict[bytes, int]
     n_docs: int
     threshold: float
+    mean: float
     k1: float = 1.2
     b: float = 0.75
 
     def __post_init__(self) -> None:
         counts = [Counter(words) for words, _ in self.texts]
-        mean = sum(len(words) for words, _ in self.texts) / max(len(self.texts), 1)
         self.postings, self.needed = defaultdict(PostingList), set()
-        self.longest = max((len(words) for words, _ in self.texts), default=0)
         for item, ((words, _), count) in enumerate(zip(self.texts, counts)):
             if not words:
                 continue
-            norm = self.k1 * (1 - self.b + self.b * len(words) / mean)
+            norm = self.k1 * (1 - self.b + self.b * len(words) / self.mean)
             idf = {word: math.log(1 + (self.n_docs - self.holders.get(word, 0) + 0.5) / (self.holders.get(word, 0) + 0.5)) for word in count}
             weight = {word: idf[word] * n * (self.k1 + 1) / (n + norm) for word, n in count.items()}
             total = sum(weight.values())
@@ -135,11 +135,17 @@ def mostly_held(part: list[bytes], held: set[bytes]) -> bool:
     return len(words - held) <= max(1, len(words) // 2)
 
 
-def leak_finder(ids: list[int], index: ItemIndex, min_overlap: float, shingle: int):
-    """The column function that lists the test items leaked into a text."""
+def first_shared(item: list[bytes], passage: list[bytes], shingle: int) -> int:
+    """The first place of the passage where one of the item's word shingles stands."""
+    size = min(shingle, len(item))
+    own = set(zip(*(item[i:] for i in range(size))))
+    return next((place for place, gram in enumerate(zip(*(passage[i:] for i in range(size)))) if gram in own), 0)
+
+
+def leak_finder(ids: list[int | None], index: ItemIndex, stride: int, min_overlap: float, shingle: int):
+    """The column function that lists the test items leaked into a text, searched in passages of twice ``stride`` words."""
 
     def start():
-        stride = max(index.longest, 1)
 
         def find(text: bytes) -> tuple:
             words = plain_words(text)
@@ -155,7 +161,7 @@ def leak_finder(ids: list[int], index: ItemIndex, min_overlap: float, shingle: i
                     # an edit in a short part breaks many of its shingles, but few of the whole item's
                     whole = mostly_held(item_words[:question], held) and mostly_held(item_words[question:], held) and overlap(item_words, passage, shingle) >= min_overlap
                     if (whole or min(shares) >= min_overlap) and score > leaks.get(item, (0,) * 3)[2]:
-                        leaks[item] = (ids[item], number * stride, score, *shares)
+                        leaks[item] = (ids[item], number * stride + first_shared(item_words, passage, shingle), score, *shares)
             return ([dict(zip(LEAK.fieldNames(), leak)) for leak in leaks.values()],)
 
         return find
@@ -166,19 +172,24 @@ def leak_finder(ids: list[int], index: ItemIndex, min_overlap: float, shingle: i
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.7, min_overlap: float = 0.8, shingle: int = 5, items_at_once: int = 20_000) -> DataFrame:
     """Every row of ``docs`` as the struct ``document`` with its ``leaks``: the benchmark items that its text holds.
 
-    ``benchmark`` has ``item_id`` and ``text``. Its index is held by every worker,
-    so larger benchmarks are searched in slices of ``items_at_once`` items, each
-    over all texts. Null and empty texts and items leak nothing, repeated rows
-    are searched alike, and repeated items count as one.
+    ``benchmark`` has ``item_id`` and ``text``. Items of fewer than ``shingle`` words, such as
+    "Yes.", occur in ordinary prose and are not searched for. An item without an id is
+    reported with a null one. The index is held by every worker, so larger benchmarks are
+    searched in slices of ``items_at_once`` items, each over all texts; the slices do not
+    change the result. Null and empty texts and items leak nothing, repeated rows are
+    searched alike, and repeated items count as one. ``first_word`` is where the item
+    begins in the text, in words from 0.
     """
     found = docs.select(F.struct("*").alias("document"), F.array().cast(T.ArrayType(LEAK)).alias("leaks"))
-    tests = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
-    slices, n_docs = -(-tests.count() // items_at_once), docs.count()
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    tests = benchmark.select(F.col("item_id").cast("long"), "text").distinct().withColumn("n_words", n_words).where(F.col("n_words") >= shingle)
+    n_items, mean, longest = tests.agg(F.count("*"), F.avg("n_words"), F.max("n_words")).first()
+    slices, n_docs = -(-n_items // items_at_once), docs.count()
     for part in range(slices):
-        rows = tests.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == part) if slices > 1 else tests
-        items = [(row["item_id"], split_item(row["text"])) for row in rows.collect()]
-        holders = document_frequencies(docs, {word for _, (words, _) in items for word in words})
-        finder = leak_finder([item for item, _ in items], ItemIndex([text for _, text in items], holders, n_docs, threshold), min_overlap, shingle)
+        rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).collect()
+        items = [split_item(row["text"]) for row in rows]
+        holders = document_frequencies(docs, {word for words, _ in items for word in words})
+        finder = leak_finder([row["item_id"] for row in rows], ItemIndex(items, holders, n_docs, threshold, mean), longest, min_overlap, shingle)
         found = found.withColumn("leaks", F.concat("leaks", finder(text_bytes("document.text"))["leaks"]))
     return found
 

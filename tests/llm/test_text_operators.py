@@ -194,6 +194,29 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark, docs, none):
     assert decontaminate.remove_leaks(none, bench).count() == 0
 
 
+def test_items_without_id_short_items_and_slices(spark):
+    """Made-up items; slicing the benchmark changes nothing."""
+    items = [(i, prose(700 + i, 20 + i)) for i in range(12)] + [(None, prose(720, 25)), (50, "Yes."), (51, "of the")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(i, f"{prose(730 + i, 7 * i)} {text} {prose(750 + i, 60)}") for i, (_, text) in enumerate(items)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    leaks = lambda **how: {r["document"]["doc_id"]: [(x["item"], x["first_word"]) for x in r["leaks"]] for r in decontaminate.find_leaks(docs, bench, **how).collect()}
+    assert leaks() == leaks(items_at_once=4) == {i: [(item, 7 * i)] if i < 13 else [] for i, (item, _) in enumerate(items)}
+
+
+def test_block_max_wand_equals_scoring_every_item():
+    rng = random.Random(6)
+    words = [f"w{i}".encode() for i in range(60)]
+    texts = [(rng.choices(words, k=rng.randrange(5, 12)), 4) for _ in range(400)]
+    holders = {word: rng.randrange(1, 900) for word in words}
+    index = decontaminate.ItemIndex(texts, holders, 1000, 0.6, 8.0)
+    weights = [{word: posting.weights[posting.items.index(item)] for word, posting in index.postings.items() if item in posting.items} for item in range(len(texts))]
+    for _ in range(200):
+        passage = set(rng.choices(words, k=14))
+        scores = {item: sum(own[word] for word in passage & own.keys()) for item, own in enumerate(weights)}
+        assert index.search(passage) == pytest.approx({item: score for item, score in scores.items() if score >= 0.6 - 1e-9})
+
+
 def near_groups(prints, radius):
     group = {i: {i} for i in range(len(prints))}
     for i in range(len(prints)):
