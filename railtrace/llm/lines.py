@@ -46,14 +46,18 @@ def slices(texts: list[bytes], at_once: int = 1 << 20) -> list[tuple[int, int]]:
     return [(start, end) for start, end in zip([0, *cuts], [*cuts, len(texts)]) if end > start]
 
 
-def fingerprints(hashes: np.ndarray, first: np.ndarray, sizes: np.ndarray, at_once: int = 1 << 18) -> np.ndarray:
+def fingerprints(hashes: np.ndarray, first: np.ndarray, sizes: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
     """The SimHash of each line: the bits that more than half of its words' hashes set."""
-    counts, cuts = np.zeros((len(first), 64), np.int32), np.unique(np.searchsorted(first, np.arange(0, len(hashes), at_once)))
+    more, cuts = np.zeros((len(first), 64), bool), np.unique(np.searchsorted(first, np.arange(0, len(hashes), at_once)))
     for start, end in zip(cuts, [*cuts[1:], len(first)]):
-        words = hashes[first[start] : first[end] if end < len(first) else len(hashes)]
-        bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        counts[start:end] = np.add.reduceat(bits, first[start:end] - first[start], axis=0, dtype=np.int32)
-    return np.packbits(2 * counts > sizes[:, None], axis=1, bitorder="little").view(np.int64)[:, 0]
+        begin = first[start]
+        bits = np.unpackbits(hashes[begin : first[end] if end < len(first) else len(hashes)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        # eight counters of one byte are added at a time, which is enough for lines of up to 255 words
+        counts = np.add.reduceat(bits.view(np.uint64), first[start:end] - begin, axis=0).view(np.uint8)
+        more[start:end] = counts > sizes[start:end, None] // 2
+        for i in start + np.flatnonzero(sizes[start:end] > 255):
+            more[i] = 2 * bits[first[i] - begin :][: sizes[i]].sum(axis=0, dtype=np.int64) > sizes[i]
+    return np.packbits(more, axis=1, bitorder="little").view(np.int64)[:, 0]
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -119,15 +123,34 @@ def edit_similarity(a: list, b: list) -> float:
     return 1 - distance / longest
 
 
-def similar_words(a: list, b: list, min_similarity: float) -> bool:
-    """Whether the edit similarity reaches ``min_similarity``; lines that share too few words are told apart first."""
+def similar_words(a: list, b: list, min_similarity: float, extra: int | None = None) -> bool:
+    """Whether the edit similarity reaches ``min_similarity``; lines that share too few words are told apart first.
+
+    ``extra`` is the number of different words that only ``a`` has, if it is known.
+    """
     longest = max(len(a), len(b))
     may_differ = (1 - min_similarity) * longest + 1e-9
-    if longest - min(len(a), len(b)) > may_differ or len(set(a) - set(b)) > may_differ:
+    if longest - min(len(a), len(b)) > may_differ or (len(set(a) - set(b)) if extra is None else extra) > may_differ:
         return False
     return edit_similarity(a, b) >= min_similarity
 
 
+class WordLists(dict):
+    """The words of each line of ``texts``, as a list and as a set, split when first asked for."""
+
+    def __init__(self, texts: list[bytes]) -> None:
+        self.texts = texts
+
+    def __missing__(self, i: int) -> tuple[list[bytes], frozenset[bytes]]:
+        words = self.texts[i].split()
+        self[i] = words, frozenset(words)
+        return self[i]
+
+    def similar(self, i: int, j: int, min_similarity: float) -> bool:
+        (a, own), (b, other) = self[i], self[j]
+        return similar_words(a, b, min_similarity, len(own - other))
+
+
 def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np.ndarray, min_similarity: float, similar: Callable[[int, int], bool]) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all similar rows of equal ``meetings`` value, each from one row of a group to another.
 
@@ -151,7 +174,11 @@ def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np
         return int(i)
 
     while len(active):
-        near = active[np.bitwise_count(bits[active] ^ bits[active + step]) <= RADIUS]
+        if 6 * len(active) > len(order):
+            # comparing all neighbours in place is faster than picking out most of them
+            near = np.flatnonzero((np.bitwise_count(bits[:-step] ^ bits[step:]) <= RADIUS) & (partners[:-step] >= step))
+        else:
+            near = active[np.bitwise_count(bits[active] ^ bits[active + step]) <= RADIUS]
         near = near[group[near] != group[near + step]]
         near = near[np.bitwise_count(marks[near] ^ marks[near + step]).sum(axis=1, dtype=np.int64) <= 2 * edits[near + step]]
         for i in near.tolist():
@@ -180,8 +207,8 @@ def near_lines(rows: DataFrame, min_similarity: float) -> DataFrame:
     def link(part: pa.Table) -> pa.Table:
         keys, sizes, bits, meetings = (part.column(name).to_numpy() for name in ("key", "size", "bits", "meeting"))
         marks = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint64).reshape(-1, 4)
-        words = part.column("words").to_pylist() if "words" in part.column_names else None
-        similar = (lambda i, j: similar_words(words[i].split(), words[j].split(), min_similarity)) if words else lambda i, j: True
+        words = WordLists(part.column("words").to_pylist()) if "words" in part.column_names else None
+        similar = (lambda i, j: words.similar(i, j, min_similarity)) if words else lambda i, j: True
         a, b = connect(meetings, sizes, bits.view(np.uint64), marks, min_similarity, similar)
         return pa.table({"a": keys[a], "b": keys[b]})
 
