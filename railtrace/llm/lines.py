@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from railtrace.llm.components import connected_components
 from railtrace.llm.simhash import TILE, bit_blocks, cut_into_tiles
-from railtrace.llm.texts import PLAIN, Powers, mixed, plain_words, stored, text_bytes
+from railtrace.llm.texts import PLAIN, Powers, WordHashes, mixed, plain_words, stored, text_bytes
 
 LINE = T.StructType([T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("size", T.IntegerType()), T.StructField("bits", T.LongType()), T.StructField("signature", T.BinaryType())])
 LINE_ARROW = to_arrow_type(LINE)
@@ -67,6 +67,15 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, first, axis=0)
 
 
+def wide_signatures(lines: list[bytes], width: int = 32) -> np.ndarray:
+    """As ``signatures``, with eight times as many bits, which also tell long lines apart."""
+    hashes, marks = WordHashes(), np.zeros((len(lines), width), np.uint64)
+    for row, line in zip(marks, lines):
+        own = hashes.of(line.split())
+        np.bitwise_xor.at(row, (own >> np.uint64(6) & np.uint64(width - 1)).astype(np.int64), np.uint64(1) << (own & np.uint64(63)))
+    return marks
+
+
 def mark_lines(texts: list[bytes], powers: Powers) -> tuple[np.ndarray, pa.StructArray]:
     """The text of each line that has words, and what ``LINE`` tells of it, for many texts at once; equal lines have equal keys."""
     hashes, line_of, up = split_words(texts, powers)
@@ -174,7 +183,7 @@ def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np
         return int(i)
 
     while len(active):
-        if 6 * len(active) > len(order):
+        if 2 * len(active) > len(order):
             # comparing all neighbours in place is faster than picking out most of them
             near = np.flatnonzero((np.bitwise_count(bits[:-step] ^ bits[step:]) <= RADIUS) & (partners[:-step] >= step))
         else:
@@ -206,9 +215,9 @@ def near_lines(rows: DataFrame, min_similarity: float) -> DataFrame:
 
     def link(part: pa.Table) -> pa.Table:
         keys, sizes, bits, meetings = (part.column(name).to_numpy() for name in ("key", "size", "bits", "meeting"))
-        marks = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint64).reshape(-1, 4)
         words = WordLists(part.column("words").to_pylist()) if "words" in part.column_names else None
-        similar = (lambda i, j: words.similar(i, j, min_similarity)) if words else lambda i, j: True
+        marks = wide_signatures(words.texts) if words is not None else np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint64).reshape(-1, 4)
+        similar = (lambda i, j: words.similar(i, j, min_similarity)) if words is not None else lambda i, j: True
         a, b = connect(meetings, sizes, bits.view(np.uint64), marks, min_similarity, similar)
         return pa.table({"a": keys[a], "b": keys[b]})
 
