@@ -96,16 +96,16 @@ def base_failed(found: Column) -> Column:
 
 
 def language_references(found: DataFrame) -> DataFrame:
-    """Mean histograms of each language over all its documents, given their ``lang`` and measures ``m``.
+    """Mean histograms of each language over all its different texts, given their ``lang`` and measures ``m``.
 
-    One row per language: ``lang``, ``n_docs`` and the two reference histograms.
-    Shares are averaged by document, so long documents do not outweigh others.
+    One row per language: ``lang`` and the two reference histograms. Shares are averaged
+    by text, so long texts do not outweigh others.
     """
     shares = found.select("lang", F.posexplode(F.concat("m.characters", "m.common_words")).alias("bin", "share"))
-    means = shares.groupBy("lang", "bin").agg(F.avg("share").alias("share"), F.count("*").alias("n"))
-    bins = means.groupBy("lang").agg(F.max("n").alias("n_docs"), F.transform(F.array_sort(F.collect_list(F.struct("bin", "share"))), lambda x: x["share"]).alias("shares"))
+    means = shares.groupBy("lang", "bin").agg(F.avg("share").alias("share"))
+    bins = means.groupBy("lang").agg(F.transform(F.array_sort(F.collect_list(F.struct("bin", "share"))), lambda x: x["share"]).alias("shares"))
     n = len(CLASSES)
-    return bins.select("lang", "n_docs", F.slice("shares", 1, n).alias("characters"), F.slice("shares", n + 1, len(VOCABULARY) + 1).alias("common_words"))
+    return bins.select("lang", F.slice("shares", 1, n).alias("characters"), F.slice("shares", n + 1, len(VOCABULARY) + 1).alias("common_words"))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -120,53 +120,51 @@ def length_band(n_words: Column) -> Column:
     return F.floor(F.log2(F.greatest(n_words, F.lit(1))))
 
 
-def word_limits(found: DataFrame, references: DataFrame, spread: float, min_docs: int) -> DataFrame:
+def word_limits(found: DataFrame, references: DataFrame, spread: float, usual: float, weight: int) -> DataFrame:
     """The largest common-word distance ``word_limit`` that is usual in each ``language`` and length ``band``.
 
     It lies ``spread`` times as far above the median as the upper quartile does, which
-    a minority of junk hardly moves. Bands of fewer than ``min_docs`` documents are left out.
+    a minority of junk hardly moves. A few texts tell little about what is usual, so
+    the limit is averaged with that of ``weight`` further texts at ``usual`` + 2 / sqrt(n)
+    for n words.
     """
     joined = found.join(references, found["lang"].eqNullSafe(references["lang"]))
     distance = jensen_shannon(F.col("m.common_words"), references["common_words"])
     strays = joined.select(references["lang"].alias("language"), length_band(F.col("m.n_words")).alias("band"), distance.alias("distance"))
-    usual = strays.groupBy("language", "band").agg(F.percentile_approx("distance", [0.5, 0.75]).alias("q"), F.count("*").alias("n")).where(F.col("n") >= min_docs)
-    return usual.select("language", "band", (F.col("q")[0] + spread * (F.col("q")[1] - F.col("q")[0])).alias("word_limit"))
-
-
-def judge_documents(
-    docs: DataFrame,
-    max_character_distance: float = 0.15,
-    max_word_distance: float = 0.2,
-    min_words: int = 50,
-    min_reference_docs: int = 20,
-    word_spread: float = 5.0,
-) -> DataFrame:
+    bands = strays.groupBy("language", "band").agg(F.percentile_approx("distance", [0.5, 0.75]).alias("q"), F.count("*").alias("n"))
+    own = F.col("q")[0] + spread * (F.col("q")[1] - F.col("q")[0])
+    general = usual + 2 / F.sqrt(F.pow(F.lit(2.0), F.col("band")))
+    return bands.select("language", "band", ((F.col("n") * own + weight * general) / (F.col("n") + weight)).alias("word_limit"))
+
+
+def judge_documents(docs: DataFrame, max_character_distance: float = 0.15, max_word_distance: float = 0.2, min_words: int = 50, word_spread: float = 5.0, prior_texts: int = 5) -> DataFrame:
     """Every row of ``docs`` as the struct ``document``, with its measures and ``kept``.
 
     ``kept`` is false where the base rules fail, or where either distance to the
     document's language exceeds its limit. Short documents stray further by chance.
-    So the limit for common words follows from how far all documents of that language
-    and length stray (``word_spread``, see ``word_limits``); where they are too few, it is
-    ``max_word_distance`` + 2 / sqrt(n) for n words. That for characters is
-    ``max_character_distance`` + 1 / sqrt(n). Histograms of fewer than ``min_words``
-    words are too noisy to compare, as are references drawn from fewer than
-    ``min_reference_docs`` documents; such documents pass the divergence rules.
+    So the limit for common words follows from how far all texts of that language
+    and length stray (``word_spread``, ``max_word_distance`` and ``prior_texts``, see
+    ``word_limits``). That for characters is ``max_character_distance`` + 1 / sqrt(n) for
+    n words. Histograms of fewer than ``min_words`` words are too noisy to compare; such
+    documents pass the divergence rules. References and limits count each different
+    text once, however many copies it has, and hold for languages of any size: the only
+    text of a language equals its reference and passes.
     A null text has no words and fails the base rules. Documents without a
     language form a group of their own. Repeated rows are judged alike.
     """
-    measured = docs.select("lang", measures(text_bytes("text")).alias("m")).where(~base_failed(F.col("m")))
-    found = stored(measured, "language-measures")
+    measured = docs.select("lang", F.xxhash64("text").alias("text_key"), measures(text_bytes("text")).alias("m")).where(~base_failed(F.col("m")))
+    found = stored(measured.dropDuplicates(["lang", "text_key"]), "language-measures")
     references = stored(language_references(found), "language-references")
-    limits = stored(word_limits(found, references, word_spread, min_reference_docs), "word-limits")
+    limits = stored(word_limits(found, references, word_spread, max_word_distance, prior_texts), "word-limits")
     row = docs.select(F.struct("*").alias("document"))
     judging = row.withColumn("m", measures(text_bytes("document.text")))
     joined = judging.join(references, F.col("document.lang").eqNullSafe(references["lang"]), "left")
-    joined = joined.join(F.broadcast(limits), F.col("document.lang").eqNullSafe(F.col("language")) & (length_band(F.col("m.n_words")) == F.col("band")), "left")
-    comparable = (F.col("m.n_words") >= min_words) & (F.col("n_docs") >= min_reference_docs)
+    joined = joined.join(limits, F.col("document.lang").eqNullSafe(F.col("language")) & (length_band(F.col("m.n_words")) == F.col("band")), "left")
+    comparable = F.col("m.n_words") >= min_words
     distance = lambda name: F.when(comparable, jensen_shannon(F.col(f"m.{name}"), references[name]))
     judged = joined.select("document", "m", "word_limit", distance("characters").alias("character_distance"), distance("common_words").alias("word_distance"))
     chance = 1 / F.sqrt(F.greatest(F.col("m.n_words"), F.lit(1)))
-    far = (F.col("character_distance") > max_character_distance + chance) | (F.col("word_distance") > F.coalesce("word_limit", max_word_distance + 2 * chance))
+    far = (F.col("character_distance") > max_character_distance + chance) | (F.col("word_distance") > F.col("word_limit"))
     failed = base_failed(F.col("m"))
     return judged.select(
         "document",

@@ -11,7 +11,7 @@ import re
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,27 +21,51 @@ BINS = 1 << 16
 #: Languages that pages under a country's suffix are usually in.
 SUFFIXES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "ar": "es", "uk": "en", "us": "en", "au": "en", "ie": "en", "nz": "en", "it": "it", "nl": "nl", "pt": "pt", "br": "pt", "pl": "pl"}
 
-_HIDDEN = re.compile(rb"<!--.*?-->|<(script|style|head|nav)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+#: What a reader of a page does not see: how it starts, and how it ends before a last ">".
+_HIDDEN = [(b"<!--", b"--"), (rb"<script\b", b"</script"), (rb"<style\b", b"</style"), (rb"<head\b", b"</head"), (rb"<nav\b", b"</nav")]
+_HIDDEN = [(re.compile(start + b".*?" + end + b"(?=>)", re.S), end + b">") for start, end in _HIDDEN]
+_TAG = re.compile(rb"<[^>]*>")
+#: The part of a host name that one owner registers, such as a.com or a.co.uk.
+_DOMAIN = r"(?:[^.]+\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+\.[^.]+|[^.]+)$"
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
+def visible_text(html: bytes) -> bytes:
+    """A page's text in lower case, without tags, comments, scripts, styles, head and navigation.
+
+    Each pattern is searched only up to its last end, so that what never ends is not
+    searched again from every start.
+    """
+    text = html.lower()
+    for pattern, end in _HIDDEN:
+        before, found, after = text.rpartition(end)
+        text = pattern.sub(b"<", before + found) + after
+    before, found, after = text.rpartition(b">")
+    return _TAG.sub(b" ", before + found) + after
+
+
 def sequence_bins(text: bytes) -> np.ndarray:
     """A bin for every three neighbouring bytes of a text's letters and spaces."""
     data = np.frombuffer(b" " + b" ".join(text.translate(_LETTERS).split()) + b" ", np.uint8).astype(np.uint32)
     return ((data[:-2] * 961 + data[1:-1] * 31 + data[2:]) * np.uint32(40503)) % BINS if len(data) > 3 else np.empty(0, np.uint32)
 
 
-def fit_letters(labelled: DataFrame, sample_size: int = 4000, smoothing: float = 0.5) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-likelihood of each bin in each, from up to ``sample_size`` different texts of ``text`` and ``lang``.
+def fit_letters(labelled: DataFrame, per_language: int = 1000, max_bytes: int = 20_000, smoothing: float = 0.5) -> tuple[list[str], np.ndarray]:
+    """Languages, and the log-likelihood of each bin in each, from a sample of ``text`` and ``lang``.
 
-    They are the texts with the smallest hashes, so the choice does not depend on how
-    the table is stored. Hashes are compared first, and only the chosen texts reach
-    the driver.
+    Each language gives up to ``per_language`` different texts of at most ``max_bytes``:
+    those with the smallest hashes, so the choice does not depend on how the table is
+    stored. Hashes are compared first, and only the chosen texts reach the driver.
     """
-    keyed = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("key"))
-    largest = keyed.select("key").distinct().orderBy("key").limit(sample_size).agg(F.max("key")).first()[0]
-    sample = keyed.where(F.col("key") <= F.lit(largest)).dropDuplicates(["key", "lang"]).collect()
-    languages = sorted({row["lang"] for row in sample})
+    keyed = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") <= max_bytes)).select("lang", "text", F.xxhash64("text").alias("key"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    smallest = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    largest = dict(smallest.groupBy("lang").agg(F.max("key")).collect())
+    if not largest:
+        return [], np.empty((0, BINS))
+    limits = F.create_map(*(F.lit(x) for pair in largest.items() for x in pair))
+    sample = keyed.where(F.col("key") <= limits[F.col("lang")]).dropDuplicates(["key", "lang"]).collect()
+    languages = sorted(largest)
     counts = np.full((len(languages), BINS), smoothing)
     for row in sample:
         counts[languages.index(row["lang"])] += np.bincount(sequence_bins(row["text"].encode()), minlength=BINS)
@@ -59,7 +83,7 @@ def text_evidence(model: np.ndarray, trust: float):
         table = np.ascontiguousarray(model.T)
 
         def weigh(html: bytes) -> tuple:
-            bins = sequence_bins(_HIDDEN.sub(b" ", html))
+            bins = sequence_bins(visible_text(html))
             return ((table[bins].sum(axis=0) * (min(1, trust / max(len(bins), 1)))).tolist(),)
 
         return weigh
@@ -84,7 +108,7 @@ def pointing_to(language: Column, languages: list[str], reliability: float) -> C
 
 
 def identify_languages(
-    pages: DataFrame, labelled: DataFrame, sample_size: int = 4000, trust: float = 200.0, declared_reliability: float = 0.9, suffix_reliability: float = 0.8, strength: float = 5.0
+    pages: DataFrame, labelled: DataFrame, per_language: int = 1000, trust: float = 200.0, declared_reliability: float = 0.9, suffix_reliability: float = 0.8, strength: float = 5.0
 ) -> DataFrame:
     """``page_id``, ``lang``, its ``probability`` and the evidence, one row per page.
 
@@ -94,17 +118,17 @@ def identify_languages(
     address share one host; a null or empty page is judged by its address and host
     alone. Repeated rows are judged alike. Without labelled rows ``lang`` is null.
     """
-    languages, model = fit_letters(labelled, sample_size)
+    languages, model = fit_letters(labelled, per_language)
     if not languages:
         none = F.lit(None).cast("string")
         return pages.select("page_id", none.alias("lang"), none.cast("double").alias("probability"), none.alias("text_lang"), none.alias("declared_lang"), none.alias("host"))
     html, url = F.coalesce("html", F.lit("")), F.coalesce("url", F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1))
-    declared = F.lower(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    declared = F.lower(F.regexp_extract(html, r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     suffix = F.create_map(*(F.lit(x) for pair in SUFFIXES.items() for x in pair))[F.element_at(F.split("host", r"\."), -1)]
     read = pages.select("page_id", host.alias("host"), declared.alias("declared"), text_evidence(model, trust)(text_bytes("html"))["text"].alias("text"))
     evidence = read.select(
-        "page_id", "host", F.substring_index("host", ".", -2).alias("domain"), "declared", "text",
+        "page_id", "host", F.regexp_extract("host", _DOMAIN, 0).alias("domain"), "declared", "text",
         summed([F.col("text"), pointing_to(F.col("declared"), languages, declared_reliability), pointing_to(suffix, languages, suffix_reliability)]).alias("logs"),
     )
     weighed = stored(evidence.withColumn("expected", normalised(F.col("logs"))), "page-evidence")

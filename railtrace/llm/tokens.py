@@ -2,16 +2,16 @@
 
 A tokenizer treats each word on its own, so a text has the sum of its words'
 tokens. Frequent words and their lengths are broadcast as one compact table;
-other words are encoded once by each worker and remembered there. Words never
-leave the task that reads them: for the table, tasks send only their most
-frequent words.
+other words are encoded once by each worker and remembered there, from one task to
+the next. Words never leave the task that reads them: for the table, each task sends
+only a bounded list of its most frequent words.
 """
 
 from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -24,23 +24,26 @@ from railtrace.llm.texts import text_bytes
 COUNTS = "n_bytes long, n_tokens long"
 
 
-def frequent_words(docs: DataFrame, table_size: int = 50_000, per_batch: int = 2_000) -> list[bytes]:
+def frequent_words(docs: DataFrame, table_size: int = 50_000, per_task: int = 2_000, at_once: int = 200_000) -> list[bytes]:
     """The words that stand out in all texts, at most ``table_size``.
 
-    Every Arrow batch of texts sends its ``per_batch`` most frequent words. The choice
-    only decides which words are looked up in the shared table, not any count.
+    Every task sends its ``per_task`` most frequent words and counts about ``at_once``
+    different ones at a time, the frequent half of which it carries on. The choice only
+    decides which words are looked up in the shared table, not any count.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
         for batch in batches:
-            counts = Counter()
             for text in batch.column(0):
                 counts.update(text.as_py().split())
-            top = counts.most_common(per_batch)
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
+                if len(counts) > at_once:
+                    counts = Counter(dict(counts.most_common(at_once // 2)))
+        top = [(word, n) for word, n in counts.most_common(per_task) if len(word) <= 64]
+        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
 
     found = docs.select(text_bytes("text").alias("text")).mapInArrow(count, "word binary, n long")
-    totals = found.groupBy("word").agg(F.sum("n").alias("n")).where(F.octet_length("word") <= 64)
+    totals = found.groupBy("word").agg(F.sum("n").alias("n"))
     return [bytes(row["word"]) for row in totals.orderBy(F.desc("n"), "word").limit(table_size).collect()]
 
 
@@ -62,37 +65,53 @@ def plain_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, cache_size: int = 500_000) -> DataFrame:
+class WordCounter:
+    """Counts tokens from the lengths of words.
+
+    Words outside the table of ``frequent`` ones are encoded when they first occur and
+    then kept in ``own``, until they take about ``room`` bytes.
+    """
+
+    def __init__(self, definition: str, frequent: dict[bytes, int], own: dict[bytes, int], room: int) -> None:
+        self.tokenizer, self.frequent, self.own, self.room = plain_tokenizer(definition), frequent, own, room
+        self.held = self.size(own)
+
+    @staticmethod
+    def size(words: Collection[bytes]) -> int:
+        return sum(map(len, words)) + 150 * len(words)
+
+    def count(self, words: list[bytes]) -> int:
+        frequent, own = self.frequent, self.own
+        if self.held > self.room:
+            own.clear()
+            self.held = 0
+        new = [word for word in set(words).difference(frequent) if word not in own]
+        if new:
+            own.update(word_lengths(self.tokenizer, new))
+            self.held += self.size(new)
+        return sum([frequent[word] if word in frequent else own[word] for word in words])
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, cache_bytes: int = 100_000_000) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens), one row per document.
 
     Counts equal those of the tokenizer on the whole text, without added special
     tokens. It must be one whose pre-tokenizer splits at ASCII white space and
-    drops it. A worker forgets its own words once they exceed ``cache_size`` and
+    drops it. A worker forgets its own words once they take about ``cache_bytes`` and
     encodes them anew. Null and empty texts have no tokens; repeated rows are
     counted alike.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     table = word_lengths(plain_tokenizer(definition), frequent_words(docs))
-    shared = docs.sparkSession.sparkContext.broadcast((definition, table))
+    # a worker reads a broadcast value once and keeps it, and what it has learned, for its later tasks
+    shared = docs.sparkSession.sparkContext.broadcast((definition, table, {}))
 
-    def count(batches: Iterator[tuple[pa.Array]]) -> Iterator[pa.Array]:
-        definition, frequent = shared.value
-        tokenizer, known = plain_tokenizer(definition), dict(frequent)
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = WordCounter(*shared.value, cache_bytes)
         for texts in batches:
-            sizes, totals = [], []
-            for text in texts:
-                data = text.as_py()
-                words = data.split()
-                new = set(words).difference(known)
-                if new:
-                    if len(known) - len(frequent) > cache_size:
-                        known = dict(frequent)
-                        new = set(words).difference(known)
-                    known.update(word_lengths(tokenizer, list(new)))
-                sizes.append(len(data))
-                totals.append(sum(map(known.__getitem__, words)))
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(totals, pa.int64())], ["n_bytes", "n_tokens"])
+            found = [(len(data), counter.count(data.split())) for data in (text.as_py() for text in texts)]
+            yield pa.StructArray.from_arrays([pa.array([n[i] for n in found], pa.int64()) for i in (0, 1)], ["n_bytes", "n_tokens"])
 
     count.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     counts = F.arrow_udf(count, COUNTS)(text_bytes("text"))

@@ -86,6 +86,16 @@ def test_short_word_lists_are_rejected(spark):
     assert {r["document"]["doc_id"] for r in judged if not r["kept"]} == {100}
 
 
+def test_copies_and_small_languages_do_not_change_verdicts(spark):
+    junk = " ".join(word + "$$%%&&" for word in prose(999, 200).split())
+    copied = " ".join("".join(random.Random(5).choices("abcdefghij", k=6)) for _ in range(120))
+    copies = [(1000 + i, copied, "en") for i in range(200)]
+    for good, more in ((15, []), (40, []), (60, copies)):
+        rows = [(i, prose(i, 120), "en") for i in range(good)] + [(500, junk, "en"), (501, prose(7, 90), "xx")] + more
+        judged = divergence.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+        assert {r["document"]["doc_id"] for r in judged if not r["kept"] and r["document"]["doc_id"] < 1000} == {500}
+
+
 def test_license_phrases(spark, none):
     mit = " ".join("permission is hereby granted free of charge to any person obtaining a copy".split())
     rows = [(1, "Released UNDER the MIT-License. x under the mit license"), (2, "Apache License, Version 2.0; cc-by-nc"), (3, mit), (4, None), (5, "under the mit")]
@@ -98,6 +108,28 @@ def test_license_phrases(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_license_texts_and_file_headers(spark):
+    header = "// This program is free software: you can redistribute it and/or modify\n// it under the terms of the GNU {}General Public License as published by\n// the Free Software Foundation, either version {} of the License, or\n// (at your option) any later version.\n"
+    rows = [(label, f"int x;\n{text.replace('[', '').replace(']', '')} the copyright holders") for label, text in licenses.LICENSE_TEXTS]
+    rows += [("gpl-3", header.format("", 3)), ("gpl-2", header.format("", 2)), ("lgpl", header.format("Lesser ", 3))]
+    rows += [("mpl,mpl-2", "subject to the terms of the Mozilla Public\n# License, v. 2.0."), ("", " ".join(["license software the"] * 50_000)), ("gpl-3", header.format("", 3))]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [(r["doc_id"], r["labels"]) for r in got] == [(label, label) for label, _ in rows]
+
+
+def test_phrases_equal_a_plain_search():
+    rng, phrases = random.Random(4), [*licenses.BASE_PHRASES, *licenses.NOTICES]
+    index = licenses.PhraseIndex({b"license": 90, b"the": 200, b"mit": 3})
+    for _ in range(300):
+        words = " ".join(rng.choice(phrases) if rng.random() < 0.4 else rng.choice("the by cc license mit 2 version bsd".split()) for _ in range(12)).encode().split()
+        want = {}
+        for phrase in phrases:
+            parts = phrase.encode().split()
+            if places := [i for i in range(len(words)) if words[i : i + len(parts)] == parts]:
+                want[phrase] = places
+        assert {phrase: sorted(places) for phrase, places in index.find(words).items()} == want
+
+
 def test_packing_is_an_exact_round_trip(docs, none, texts):
     capacities = (256, 1024, 4096)
     rows = packing.packed_sequences(docs, capacities).collect()
@@ -183,6 +215,15 @@ def test_token_counts_equal_the_tokenizer(spark, texts, none):
     assert tokens.count_tokens(none, path).count() == 0
 
 
+def test_learned_words_are_forgotten_when_they_take_too_much_room():
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    counter = tokens.WordCounter(definition, {b"the": 1}, {}, room=2000)
+    for i in range(40):
+        words = f"the word{i} {'blob' * 200}{i} the".encode().split()
+        assert counter.count(words) == len(counter.tokenizer.encode(b" ".join(words).decode()).ids)
+        assert tokens.WordCounter.size(counter.own) <= 2000 + tokens.WordCounter.size(words)
+
+
 def test_benchmark_items_are_found_whole_and_nearly_whole(spark, docs, none):
     item = "Which colour has the third lantern on the old pier. It is painted deep crimson with silver edges."
     near = item.replace("silver", "golden").replace("old pier", "old pier")
@@ -326,3 +367,20 @@ def test_page_languages_on_held_out_texts(spark):
     rows += [(30, "https://h1.example.org/x", None), (31, None, '<html lang="de"><p></p>'), (32, "http://x.example.de/", "")]
     got = {r["page_id"]: r["lang"] for r in language.identify_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), labelled).collect()}
     assert got == {i: ("en", "de")[i % 2] for i in range(20)} | {30: "de", 31: "de", 32: "de"}
+
+
+def test_visible_text_of_pages():
+    page = b"<HTML><head><title>no</title></HEAD><!-- <b>no --><nav>no</nav><script>if (a<b) no()</script><p class=x>Yes <b>and</b> yes</p> 1 < 2"
+    assert language.visible_text(page).split() == b"yes and yes 1 < 2".split()
+    for unclosed in (b"<", b"<nav>", b"<!--", b"<head <script "):
+        assert len(language.visible_text(unclosed * 200_000)) > 0
+
+
+def test_pages_of_odd_shapes(spark, none):
+    labelled = spark.createDataFrame([("the of and water", "en"), ("der die das wasser", "de"), (None, "fr"), ("x" * 30_000, "es")], "text string, lang string")
+    schema = "page_id long, url string, html string"
+    rows = [(1, "https://a.co.uk/", "<p>" + "the water of " * 100_000), (2, None, "der die das wasser " * 20), (2, None, "der die das wasser " * 20)]
+    got = language.identify_languages(spark.createDataFrame(rows, schema), labelled).collect()
+    assert sorted((r["page_id"], r["lang"]) for r in got) == [(1, "en"), (2, "de"), (2, "de")]
+    assert language.identify_languages(spark.createDataFrame([], schema), labelled).count() == 0
+    assert [r["lang"] for r in language.identify_languages(spark.createDataFrame(rows[:1], schema), none.select("text", "lang")).collect()] == [None]
