@@ -14,7 +14,9 @@ on a second arrival column, so the bookkeeping is done here with
   arrival rate times the lateness),
 * ``last`` - one row per locomotive with its last emitted bucket, for
   differences against the previous bucket,
-* ``sink`` - the emitted rows, and
+* ``sink`` - the emitted rows,
+* ``late`` - samples that came out of arrival order, after their bucket was
+  emitted; they are kept aside and change no emitted row, and
 * ``progress`` - the arrival clock after each batch.
 
 Every write is keyed by the micro-batch id and overwrites only that batch's
@@ -113,7 +115,9 @@ class BucketStream:
         # two values: the batch's arrival clock and the earliest deadline of its counted samples
         arrivals, earliest = batch_df.agg(F.max("received_at"), F.min(F.when(in_time, self.deadline()))).first()
         if None not in (prev_clock, earliest) and earliest <= prev_clock:
-            raise ValueError(f"samples out of arrival order: a bucket final at {earliest} was emitted by {prev_clock}")
+            emitted = F.col("_deadline") <= F.lit(prev_clock)
+            self._write(new.where(emitted), "late", batch)
+            new = new.where(~emitted)
         clock = max([c for c in (prev_clock, arrivals) if c is not None], default=None)
         pending = self._read("pending", prev)
         rows = new if pending is None else pending.drop(BATCH).unionByName(new)

@@ -91,3 +91,19 @@ def test_bucket_stream_restart_neither_loses_nor_repeats(spark, scratch):
     w = want.toPandas().sort_values(["locoid", "ts"]).reset_index(drop=True)
     assert len(g) == len(w)
     pd.testing.assert_frame_equal(g[w.columns], w, check_dtype=False, rtol=1e-9, atol=1e-9)
+
+
+def test_bucket_stream_keeps_samples_of_emitted_buckets_aside(spark):
+    samples = read_samples(spark, f"{data_root()}/sf0.001").where("devicetime IS NOT NULL")
+    stream = BucketStream(spark, run_dir(spark, "stream_order_test"), "1 minute", LATENESS, finalize_features)
+    in_time = stream.counted(samples).drop("_deadline")
+    cut = in_time.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    newer = in_time.where(F.col("received_at") >= F.lit(cut))
+    stream.process(newer, 0)
+    emitted = stream.emitted().count()
+    older = in_time.where(F.col("received_at") < F.lit(cut))
+    stream.process(older, 1)
+    stream.process(in_time.limit(0), 2, drain=True)
+    late = spark.read.parquet(f"{stream.state}/late").count()
+    assert emitted > 0 and 0 < late <= older.count()
+    assert stream.emitted().count() == stream.emitted().select("locoid", "ts").distinct().count()
