@@ -16,9 +16,9 @@ back does not change.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtrace.config import DEFAULT_FEATURES, FeatureConfig
@@ -60,21 +60,42 @@ def compact(spark: SparkSession, path: str, into: str) -> None:
     write_version(current(spark, path), into, 0, "errorifexists")
 
 
+def on_dates(timestamp: Column, dates: list[date], max_ranges: int = 50) -> Column:
+    """Whether ``timestamp`` may lie on one of ``dates``, as ranges that a scan can use to skip data.
+
+    Neighbouring dates share a range. Beyond ``max_ranges``, the ranges with the smallest
+    gaps are joined, so further dates may pass but none is lost.
+    """
+    days = sorted(set(dates))
+    gaps = sorted(((later - day).days, i) for i, (day, later) in enumerate(zip(days, days[1:]), 1))
+    cuts = sorted(i for days_apart, i in gaps[-(max_ranges - 1) :] if days_apart > 1)
+    found = F.lit(False)
+    for start, end in zip([0, *cuts], [*cuts, len(days)]) if days else ():
+        first, after = (datetime.combine(day, time()) for day in (days[start], days[end - 1] + timedelta(days=1)))
+        found |= (timestamp >= F.lit(str(first)).cast("timestamp_ntz")) & (timestamp < F.lit(str(after)).cast("timestamp_ntz"))
+    return found
+
+
 def merge_samples(spark: SparkSession, path: str, all_samples: DataFrame, new_samples: DataFrame,
                   cfg: FeatureConfig = DEFAULT_FEATURES) -> int:
     """Merge ``new_samples`` into the stored table at ``path``; returns the version written.
 
     ``all_samples`` is every sample received so far, the new ones included; it
-    supplies the old samples of reopened buckets. Of the stored table, only keys and
+    supplies the old samples of reopened buckets and is read only on the dates of the
+    new ones. Of the stored table, only keys and
     temperatures are read to find the changed rates, and whole rows only from the
     dates that hold one.
     """
     version = int(read_versions(spark, path).agg(F.max(VERSION)).first()[0]) + 1
     bucket = feat.bucket_start("devicetime", cfg.bucket)
     timed = lambda samples: clean_samples(samples).where(F.col("devicetime").isNotNull()).withColumn("_ts", bucket)
-    touched = timed(new_samples).select("locoid", "_ts").distinct()
     folder = run_dir(spark, "feature_table_merge")
-    feat.bucket_aggregate(timed(all_samples).join(touched, ["locoid", "_ts"], "left_semi"), cfg=cfg).write.parquet(f"{folder}/rebuilt")
+    timed(new_samples).select("locoid", "_ts").distinct().write.parquet(f"{folder}/touched")
+    touched = spark.read.parquet(f"{folder}/touched")
+    # a bucket may end on the next day; one value per calendar date to the driver
+    ends = F.array(F.to_date("_ts"), F.to_date(F.col("_ts") + F.expr(f"INTERVAL {cfg.bucket}")))
+    reopened = on_dates(F.col("devicetime"), [row["date"] for row in touched.select(F.explode(ends).alias("date")).distinct().collect()])
+    feat.bucket_aggregate(timed(all_samples).where(reopened).join(touched, ["locoid", "_ts"], "left_semi"), cfg=cfg).write.parquet(f"{folder}/rebuilt")
     rebuilt = spark.read.parquet(f"{folder}/rebuilt")
 
     temperature = ["locoid", "ts", "temp_motor1_1_mean"]

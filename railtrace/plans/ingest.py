@@ -45,10 +45,13 @@ def ingest_deliveries(spark: SparkSession, files: DataFrame, lines: DataFrame, l
     entries = ranked.select("file_id", "file_name", "delivered_at", "superseded", action.alias("action"), F.lit(batch).alias("batch")).cache()
     try:
         # a few numbers to the driver
-        taken = {r["action"]: r["count"] for r in entries.groupBy("action").count().collect()}
-        if not taken:
+        counts = entries.groupBy("action").agg(F.count("*").alias("n"), F.min("file_id").alias("first"), F.max("file_id").alias("last")).collect()
+        if not counts:
             lk.append_log(entries, lake)
             return 0
+        taken = {r["action"]: r["n"] for r in counts}
+        # deliveries are numbered as they arrive, so the scan can skip the lines of earlier ones
+        lines = lines.where(F.col("file_id").between(min(r["first"] for r in counts), max(r["last"] for r in counts)))
         staged = run_dir(spark, "parsed_exports")
         ingest.bind_rows(ingest.decode_lines(lines.join(entries.select("file_id"), "file_id", "left_semi")), entries).write.parquet(staged)
         parsed = spark.read.parquet(staged)

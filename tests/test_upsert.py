@@ -36,3 +36,13 @@ def test_merge_rewrites_only_changed_buckets(spark):
     assert table(smaller) == merged and upsert.read_versions(spark, smaller).count() == len(merged)
     plan = upsert.current(spark, path, [day.date()])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [(date" in plan or "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_date_ranges_lose_no_date(spark):
+    start = dt.date(2025, 1, 1)
+    times = spark.range(0, 24 * 60).select(F.expr("timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, 0, int(id))").alias("t"))
+    on = lambda numbers, most: {row["d"] for row in times.where(upsert.on_dates(F.col("t"), [start + dt.timedelta(days=n) for n in numbers], most)).select(F.to_date("t").alias("d")).distinct().collect()}
+    days = lambda numbers: {start + dt.timedelta(days=n) for n in numbers}
+    assert on([5, 3, 4, 9, 9, 20], 50) == days([3, 4, 5, 9, 20])
+    assert on([3, 5, 20], 2) == days([3, 4, 5, 20])
+    assert on([], 50) == set()
