@@ -58,8 +58,11 @@ def fit_letters(labelled: DataFrame, per_language: int = 1000, max_bytes: int =
     stored. Hashes are compared first, and only the chosen texts reach the driver.
     """
     keyed = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") <= max_bytes)).select("lang", "text", F.xxhash64("text").alias("key"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    smallest = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    smallest = keyed.select("lang", "key").distinct()
+    # first within parts of each language, so that no task sees all hashes of a common one
+    for part in (F.pmod("key", F.lit(256)), F.lit(0)):
+        place = F.row_number().over(Window.partitionBy("lang", part).orderBy("key"))
+        smallest = smallest.withColumn("place", place).where(F.col("place") <= per_language)
     largest = dict(smallest.groupBy("lang").agg(F.max("key")).collect())
     if not largest:
         return [], np.empty((0, BINS))
