@@ -2,9 +2,9 @@
 
 Lines are normalised to their words. The SimHash of similar lines differs in few bits,
 so some of its blocks are likely to be equal: lines meet by these. Of those that meet,
-lengths, fingerprints and a finer signature tell nearly all different ones apart. For
-the others the words are fetched, and their edit similarity decides. Only links that
-connect new lines are written, never all pairs of a group.
+lengths and whole fingerprints tell nearly all different ones apart. For the others the
+words are fetched, and their edit similarity decides. Only links that connect new lines
+are written, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from railtrace.llm.components import connected_components
 from railtrace.llm.simhash import TILE, bit_blocks, cut_into_tiles
 from railtrace.llm.texts import PLAIN, Powers, WordHashes, mixed, plain_words, stored, text_bytes
 
-LINE = T.StructType([T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("size", T.IntegerType()), T.StructField("bits", T.LongType()), T.StructField("signature", T.BinaryType())])
+#: The fingerprint's columns of 64 bits, the blocks of each, of which similar lines share one, and how many bits may differ in all.
+BITS, BLOCKS, RADIUS = ("bits", "more_bits"), 5, 26
+LINE = T.StructType([T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("size", T.IntegerType()), *(T.StructField(name, T.LongType()) for name in BITS)])
 LINE_ARROW = to_arrow_type(LINE)
 #: As ``plain_words`` reads texts, with line ends kept.
 _LINES = PLAIN[:10] + b"\n" + PLAIN[11:]
-#: Blocks of the fingerprint, of which similar lines share one, and how many of its bits may differ.
-BLOCKS, RADIUS = 6, 14
 
 
 def split_words(texts: list[bytes], powers: Powers) -> tuple[np.ndarray, ...]:
@@ -47,28 +47,31 @@ def slices(texts: list[bytes], at_once: int = 1 << 20) -> list[tuple[int, int]]:
 
 
 def fingerprints(hashes: np.ndarray, first: np.ndarray, sizes: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
-    """The SimHash of each line: the bits that more than half of its words' hashes set."""
-    more, cuts = np.zeros((len(first), 64), bool), np.unique(np.searchsorted(first, np.arange(0, len(hashes), at_once)))
+    """The SimHash of each line, a row for each column of ``BITS``: the bits that more than half of its different words set.
+
+    Counting each word once keeps frequent words from making all long lines alike.
+    """
+    more, cuts = np.zeros((len(first), 64 * len(BITS)), bool), np.unique(np.searchsorted(first, np.arange(0, len(hashes), at_once)))
+    cuts = cuts[cuts < len(first)].tolist()
     for start, end in zip(cuts, [*cuts[1:], len(first)]):
-        begin = first[start]
-        bits = np.unpackbits(hashes[begin : first[end] if end < len(first) else len(hashes)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        own = hashes[first[start] : first[end] if end < len(first) else len(hashes)]
+        lines = np.arange(end - start, dtype=np.uint64) << np.uint64(40)
+        words = np.unique(np.repeat(lines, sizes[start:end]) | own >> np.uint64(24))
+        begin = np.searchsorted(words, lines)
+        different = np.diff(begin, append=len(words))
+        words &= np.uint64((1 << 40) - 1)
+        spread = np.column_stack([mixed(words + np.uint64(i << 40)) for i in range(1, len(BITS) + 1)])
+        bits = np.unpackbits(spread.view(np.uint8), axis=1, bitorder="little")
         # eight counters of one byte are added at a time, which is enough for lines of up to 255 words
-        counts = np.add.reduceat(bits.view(np.uint64), first[start:end] - begin, axis=0).view(np.uint8)
-        more[start:end] = counts > sizes[start:end, None] // 2
-        for i in start + np.flatnonzero(sizes[start:end] > 255):
-            more[i] = 2 * bits[first[i] - begin :][: sizes[i]].sum(axis=0, dtype=np.int64) > sizes[i]
-    return np.packbits(more, axis=1, bitorder="little").view(np.int64)[:, 0]
-
-
-def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """256 bits for each line, each telling whether an odd number of its words fall there; an edit changes two at most."""
-    bits = np.zeros((len(hashes), 4), np.uint64)
-    bits[np.arange(len(hashes)), (hashes >> np.uint64(6) & np.uint64(3)).astype(np.int64)] = np.uint64(1) << (hashes & np.uint64(63))
-    return np.bitwise_xor.reduceat(bits, first, axis=0)
+        counts = np.add.reduceat(bits.view(np.uint64), begin, axis=0).view(np.uint8)
+        more[start:end] = counts > different[:, None] // 2
+        for i in np.flatnonzero(different > 255):
+            more[start + i] = 2 * bits[begin[i] :][: different[i]].sum(axis=0, dtype=np.int64) > different[i]
+    return np.ascontiguousarray(np.packbits(more, axis=1, bitorder="little").view(np.int64).T)
 
 
-def wide_signatures(lines: list[bytes], width: int = 32) -> np.ndarray:
-    """As ``signatures``, with eight times as many bits, which also tell long lines apart."""
+def signatures(lines: list[bytes], width: int = 32) -> np.ndarray:
+    """2,048 bits for each line, each telling whether an odd number of its words fall there; an edit changes two at most."""
     hashes, marks = WordHashes(), np.zeros((len(lines), width), np.uint64)
     for row, line in zip(marks, lines):
         own = hashes.of(line.split())
@@ -85,10 +88,9 @@ def mark_lines(texts: list[bytes], powers: Powers) -> tuple[np.ndarray, pa.Struc
     if not len(sizes):
         return numbers, pa.array([], LINE_ARROW)
     keys = mixed(np.add.reduceat(hashes * up[np.arange(len(hashes)) - np.repeat(first, sizes)], first))
-    signature = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.arange(0, 32 * len(sizes) + 1, 32, dtype=np.int32)), pa.py_buffer(signatures(hashes, first))])
     before = np.cumsum([0] + [text.count(b"\n") + 1 for text in texts])
     text_of = np.searchsorted(before, numbers, side="right") - 1
-    columns = [pa.array(numbers - before[text_of], pa.int32()), pa.array(keys.view(np.int64)), pa.array(sizes, pa.int32()), pa.array(fingerprints(hashes, first, sizes)), signature]
+    columns = [pa.array(numbers - before[text_of], pa.int32()), pa.array(keys.view(np.int64)), pa.array(sizes, pa.int32()), *map(pa.array, fingerprints(hashes, first, sizes))]
     return text_of, pa.StructArray.from_arrays(columns, fields=list(LINE_ARROW))
 
 
@@ -160,16 +162,17 @@ class WordLists(dict):
         return similar_words(a, b, min_similarity, len(own - other))
 
 
-def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np.ndarray, min_similarity: float, similar: Callable[[int, int], bool]) -> tuple[np.ndarray, np.ndarray]:
+def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np.ndarray | None, min_similarity: float, similar: Callable[[int, int], bool]) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all similar rows of equal ``meetings`` value, each from one row of a group to another.
 
     In order of length, a row is compared with those 1, 2, ... places on, as far as
-    lengths allow. Rows are not similar if their ``marks`` differ in more places than the
-    allowed edits can change. Rows that are connected already are not compared again.
+    lengths allow. Rows are not similar if more than ``RADIUS`` of their ``bits`` differ, or
+    more of their ``marks`` than the allowed edits can change. Rows that are connected
+    already are not compared again.
     """
     order = np.lexsort((sizes, meetings))
     _, meetings = np.unique(meetings[order], return_inverse=True)
-    sizes, bits, marks = sizes[order].astype(np.int64), bits[order], marks[order]
+    sizes, bits, marks = sizes[order].astype(np.int64), bits[:, order], None if marks is None else marks[order]
     span = int(sizes.max(initial=0)) * 2 + 2
     longest = np.minimum(np.floor(sizes / min_similarity + 1e-9).astype(np.int64), span - 1)
     partners = np.searchsorted(meetings * span + sizes, meetings * span + longest, side="right") - np.arange(len(order)) - 1
@@ -185,11 +188,12 @@ def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np
     while len(active):
         if 2 * len(active) > len(order):
             # comparing all neighbours in place is faster than picking out most of them
-            near = np.flatnonzero((np.bitwise_count(bits[:-step] ^ bits[step:]) <= RADIUS) & (partners[:-step] >= step))
+            near = np.flatnonzero((np.bitwise_count(bits[:, :-step] ^ bits[:, step:]).sum(axis=0, dtype=np.uint8) <= RADIUS) & (partners[:-step] >= step))
         else:
-            near = active[np.bitwise_count(bits[active] ^ bits[active + step]) <= RADIUS]
+            near = active[np.bitwise_count(bits[:, active] ^ bits[:, active + step]).sum(axis=0, dtype=np.uint8) <= RADIUS]
         near = near[group[near] != group[near + step]]
-        near = near[np.bitwise_count(marks[near] ^ marks[near + step]).sum(axis=1, dtype=np.int64) <= 2 * edits[near + step]]
+        if marks is not None:
+            near = near[np.bitwise_count(marks[near] ^ marks[near + step]).sum(axis=1, dtype=np.int64) <= 2 * edits[near + step]]
         for i in near.tolist():
             a, b = root(i), root(i + step)
             if a != b and similar(int(order[i]), int(order[i + step])):
@@ -204,21 +208,22 @@ def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np
 
 
 def near_lines(rows: DataFrame, min_similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between the keys of lines that meet by an equal ``block`` and ``value`` and may reach ``min_similarity`` by their signatures.
+    """Links ``a``, ``b`` between the keys of lines that meet by an equal ``block`` and ``value`` and may reach ``min_similarity`` by their lengths and fingerprints.
 
     Where ``rows`` also has ``words``, links reach that edit similarity.
     """
-    columns = ["key", "size", "bits", "signature"] + ["words"] * ("words" in rows.columns)
+    columns = ["key", "size", *BITS] + ["words"] * ("words" in rows.columns)
     meeting = F.xxhash64("block", "value", "low", "high")
-    parts = max(1, rows.count() // 20_000)
+    # comparing words takes longer than comparing fingerprints
+    parts = max(1, rows.count() // (2_000 if "words" in rows.columns else 50_000))
     met = cut_into_tiles(rows, columns).select(F.pmod(meeting, F.lit(parts)).alias("part"), meeting.alias("meeting"), *columns)
 
     def link(part: pa.Table) -> pa.Table:
-        keys, sizes, bits, meetings = (part.column(name).to_numpy() for name in ("key", "size", "bits", "meeting"))
+        keys, sizes, meetings, *bits = (part.column(name).to_numpy() for name in ("key", "size", "meeting", *BITS))
         words = WordLists(part.column("words").to_pylist()) if "words" in part.column_names else None
-        marks = wide_signatures(words.texts) if words is not None else np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint64).reshape(-1, 4)
+        marks = None if words is None else signatures(words.texts)
         similar = (lambda i, j: words.similar(i, j, min_similarity)) if words is not None else lambda i, j: True
-        a, b = connect(meetings, sizes, bits.view(np.uint64), marks, min_similarity, similar)
+        a, b = connect(meetings, sizes, np.stack(bits).view(np.uint64), marks, min_similarity, similar)
         return pa.table({"a": keys[a], "b": keys[b]})
 
     return met.groupBy("part").applyInArrow(link, "a long, b long")
@@ -249,16 +254,16 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float =
     marked = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.explode(line_marks()(text)).alias("found"))
     occurrences = stored(marked.select("doc_id", "text_key", "found.*"), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line")
-    distinct = stored(occurrences.groupBy("key").agg(F.min(place).alias("first"), *(F.first(name).alias(name) for name in ("size", "bits", "signature"))), "distinct-lines")
+    distinct = stored(occurrences.groupBy("key").agg(F.min(place).alias("first"), *(F.first(name).alias(name) for name in ("size", *BITS))), "distinct-lines")
     longer = distinct.where(F.col("size") >= min_words).drop("first")
-    members = stored(connected_components(near_lines(bit_blocks(longer, BLOCKS), min_similarity)).withColumnRenamed("node", "key"), "near-lines")
-    # similar lines lie in one group of lines that their signatures connect, so the words go to one place, unless the group is large
+    members = stored(connected_components(near_lines(bit_blocks(longer, BLOCKS, columns=BITS), min_similarity)).withColumnRenamed("node", "key"), "near-lines")
+    # similar lines lie in one group of lines that their fingerprints connect, so the words go to one place, unless the group is large
     large = members.groupBy("component").count().where(F.col("count") > TILE).select("component")
     near = distinct.join(members, "key")
     worded = near.drop("first").join(fetch_words(docs, near.select("first.doc_id", "first.text_key", "first.line", "key")), "key")
     worded = stored(worded, "near-line-words")
     together = worded.join(large, "component", "left_anti").select(*worded.columns, F.lit(-1).alias("block"), F.col("component").alias("value"))
-    apart = bit_blocks(worded.join(large, "component", "left_semi"), BLOCKS)
+    apart = bit_blocks(worded.join(large, "component", "left_semi"), BLOCKS, columns=BITS)
     groups = connected_components(near_lines(together.unionByName(apart), min_similarity))
     firsts = distinct.join(groups, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = firsts.groupBy("component").agg(F.min("first").alias("kept"))
@@ -272,11 +277,11 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: flo
 
     Of each group of lines that are connected by an edit similarity of
     ``min_similarity`` or more, the one in the smallest ``doc_id`` stays (the earliest
-    there). Similar lines are found if they share one of ``BLOCKS`` blocks of their
-    fingerprint, as about 19 of 20 similar pairs do; equal ones always are. Lines of fewer than ``min_words`` words are grouped only where their words
-    are equal; at a similarity of 0.8, one edit is too much for them anyway. Lines
-    without words stay, and no document goes: one that only repeats others keeps an
-    empty text. A null text stays null.
+    there). Similar lines are found if they share a block of their fingerprint, as about
+    11 of 12 similar pairs do; equal ones always are. Lines of fewer than ``min_words``
+    words are grouped only where their words are equal; at a similarity of 0.8, one edit
+    is too much for them anyway. Lines without words stay, and no document goes: one that
+    only repeats others keeps an empty text. A null text stays null.
     Documents without an id come last; repeated rows count as one document and are
     treated alike.
     """
