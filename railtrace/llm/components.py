@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.union(edges.select("b", "b").distinct().toDF("node", "component"))
+
+
+def links_to_smallest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest node that links ``a``, ``b`` lead to, and the node it is reached from, for each node but the smallest."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while len(apart := np.flatnonzero(root[a] != root[b])):
+        x, y = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root != root[root]).any():
+            root = root[root]
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[root[moved]], nodes[moved]
+
+
+def merged_links(edges: DataFrame, per_task: int = 1_000_000) -> DataFrame:
+    """Links ``a``, ``b`` of longs that connect the same nodes as ``edges`` in fewer steps, and are no more.
+
+    The links are dealt out, about ``per_task`` to a task, and each task links what its
+    share connects to the smallest node there. This spares ``connected_components``
+    most of its rounds.
+    """
+    edges = stored(edges, "links")
+    parts = max(1, -(-edges.count() // per_task))
+
+    def merge(part: pa.Table) -> pa.Table:
+        a, b = links_to_smallest(part.column("a").to_numpy(), part.column("b").to_numpy())
+        return pa.table({"a": a, "b": b})
+
+    return edges.withColumn("part", F.pmod(F.xxhash64("a", "b"), F.lit(parts))).groupBy("part").applyInArrow(merge, "a long, b long")

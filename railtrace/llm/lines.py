@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from railtrace.llm.components import connected_components
+from railtrace.llm.components import connected_components, merged_links
 from railtrace.llm.simhash import TILE, bit_blocks, cut_into_tiles
 from railtrace.llm.texts import PLAIN, Powers, WordHashes, mixed, plain_words, stored, text_bytes
 
@@ -256,7 +256,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float =
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line")
     distinct = stored(occurrences.groupBy("key").agg(F.min(place).alias("first"), *(F.first(name).alias(name) for name in ("size", *BITS))), "distinct-lines")
     longer = distinct.where(F.col("size") >= min_words).drop("first")
-    members = stored(connected_components(near_lines(bit_blocks(longer, BLOCKS, columns=BITS), min_similarity)).withColumnRenamed("node", "key"), "near-lines")
+    members = stored(connected_components(merged_links(near_lines(bit_blocks(longer, BLOCKS, columns=BITS), min_similarity))).withColumnRenamed("node", "key"), "near-lines")
     # similar lines lie in one group of lines that their fingerprints connect, so the words go to one place, unless the group is large
     large = members.groupBy("component").count().where(F.col("count") > TILE).select("component")
     near = distinct.join(members, "key")
@@ -264,7 +264,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, min_similarity: float =
     worded = stored(worded, "near-line-words")
     together = worded.join(large, "component", "left_anti").select(*worded.columns, F.lit(-1).alias("block"), F.col("component").alias("value"))
     apart = bit_blocks(worded.join(large, "component", "left_semi"), BLOCKS, columns=BITS)
-    groups = connected_components(near_lines(together.unionByName(apart), min_similarity))
+    groups = connected_components(merged_links(near_lines(together.unionByName(apart), min_similarity)))
     firsts = distinct.join(groups, F.col("key") == F.col("node"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = firsts.groupBy("component").agg(F.min("first").alias("kept"))
     keeping = firsts.join(kept, "component").select("key", "kept")

@@ -6,10 +6,11 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from railtrace.llm import decontaminate, divergence, language, licenses, lines, packing, passages, sharding, simhash, tokens
+from railtrace.llm import components, decontaminate, divergence, language, licenses, lines, packing, passages, sharding, simhash, tokens
 from railtrace.llm.texts import plain_words
 from tests.conftest import data_root
 
@@ -384,3 +385,18 @@ def test_pages_of_odd_shapes(spark, none):
     assert sorted((r["page_id"], r["lang"]) for r in got) == [(1, "en"), (2, "de"), (2, "de")]
     assert language.identify_languages(spark.createDataFrame([], schema), labelled).count() == 0
     assert [r["lang"] for r in language.identify_languages(spark.createDataFrame(rows[:1], schema), none.select("text", "lang")).collect()] == [None]
+
+
+def test_merged_links_connect_the_same_nodes(spark):
+    rng = np.random.default_rng(5)
+    edges = [(int(a), int(b)) for a, b in rng.integers(-300, 300, (260, 2))] + [(7, 7), (1, 2), (1, 2), (2, 1)]
+    smallest = {node: node for edge in edges for node in edge}
+    for _ in smallest:
+        for a, b in edges:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    for per_task in (1_000_000, 50):
+        merged = components.merged_links(spark.createDataFrame(edges, "a long, b long"), per_task)
+        assert merged.count() <= len(edges)
+        got = {row["node"]: row["component"] for row in components.connected_components(merged).collect()}
+        assert {node: got.get(node, node) for node in smallest} == smallest
+    assert components.merged_links(spark.createDataFrame([], "a long, b long")).count() == 0
