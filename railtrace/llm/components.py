@@ -36,14 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest; each step's edges are stored in the shared folder.
     """
     first, second = edges.columns
-    edges = stored(edges.select(F.col(first).alias("a"), F.col(second).alias("b")).where("a <> b").distinct(), "edges")
+    edges = edges.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
+    edges = stored(edges.where("a <> b").distinct(), "edges")
     while True:
-        edges = stored(_star(_star(edges, large=True), large=False), "edges")
         # done once each node is linked to one other, and none of these is linked further
         ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("links")), F.struct(F.col("b").alias("node"), F.lit(0).alias("links")))
         nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("links").alias("links"), F.min("links").alias("fewest"))
         if not nodes.where("links > 1 OR links = 1 AND fewest = 0").head(1):
             break
+        edges = stored(_star(_star(edges, large=True), large=False), "edges")
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.union(edges.select("b", "b").distinct().toDF("node", "component"))
 
