@@ -8,8 +8,8 @@ Instead of filtering the scored table once per request, the scored table is
 first rolled up into one row per locomotive and day holding additive
 measures (row counts, sums, per-score counts, NULL counts, latest readings).
 Sessions repeat the same selection, so each distinct selection is computed once
-and its result handed to the requests that made it. Its range is spread out to dates
-within those of the data, so it meets the daily roll-up on the date and, where it names
+and its result handed to the requests that made it. Its range is spread out to the
+dates that the data has, so it meets the daily roll-up on the date and, where it names
 locomotives, on these.
 
 Bucket-level answers (a time series, the twenty top buckets) work alike: top
@@ -69,19 +69,26 @@ def daily_cells(scored: DataFrame) -> DataFrame:
 
 
 def each_date(selections: DataFrame, rows: DataFrame) -> DataFrame:
-    """``selections`` once for each ``date`` of their range between the first and last date of ``rows``; all of these without a range."""
-    first, last = rows.agg(F.min("date"), F.max("date")).first()
-    start, end = F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last))
-    dates = F.when(start <= end, F.sequence(start, end))
-    return selections.withColumn("date", F.explode(dates)).drop("start_date", "end_date")
+    """``selections`` once for each ``date`` of ``rows`` within their range; all of these without a range.
+
+    Only dates that ``rows`` have count: a wrong clock puts a few rows years before the others.
+    """
+    # one row
+    dates = rows.agg(F.collect_set("date").alias("dates"))
+    within = F.filter("dates", lambda date: F.coalesce(date.between(F.col("start_date"), F.col("end_date")), F.lit(True)))
+    return selections.join(F.broadcast(dates)).withColumn("date", F.explode(within)).drop("dates", "start_date", "end_date")
 
 
-def selected(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` (with ``locoid`` and ``date``) of each distinct ``selection`` among the requests."""
+def selected(requests: DataFrame, rows: DataFrame, fleet_rows: DataFrame | None = None) -> DataFrame:
+    """``rows`` (with ``locoid`` and ``date``) of each distinct ``selection`` among the requests.
+
+    Selections of all locomotives get ``fleet_rows`` instead, where these suffice.
+    """
     distinct = requests.select("selection", "start_date", "end_date", "ids").dropDuplicates(["selection"])
     dated = each_date(distinct, rows)
-    named = dated.where(F.size("ids") > 0).withColumn("locoid", F.explode("ids")).join(rows, ["locoid", "date"])
-    every = dated.where(F.size("ids") == 0).join(rows, "date")
+    # Spark takes selections for as small as they are before they are spread out, and would broadcast them
+    named = dated.where(F.size("ids") > 0).withColumn("locoid", F.explode("ids")).drop("ids").hint("merge").join(rows, ["locoid", "date"])
+    every = dated.where(F.size("ids") == 0).drop("ids").hint("merge").join(rows if fleet_rows is None else fleet_rows, "date")
     columns = ["selection", *rows.columns]
     return named.select(columns).unionByName(every.select(columns))
 
@@ -213,12 +220,13 @@ def top_candidates(scored: DataFrame, n: int = 20) -> DataFrame:
 def top_anomalies(requests: DataFrame, candidates: DataFrame, n: int = 20) -> DataFrame:
     """Per request its ``n`` highest-scoring buckets at or above its threshold, ranked."""
     order = [F.desc("anomaly_score"), F.col("locoid"), F.col("ts")]
+    place = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int")
+    # the best n of each day are the same for all selections of the whole fleet
+    fleet = candidates.withColumn("_r", place("date")).where(F.col("_r") <= n).drop("_r")
     # two levels: the best n of each selection and day, then the best n of each selection,
     # so no window partition holds more than n rows per locomotive or per day
-    per_day = Window.partitionBy("selection", "date").orderBy(*order)
-    rows = selected(requests, candidates).withColumn("_r", F.row_number().over(per_day)).where(F.col("_r") <= n)
-    rank = F.row_number().over(Window.partitionBy("selection").orderBy(*order)).cast("int")
-    best = rows.withColumn("rank", rank).where(F.col("rank") <= n)
+    rows = selected(requests, candidates, fleet).withColumn("_r", place("selection", "date")).where(F.col("_r") <= n)
+    best = rows.withColumn("rank", place("selection")).where(F.col("rank") <= n)
     # a threshold keeps the first of these, so ranks stay
     return for_requests(requests, best, "threshold").where(F.col("anomaly_score") >= F.col("threshold")).select(
         "request_id", "rank", "ts", "locoid", "anomaly_score", "anomaly_types",

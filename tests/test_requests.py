@@ -134,3 +134,11 @@ def test_sensor_series(setup):
         g = got[got["request_id"] == req.request_id].sort_values("ts")
         assert list(g["ts"]) == list(sel.sort_values("ts")["ts"])
         assert list(g["flagged"]) == list(sel.sort_values("ts")["anomaly_score"] >= req.threshold)
+
+
+def test_ranges_are_spread_over_dates_with_rows_only(spark):
+    # made up: one row of a clock that is 25 years behind
+    rows = spark.sql("SELECT id AS locoid, date(d) AS date FROM VALUES (1, '2000-01-01'), (1, '2025-03-03'), (2, '2025-03-05') AS t(id, d)")
+    reqs = spark.sql("SELECT 'all' AS selection, date(NULL) AS start_date, date(NULL) AS end_date UNION ALL SELECT 'march', date'2025-03-01', date'2025-03-04' UNION ALL SELECT 'none', date'2025-03-04', date'2025-03-03'")
+    got = sorted((r.selection, str(r.date)) for r in rq.each_date(reqs, rows).collect())
+    assert got == [("all", "2000-01-01"), ("all", "2025-03-03"), ("all", "2025-03-05"), ("march", "2025-03-03")]
