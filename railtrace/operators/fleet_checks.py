@@ -48,43 +48,28 @@ def silent_periods(samples: DataFrame, silence: str = "60 minutes") -> DataFrame
     """When each locomotive sent nothing for longer than ``silence``, and how far it drove meanwhile.
 
     Device times outside the dates on which samples arrived come from wrong clocks and
-    don't count. A last period without end is open until the latest arrival. Windows
-    over samples hold one day of a locomotive, others one row per day.
+    don't count. A last period without end is open until the latest arrival. No period
+    fits between two samples of one time slot of that length, so windows hold one row per slot.
     """
     arrived = samples.agg(F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last_arrival"))
-    timed = samples.select("locoid", "devicetime", nan_to_null("odometerK").cast("double").alias("km"), F.to_date("devicetime").alias("date"))
+    timed = samples.select("locoid", "devicetime", nan_to_null("odometerK").cast("double").alias("km"))
     # one row
-    moments = timed.join(F.broadcast(arrived)).where("date BETWEEN to_date(first_arrival) AND to_date(last_arrival)")
-    moments = moments.groupBy("locoid", "date", "devicetime", "last_arrival").agg(F.max("km").alias("km"))
-    day = Window.partitionBy("locoid", "date").orderBy("devicetime")
-    known = F.when(F.col("km").isNotNull(), F.col("devicetime"))
-    days = moments.groupBy("locoid", "date", "last_arrival").agg(
-        F.min("devicetime").alias("begins"), F.max("devicetime").alias("ends"), F.min_by("km", known).alias("first_km"), F.max_by("km", known).alias("last_km")
+    moments = timed.join(F.broadcast(arrived)).where("to_date(devicetime) BETWEEN to_date(first_arrival) AND to_date(last_arrival)")
+    # of several readings at one time the highest counts
+    reading = lambda km: F.when(F.col("km").isNotNull(), F.struct("devicetime", km.alias("order"), "km"))
+    slots = moments.groupBy("locoid", bucket_start("devicetime", silence).alias("slot"), "last_arrival").agg(
+        F.min("devicetime").alias("begins"), F.max("devicetime").alias("ends"), F.min(reading(-F.col("km")))["km"].alias("first_km"), F.max(reading(F.col("km")))["km"].alias("last_km")
     )
-    by_date, longer = Window.partitionBy("locoid").orderBy("date"), F.expr(f"INTERVAL {silence}")
-    before, after = by_date.rowsBetween(Window.unboundedPreceding, -1), by_date.rowsBetween(1, Window.unboundedFollowing)
-    around = days.select(
-        "locoid", "date", "begins", "ends", "last_arrival", "first_km", F.lag("ends").over(by_date).alias("previous"), F.lead("begins").over(by_date).alias("next"),
-        F.last("last_km", True).over(before).alias("km_before"), F.first("first_km", True).over(after).alias("km_after"),
+    by_slot, backwards = (Window.partitionBy("locoid").orderBy(order) for order in (F.asc("slot"), F.desc("slot")))
+    periods = slots.select(
+        "locoid", F.col("ends").alias("silent_from"), F.lead("begins").over(by_slot).alias("silent_until"), "last_arrival",
+        F.last("last_km", True).over(by_slot.rowsBetween(Window.unboundedPreceding, 0)).alias("km_from"),
+        F.last("first_km", True).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("km_until"),
     )
-    within = (
-        moments.withColumns({
-            "silent_from": F.lag("devicetime").over(day),
-            "km_from": F.last("km", True).over(day.rowsBetween(Window.unboundedPreceding, -1)),
-            "km_until": F.first("km", True).over(day.rowsBetween(0, Window.unboundedFollowing)),
-        })
-        .where(F.col("devicetime") - F.col("silent_from") > longer)
-        .join(around.select("locoid", "date", "km_before", "km_after"), ["locoid", "date"])
-        .select("locoid", "silent_from", F.col("devicetime").alias("silent_until"), "last_arrival", F.coalesce("km_from", "km_before").alias("km_from"), F.coalesce("km_until", "km_after").alias("km_until"))
-    )
-    between = around.where(F.col("begins") - F.col("previous") > longer).select(
-        "locoid", F.col("previous").alias("silent_from"), F.col("begins").alias("silent_until"), "last_arrival", F.col("km_before").alias("km_from"), F.coalesce("first_km", "km_after").alias("km_until")
-    )
-    still_open = around.where(F.col("next").isNull() & (F.col("last_arrival") - F.col("ends") > longer)).select("locoid", F.col("ends").alias("silent_from"), "last_arrival")
-    driven = F.col("km_until") - F.col("km_from")
-    return within.unionByName(between).unionByName(still_open, allowMissingColumns=True).select(
+    until, driven = F.coalesce("silent_until", "last_arrival"), F.col("km_until") - F.col("km_from")
+    return periods.where(until - F.col("silent_from") > F.expr(f"INTERVAL {silence}")).select(
         "locoid", "silent_from", "silent_until",
-        (F.timestamp_diff("MICROSECOND", F.col("silent_from"), F.coalesce("silent_until", "last_arrival")) / 3.6e9).alias("hours"),
+        (F.timestamp_diff("MICROSECOND", F.col("silent_from"), until) / 3.6e9).alias("hours"),
         F.when(driven >= 0, driven).alias("distance_km"),
     )
 
