@@ -19,11 +19,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from railtrace.llm.components import connected_components, merged_links
-from railtrace.llm.simhash import TILE, bit_blocks, cut_into_tiles
+from railtrace.llm.simhash import TILE, bit_blocks, block_masks, cut_into_tiles
 from railtrace.llm.texts import PLAIN, Powers, WordHashes, mixed, plain_words, stored, text_bytes
 
 #: The fingerprint's columns of 64 bits, the blocks of each, of which similar lines share one, and how many bits may differ in all.
 BITS, BLOCKS, RADIUS = ("bits", "more_bits"), 5, 26
+MASKS = np.array(block_masks(BLOCKS), np.uint64)[:, None, None]
 LINE = T.StructType([T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("size", T.IntegerType()), *(T.StructField(name, T.LongType()) for name in BITS)])
 LINE_ARROW = to_arrow_type(LINE)
 #: As ``plain_words`` reads texts, with line ends kept.
@@ -167,8 +168,9 @@ def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np
 
     In order of length, a row is compared with those 1, 2, ... places on, as far as
     lengths allow. Rows are not similar if more than ``RADIUS`` of their ``bits`` differ, or
-    more of their ``marks`` than the allowed edits can change. Rows that are connected
-    already are not compared again.
+    more of their ``marks`` than the allowed edits can change, or if their ``bits`` share no
+    block, so it does not matter by what they meet. Rows that are connected already are not
+    compared again.
     """
     order = np.lexsort((sizes, meetings))
     _, meetings = np.unique(meetings[order], return_inverse=True)
@@ -192,7 +194,8 @@ def connect(meetings: np.ndarray, sizes: np.ndarray, bits: np.ndarray, marks: np
         else:
             near = active[np.bitwise_count(bits[:, active] ^ bits[:, active + step]).sum(axis=0, dtype=np.uint8) <= RADIUS]
         near = near[group[near] != group[near + step]]
-        if marks is not None:
+        if marks is not None and len(near):
+            near = near[((bits[:, near] ^ bits[:, near + step]) & MASKS == 0).any(axis=(0, 1))]
             near = near[np.bitwise_count(marks[near] ^ marks[near + step]).sum(axis=1, dtype=np.int64) <= 2 * edits[near + step]]
         for i in near.tolist():
             a, b = root(i), root(i + step)

@@ -131,11 +131,16 @@ def cut_into_tiles(keyed: DataFrame, columns: list[str], tile: int = TILE) -> Da
     return met.select(*columns, "block", "value", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
-def bit_blocks(rows: DataFrame, blocks: int, equal: int = 1, columns: tuple[str, ...] = ("bits",)) -> DataFrame:
-    """``rows`` once for each choice of ``equal`` of the ``blocks`` blocks of each of ``columns``: its number ``block`` and the ``value`` it holds."""
+def block_masks(blocks: int, equal: int = 1) -> list[int]:
+    """The bits of each choice of ``equal`` of the ``blocks`` blocks that 64 bits are cut into."""
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
     masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    chosen = [reduce(or_, some) for some in combinations(masks, equal)]
+    return [reduce(or_, some) for some in combinations(masks, equal)]
+
+
+def bit_blocks(rows: DataFrame, blocks: int, equal: int = 1, columns: tuple[str, ...] = ("bits",)) -> DataFrame:
+    """``rows`` once for each choice of ``equal`` of the ``blocks`` blocks of each of ``columns``: its number ``block`` and the ``value`` it holds."""
+    chosen = block_masks(blocks, equal)
     values = [F.col(name).bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask)) for name in columns for mask in chosen]
     return rows.select("*", F.posexplode(F.array(*values)).alias("block", "value"))
 

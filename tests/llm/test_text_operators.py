@@ -324,6 +324,20 @@ def test_most_similar_lines_are_found(spark):
     assert len(pairs) > 20 and sum(i in removed or j in removed for i, j in pairs) >= 0.9 * len(pairs)
 
 
+def test_links_of_lines_do_not_depend_on_the_size_of_their_group(spark):
+    """Small groups meet as a whole, large ones by blocks; the fingerprints are made up, the first two differ in each block."""
+    low, each = 1 | 1 << 13, sum(1 << round(64 * i / lines.BLOCKS) for i in range(lines.BLOCKS))
+    words = prose(502, 40).encode()
+    rows = spark.createDataFrame([(1, 40, 0, 0, words), (2, 40, each, each, words), (3, 40, each, each ^ low, words)], "key long, size int, bits long, more_bits long, words binary")
+    small = lines.near_lines(rows.selectExpr("*", "-1 AS block", "0L AS value").where("key < 3"), 0.8)
+    large = lines.near_lines(simhash.bit_blocks(rows.where("key < 3"), lines.BLOCKS, columns=lines.BITS), 0.8)
+    assert small.collect() == large.collect() == []
+    whole = lines.near_lines(rows.selectExpr("*", "-1 AS block", "0L AS value"), 0.8)
+    by_blocks = lines.near_lines(simhash.bit_blocks(rows, lines.BLOCKS, columns=lines.BITS), 0.8)
+    groups = lambda links: sorted(components.connected_components(links).collect())
+    assert groups(whole) == groups(by_blocks) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_one_of_thousands_of_similar_lines_stays(spark):
     words = prose(500, 40).split()
     rows = [(i, " ".join([*words[: i % 40], f"own{i}", *words[i % 40 + 1 :]])) for i in range(5000)] + [(5000, prose(501, 40))]
