@@ -246,7 +246,7 @@ def sensor_series(requests: DataFrame, scored: DataFrame) -> DataFrame:
     rows = series_rows(scored)
     focused = requests.withColumn("selection", F.concat_ws("|", "start_date", "end_date", F.concat(F.lit("#"), "focus_locoid")))
     distinct = focused.where("focus_locoid IS NOT NULL").select("selection", "start_date", "end_date", F.col("focus_locoid").alias("locoid")).distinct()
-    shown = each_date(distinct, rows).join(rows, ["locoid", "date"])
+    shown = each_date(distinct, rows).hint("merge").join(rows, ["locoid", "date"])
     return for_requests(focused, shown, "threshold").select(
         "request_id", "ts", "temp_motor1_1_mean", "current_u_mean", "pressure_tr1_mean",
         (F.col("anomaly_score") >= F.col("threshold")).alias("flagged"),

@@ -6,6 +6,7 @@ a fixed answer; the brute force filters it in pandas request by request.
 
 import math
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -142,3 +143,9 @@ def test_ranges_are_spread_over_dates_with_rows_only(spark):
     reqs = spark.sql("SELECT 'all' AS selection, date(NULL) AS start_date, date(NULL) AS end_date UNION ALL SELECT 'march', date'2025-03-01', date'2025-03-04' UNION ALL SELECT 'none', date'2025-03-04', date'2025-03-03'")
     got = sorted((r.selection, str(r.date)) for r in rq.each_date(reqs, rows).collect())
     assert got == [("all", "2000-01-01"), ("all", "2025-03-03"), ("all", "2025-03-05"), ("march", "2025-03-03")]
+
+
+def test_series_selections_are_not_broadcast(setup):
+    scored, reqs, *_ = setup
+    plan = rq.sensor_series(reqs, scored)._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"SortMergeJoin \[locoid#\d+, date#\d+\]", plan)
