@@ -78,7 +78,7 @@ def test_silence_is_found_between_time_slots(spark):
     """Made-up samples: readings at one time, a reading missing around the silence, and one more silence without end."""
     at = lambda minutes: START + dt.timedelta(minutes=minutes)
     rows = [(0, 10.0), (5, 12.0), (5, 14.0), (6, None), (67, float("nan")), (70, 21.0), (70, 20.0), (129, 30.0), (189, 31.0)]
-    samples = spark.createDataFrame([(1, at(m), km, at(300)) for m, km in rows], "locoid int, devicetime timestamp_ntz, odometerK float, received_at timestamp_ntz")
+    samples = spark.createDataFrame([(1, at(m), km, at(300 if m else 0)) for m, km in rows], "locoid int, devicetime timestamp_ntz, odometerK float, received_at timestamp_ntz")
     found = fleet_checks.silent_periods(samples.unionByName(samples))
     assert sorted(map(tuple, found.collect())) == [(1, at(6), at(67), 61 / 60, 7.0), (1, at(189), None, 111 / 60, None)]
     # such a frame reads the rest of its partition again for each row
