@@ -73,10 +73,9 @@ def each_date(selections: DataFrame, rows: DataFrame) -> DataFrame:
 
     Only dates that ``rows`` have count: a wrong clock puts a few rows years before the others.
     """
-    # one row
-    dates = rows.agg(F.collect_set("date").alias("dates"))
-    within = F.filter("dates", lambda date: F.coalesce(date.between(F.col("start_date"), F.col("end_date")), F.lit(True)))
-    return selections.join(F.broadcast(dates)).withColumn("date", F.explode(within)).drop("dates", "start_date", "end_date")
+    dates = F.array(*map(F.lit, rows.agg(F.collect_set("date")).first()[0])).cast("array<date>")
+    within = F.filter(dates, lambda date: F.coalesce(date.between(F.col("start_date"), F.col("end_date")), F.lit(True)))
+    return selections.withColumn("date", F.explode(within)).drop("start_date", "end_date")
 
 
 def selected(requests: DataFrame, rows: DataFrame, fleet_rows: DataFrame | None = None) -> DataFrame:
